@@ -37,6 +37,8 @@ def _norm(v, places: int):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
+        if all(isinstance(k, str) for k in v):
+            return tuple(_norm(x, places) for x in v.values())
         return tuple(sorted((_norm(k, places), _norm(x, places)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
