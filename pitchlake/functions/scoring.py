@@ -41,8 +41,14 @@ STANDARD_WEIGHTS = {
 
 
 def round3(x: Column) -> Column:
-    """Round to 3 decimals, half to even on the exact binary value (as Python's round)."""
-    return F.regexp_replace(F.format_number(x, 3), ",", "").cast("double")
+    """Round to 3 decimals, half to even on the exact binary value (as Python's round).
+
+    ``format_number`` rounds on the exact value for magnitudes of 0.001 and
+    more.  Below that the only candidates are 0 and 0.001; the double nearest
+    to 0.0005 lies above the true midpoint, so comparing with it is exact."""
+    formatted = F.regexp_replace(F.format_number(x, 3), ",", "").cast("double")
+    tiny = F.signum(x) * F.when(F.abs(x) >= 0.0005, F.lit(0.001)).otherwise(F.lit(0.0))
+    return F.when(F.abs(x) < 0.001, tiny).otherwise(formatted)
 
 
 def season_event_sum(w: dict[str, float], tiered_assists: bool = False) -> Column:
