@@ -124,3 +124,10 @@ g AS (
 )
 SELECT * FROM g WHERE role IN ('P', 'D', 'C')
 """
+
+FEED_ARRIVAL_WINDOWS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, published_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, published_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS deliveries, count(DISTINCT source_id) AS players, count(DISTINCT (season, matchday)) AS matchdays
+FROM match_ratings GROUP BY 1, 2
+"""

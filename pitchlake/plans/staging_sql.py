@@ -414,3 +414,21 @@ p AS (SELECT player_uid, arg_min_null(name, (path, row_no)) AS name FROM anchor
 SELECT p.name, lower(trim(d.team)) AS team, max(p.player_uid) AS player_uid
 FROM p JOIN d USING (player_uid) GROUP BY 1, 2
 """
+
+EXPORT_UNMATCHED_SQL = f"""
+WITH {ANCHOR_CTE}, {HISTORY_CTE}
+SELECT source_id, name, team, season, player_uid FROM resolved WHERE is_new
+"""
+
+# The player-season dimension kept current from every drop: the row with the
+# greatest (snapshot, path, row_no) wins, with its snapshot.
+SNAPSHOT_INGEST_SQL = f"""
+WITH {ANCHOR_CTE}
+SELECT player_uid, '2025-26' AS season,
+       arg_max_null(team, (snapshot, path, row_no)) AS team, arg_max_null(role, (snapshot, path, row_no)) AS role,
+       arg_max_null(price_initial, (snapshot, path, row_no)) AS price_initial,
+       arg_max_null(price_current, (snapshot, path, row_no)) AS price_current,
+       arg_max_null(market_value, (snapshot, path, row_no)) AS market_value,
+       max(snapshot) AS snapshot
+FROM kept_all WHERE len(errors) = 0 GROUP BY player_uid
+"""
