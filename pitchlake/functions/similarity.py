@@ -24,10 +24,13 @@ def name_tokens(name: Column) -> Column:
     return F.array_sort(F.array_distinct(F.array_remove(F.split(F.lower(name), _SPLIT), "")))
 
 
-def lcs_length(x: Column, y: Column) -> Column:
-    """Length of the longest common character subsequence of two strings."""
-    xs = F.array_remove(F.split(x, ""), "")
-    ys = F.array_remove(F.split(y, ""), "")
+def _chars(x: Column) -> Column:
+    return F.array_remove(F.split(x, ""), "")
+
+
+def _lcs_dp(x: Column, y: Column) -> Column:
+    """Longest common subsequence by the row-by-row dynamic programme (any length)."""
+    xs, ys = _chars(x), _chars(y)
     n = F.size(ys)
 
     def step(prev: Column, cx: Column) -> Column:
@@ -44,6 +47,72 @@ def lcs_length(x: Column, y: Column) -> Column:
     return F.when(n == 0, F.lit(0)).otherwise(F.element_at(F.aggregate(xs, start, step), -1))
 
 
+MAX_BITS = 62
+
+
+def _lcs_bits(x: Column, y: Column) -> Column:
+    """Bit-parallel LCS (one long per row of the table) for ``len(y) <= 62``.
+
+    Per character c of x: U = V & M[c]; V = (V + U) | (V - U), masked to
+    len(y) bits, where M[c] marks the positions of c in y.  The LCS is the
+    number of cleared bits.  U is a subset of V, so V + U < 2**63 and V - U >= 0."""
+    xs, ys = _chars(x), _chars(y)
+    n = F.size(ys)
+    zero = F.lit(0).cast("bigint")
+
+    def bit(j: Column) -> Column:
+        return F.pow(F.lit(2.0), j).cast("bigint")
+
+    full = bit(n) - F.lit(1).cast("bigint")
+
+    def mask_of(c: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(0), n - 1),
+            zero,
+            lambda acc, j: acc.bitwiseOR(F.when(F.element_at(ys, j + 1) == c, bit(j)).otherwise(zero)),
+        )
+
+    def step(v: Column, m: Column) -> Column:
+        u = v.bitwiseAND(m)
+        return (v + u).bitwiseOR(v - u).bitwiseAND(full)
+
+    final = F.aggregate(F.transform(xs, mask_of), full, step)
+    return F.when(n == 0, F.lit(0)).otherwise(n - F.bit_count(final))
+
+
+def lcs_length(x: Column, y: Column) -> Column:
+    """Length of the longest common character subsequence of two strings."""
+    x_short = F.length(x) <= F.length(y)
+    short = F.when(x_short, x).otherwise(y)
+    long = F.when(x_short, y).otherwise(x)
+    return F.when(F.length(short) <= MAX_BITS, _lcs_bits(long, short)).otherwise(_lcs_dp(long, short))
+
+
+def token_set_ratio_bounds(ta: Column, tb: Column) -> Column:
+    """struct(low, high): bounds of the token-set ratio from token lengths alone.
+
+    ``low`` is exact except for the LCS term, which it takes as 0 (only the
+    shared-token terms); ``high`` assumes the LCS of A and B is as long as the
+    shorter of them.  Both equal the ratio when no LCS is needed."""
+    inter = F.array_join(F.array_sort(F.array_intersect(ta, tb)), " ")
+    only_a = F.array_join(F.array_sort(F.array_except(ta, tb)), " ")
+    only_b = F.array_join(F.array_sort(F.array_except(tb, ta)), " ")
+    li, la, lb = F.length(inter), F.length(only_a), F.length(only_b)
+    has_i = li > 0
+    sep = F.when(has_i, F.lit(1)).otherwise(F.lit(0))
+    len_ia, len_ib = li + sep + la, li + sep + lb
+    prefix = F.when(has_i, li + 1).otherwise(F.lit(0))
+    r_a = F.lit(200.0) * li / (li + len_ia)
+    r_b = F.lit(200.0) * li / (li + len_ib)
+    r_full_low = F.lit(200.0) * prefix / (len_ia + len_ib)
+    r_full_high = F.lit(200.0) * (prefix + F.least(la, lb)) / (len_ia + len_ib)
+    empty = (F.size(ta) == 0) | (F.size(tb) == 0)
+    whole = has_i & ((la == 0) | (lb == 0))
+    low = F.when(empty, 0.0).when(whole, 100.0).when(has_i, F.greatest(r_full_low, r_a, r_b)).otherwise(r_full_low)
+    high = F.when(empty, 0.0).when(whole, 100.0).when(has_i, F.greatest(r_full_high, r_a, r_b)).otherwise(r_full_high)
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
 def token_set_ratio_from_tokens(ta: Column, tb: Column) -> Column:
     inter = F.array_join(F.array_sort(F.array_intersect(ta, tb)), " ")
     only_a = F.array_join(F.array_sort(F.array_except(ta, tb)), " ")
@@ -69,14 +138,20 @@ def token_set_ratio(a: Column, b: Column) -> Column:
     return token_set_ratio_from_tokens(name_tokens(a), name_tokens(b))
 
 
-def block_keys(tokens: Column) -> Column:
-    """Blocking keys of a name: its tokens ('t:' prefix) and the padded trigrams
-    ('g:' prefix) of its sorted distinct tokens joined by spaces.  Two names
-    scoring 80 or more share at least one key."""
-    joined = F.concat(F.lit("  "), F.array_join(tokens, " "), F.lit("  "))
-    grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(joined) - 2, F.lit(1))),
-        lambda i: F.concat(F.lit("g:"), F.substring(joined, i, 3)),
+def tagged_trigrams(text: Column) -> Column:
+    """Padded trigrams of a string, each tagged with its occurrence number, so that
+    set intersection counts the multiset of shared trigrams."""
+    padded = F.concat(F.lit("  "), text, F.lit("  "))
+    grams = F.transform(F.sequence(F.lit(1), F.length(text) + 2), lambda i: F.substring(padded, i, 3))
+    return F.transform(
+        grams,
+        lambda g, i: F.concat(g, F.lit("#"), F.size(F.filter(F.slice(grams, 1, i), lambda h: h == g)).cast("string")),
     )
-    toks = F.transform(tokens, lambda t: F.concat(F.lit("t:"), t))
-    return F.array_distinct(F.concat(toks, grams))
+
+
+def trigram_bound(la: Column, lb: Column, threshold: float) -> Column:
+    """Least number of shared padded trigrams of two strings whose ratio
+    200 * LCS / (la + lb) reaches ``threshold`` (q-gram lemma with q = 3 and
+    at most floor((la + lb) * (1 - threshold / 100)) insertions and deletions)."""
+    d = F.floor((la + lb) * F.lit(1.0 - threshold / 100.0))
+    return F.greatest(la, lb) + F.lit(2) - F.lit(3) * d

@@ -1,10 +1,12 @@
-"""Fuzzy name matching by token-set ratio, with blocking instead of all pairs.
-
-Names are scored only against names that share a blocking key: a token, or a
-padded trigram of the sorted distinct tokens.  Any pair scoring 80 or more
-shares a key, so results at thresholds of 80 and above are exact.  Below the
-threshold, a record's best score is the best among the candidates it shares a
-key with.  Only distinct names are scored; rows join back afterwards.
+"""Fuzzy name matching by token-set ratio, without scoring all pairs.
+
+Only distinct names are scored; rows join back afterwards.  Candidate pairs
+are names sharing a token, or names whose token strings share enough padded
+trigrams (q-gram count lemma) and have close enough lengths for their ratio to
+reach the threshold; every pair at or above the threshold is therefore found.
+Cheap bounds from token lengths decide most pairs before any character LCS is
+computed.  Below the threshold, a record's best score is the best among its
+candidates (a lower bound of the best over all names).
 """
 
 from __future__ import annotations
@@ -14,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pitchlake.functions.cells import strip_space
-from pitchlake.functions.similarity import block_keys, name_tokens, token_set_ratio_from_tokens
+from pitchlake.session import checkpoint_root
+from pitchlake.functions.similarity import (
+    name_tokens,
+    tagged_trigrams,
+    token_set_ratio_bounds,
+    token_set_ratio_from_tokens,
+    trigram_bound,
+)
 
 
 def match_candidates(dim_player: DataFrame, dim_player_season: DataFrame) -> DataFrame:
@@ -28,41 +37,94 @@ def match_candidates(dim_player: DataFrame, dim_player_season: DataFrame) -> Dat
     )
 
 
-def scored_name_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """(left_name, right_name, score) for distinct names sharing a blocking key."""
-    l = left.select(F.col("name").alias("left_name")).where(F.col("left_name").isNotNull()).distinct()
-    r = right.select(F.col("name").alias("right_name")).where(F.col("right_name").isNotNull()).distinct()
-    l = l.withColumn("lt", name_tokens(F.col("left_name")))
-    r = r.withColumn("rt", name_tokens(F.col("right_name")))
-    lk = l.select("left_name", F.explode(block_keys(F.col("lt"))).alias("k"))
-    rk = r.select("right_name", F.explode(block_keys(F.col("rt"))).alias("k"))
-    pairs = lk.join(rk, "k").select("left_name", "right_name").distinct()
+def _names(df: DataFrame, side: str) -> DataFrame:
+    names = df.select(F.col("name").alias(f"{side}_name")).where(F.col(f"{side}_name").isNotNull()).distinct()
+    tokens = name_tokens(F.col(f"{side}_name"))
+    return names.withColumn(f"{side}_tokens", tokens).withColumn(f"{side}_len", F.length(F.array_join(tokens, " ")))
+
+
+def candidate_pairs(l: DataFrame, r: DataFrame, threshold: float) -> DataFrame:
+    """Name pairs worth scoring: those sharing a token, and those sharing enough
+    padded trigrams of their token strings for their ratio to reach ``threshold``."""
+    by_token = (
+        l.select("left_name", F.explode("left_tokens").alias("t"))
+        .join(r.select("right_name", F.explode("right_tokens").alias("t")), "t")
+        .select("left_name", "right_name")
+    )
+    lg = l.select("left_name", "left_len", F.explode(tagged_trigrams(F.array_join("left_tokens", " "))).alias("g"))
+    rg = r.select("right_name", "right_len", F.explode(tagged_trigrams(F.array_join("right_tokens", " "))).alias("g"))
+    shared = lg.join(rg, "g").groupBy("left_name", "right_name", "left_len", "right_len").agg(F.count("*").alias("shared"))
+    la, lb = F.col("left_len"), F.col("right_len")
+    by_grams = shared.where(
+        (F.col("shared") >= trigram_bound(la, lb, threshold))
+        & (F.lit(200.0) * F.least(la, lb) >= F.lit(threshold) * (la + lb))
+    ).select("left_name", "right_name")
+    return by_token.unionByName(by_grams).distinct()
+
+
+def bounded_name_pairs(left: DataFrame, right: DataFrame, threshold: float = 85.0) -> DataFrame:
+    """Candidate pairs of distinct names with their tokens and score bounds (no LCS yet).
+
+    The two distinct-name tables feed three joins each, so they are
+    checkpointed once (reliably, below the session's checkpoint folder)."""
+    checkpoint_root(left.sparkSession)
+    l, r = _names(left, "left").checkpoint(), _names(right, "right").checkpoint()
+    pairs = candidate_pairs(l, r, threshold)
     return (
         pairs.join(l, "left_name")
         .join(r, "right_name")
-        .select("left_name", "right_name", token_set_ratio_from_tokens(F.col("lt"), F.col("rt")).alias("score"))
+        .select("left_name", "right_name", "left_tokens", "right_tokens",
+                token_set_ratio_bounds(F.col("left_tokens"), F.col("right_tokens")).alias("b"))
     )
 
 
+def _exact(pairs: DataFrame) -> DataFrame:
+    """Adds the exact score, computing the LCS only where the bounds differ."""
+    exact = token_set_ratio_from_tokens(F.col("left_tokens"), F.col("right_tokens"))
+    score = F.when(F.col("b.low") == F.col("b.high"), F.col("b.low")).otherwise(exact)
+    # The generator keeps the optimizer from evaluating the score once per later filter.
+    return pairs.select("left_name", "right_name", F.inline(F.array(F.struct(score.alias("score")))))
+
+
+def scored_name_pairs(left: DataFrame, right: DataFrame, threshold: float = 85.0) -> DataFrame:
+    """(left_name, right_name, score) for every candidate pair that can reach ``threshold``.
+
+    Every pair scoring ``threshold`` or more is a candidate and is scored exactly."""
+    pairs = bounded_name_pairs(left, right, threshold).where(F.col("b.high") >= threshold)
+    return _exact(pairs)
+
+
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float = 85.0) -> DataFrame:
-    """Pairs of names with token-set ratio at or above ``threshold`` (exact for thresholds >= 80)."""
-    return scored_name_pairs(left, right).where(F.col("score") >= threshold)
+    """Pairs of names with token-set ratio at or above ``threshold``."""
+    return scored_name_pairs(left, right, threshold).where(F.col("score") >= threshold)
+
 
+def ranked_candidates(records: DataFrame, candidates: DataFrame, k: int = 1, threshold: float = 85.0) -> DataFrame:
+    """The ``k`` best candidates per distinct record name: (name, candidate_name, candidate_uid, score, rank).
 
-def ranked_candidates(records: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(name, candidate_name, candidate_uid, score, rank) per distinct record name."""
-    scores = scored_name_pairs(records.select("name"), candidates.select("name"))
+    Among the candidate pairs, the k-th greatest lower bound of a name is a
+    floor for its top k, so pairs whose upper bound lies below it are never
+    scored exactly."""
+    bounded = bounded_name_pairs(records.select("name"), candidates.select("name"), threshold)
     c = candidates.select(F.col("name").alias("right_name"), F.col("player_uid").alias("candidate_uid"))
-    joined = scores.join(c, "right_name").select(
-        F.col("left_name").alias("name"), F.col("right_name").alias("candidate_name"), "candidate_uid", "score"
+    rows = bounded.join(c, "right_name")
+    by_low = Window.partitionBy("left_name").orderBy(F.desc("b.low"))
+    rows = rows.withColumn("_rk", F.row_number().over(by_low))
+    floor = F.max(F.when(F.col("_rk") == k, F.col("b.low"))).over(Window.partitionBy("left_name"))
+    kept = rows.withColumn("_floor", F.coalesce(floor, F.lit(0.0))).where(F.col("b.high") >= F.col("_floor"))
+    exact = token_set_ratio_from_tokens(F.col("left_tokens"), F.col("right_tokens"))
+    score = F.when(F.col("b.low") == F.col("b.high"), F.col("b.low")).otherwise(exact)
+    scored = kept.select(
+        F.col("left_name").alias("name"), F.col("right_name").alias("candidate_name"), "candidate_uid",
+        F.inline(F.array(F.struct(score.alias("score")))),
     )
     w = Window.partitionBy("name").orderBy(F.desc("score"), "candidate_name", "candidate_uid")
-    return joined.withColumn("rank", F.row_number().over(w))
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def resolve_fuzzy(records: DataFrame, candidates: DataFrame, threshold: float = 85.0) -> DataFrame:
     """Best candidate per record, its uid accepted only at or above the threshold."""
-    best = ranked_candidates(records, candidates).where(F.col("rank") == 1).drop("rank")
+    best = ranked_candidates(records, candidates, 1, threshold).drop("rank")
     out = records.join(best, "name", "left")
     score = F.coalesce(F.col("score"), F.lit(0.0))
     return out.select(
@@ -77,9 +139,9 @@ def resolve_fuzzy(records: DataFrame, candidates: DataFrame, threshold: float =
     )
 
 
-def review_queue(unresolved: DataFrame, candidates: DataFrame, k: int = 3) -> DataFrame:
+def review_queue(unresolved: DataFrame, candidates: DataFrame, k: int = 3, threshold: float = 85.0) -> DataFrame:
     """Top-k candidates of each unresolved record, with status UNRESOLVED."""
-    ranked = ranked_candidates(unresolved, candidates).where(F.col("rank") <= k)
+    ranked = ranked_candidates(unresolved, candidates, k, threshold)
     return unresolved.join(ranked, "name").select(
         "path",
         "row_no",

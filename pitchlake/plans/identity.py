@@ -95,4 +95,4 @@ def review_queue(spark: SparkSession, root: str, k: int = 3, threshold: float =
     candidates = _candidates(spark, root)
     fuzzy = MT.resolve_fuzzy(records, candidates, threshold)
     unresolved = fuzzy.where(F.col("player_uid").isNull()).select("path", "row_no", "name", "team", "season")
-    return MT.review_queue(unresolved, candidates, k)
+    return MT.review_queue(unresolved, candidates, k, threshold)
