@@ -10,6 +10,7 @@ from pitchlake.operators import league as L
 from pitchlake.operators import matchday as MD
 from pitchlake.operators import scoring as SC
 from pitchlake.functions.scoring import matchday_points
+from pitchlake.session import checkpoint_root
 from pitchlake.sources.tables import read_table
 
 
@@ -65,7 +66,12 @@ def matchday_results(spark: SparkSession, root: str, rule_set: str = "league") -
     lu = _lineups(spark, root)
     f = _fact(spark, root)
     fixtures = read_table(spark, root, "fixtures")
-    fielded = L.apply_substitutions(lu, f)
+    checkpoint_root(spark)
+    # The counted line-ups, the matchday fact and the fielded players each feed
+    # several branches below; checkpointing them runs each plan once.
+    lu = lu.checkpoint()
+    f = f.checkpoint()
+    fielded = L.apply_substitutions(lu, f).checkpoint()
     pts = f.select("source_id", "season", "matchday", F.when(F.col("status") == "rated", matchday_points(weights)).alias("points"))
     player_pts = (
         fielded.join(pts, ["source_id", "season", "matchday"], "left")
