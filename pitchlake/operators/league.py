@@ -17,21 +17,22 @@ FIXTURE = ("league", "season", "matchday", "home")
 SQUAD = ("league", "season", "manager")
 
 
+def latest_submission(rows: DataFrame) -> DataFrame:
+    """Rows of each line-up's latest submission; keeps every column."""
+    w = Window.partitionBy(*LINEUP)
+    return rows.withColumn("_latest", F.max("submitted_at").over(w)).where(F.col("submitted_at") == F.col("_latest")).drop("_latest")
+
+
 def effective_lineups(lineups: DataFrame) -> DataFrame:
     """Rows of each line-up's latest submission, with ``starter``."""
-    w = Window.partitionBy(*LINEUP)
-    return (
-        lineups.withColumn("_latest", F.max("submitted_at").over(w))
-        .where(F.col("submitted_at") == F.col("_latest"))
-        .select(
-            *LINEUP,
-            "source_id",
-            "role",
-            "bench_order",
-            "is_captain",
-            F.col("bench_order").isNull().alias("starter"),
-            "submitted_at",
-        )
+    return latest_submission(lineups).select(
+        *LINEUP,
+        "source_id",
+        "role",
+        "bench_order",
+        "is_captain",
+        F.col("bench_order").isNull().alias("starter"),
+        "submitted_at",
     )
 
 
@@ -41,13 +42,14 @@ def with_ratings(lineup_rows: DataFrame, fact: DataFrame, extra=()) -> DataFrame
     return lineup_rows.join(f, ["source_id", "season", "matchday"], "left")
 
 
-def apply_substitutions(lineup_rows: DataFrame, fact: DataFrame, max_changes: int = 5) -> DataFrame:
-    """Fielded players: rated starters, incoming bench players and unreplaced starters.
+def substitution_flags(rows: DataFrame, max_changes: int = 5) -> DataFrame:
+    """Adds ``came_in`` and ``fielded`` to line-up rows that carry ``starter`` and ``rating``.
 
     Per line-up and role, unrated starters (taken in source_id order) are
     replaced by that role's rated bench players in bench order; across roles
-    the incoming players are taken in bench order, at most ``max_changes``."""
-    rows = with_ratings(lineup_rows, fact).withColumn("rated", F.col("rating").isNotNull())
+    the incoming players are taken in bench order, at most ``max_changes``.
+    Fielded are rated starters, incoming bench players and unreplaced starters."""
+    rows = rows.withColumn("rated", F.col("rating").isNotNull())
     by_role = Window.partitionBy(*LINEUP, "role")
     unrated_starter = F.col("starter") & ~F.col("rated")
     rated_bench = ~F.col("starter") & F.col("rated")
@@ -82,7 +84,13 @@ def apply_substitutions(lineup_rows: DataFrame, fact: DataFrame, max_changes: in
     )
     rows = rows.withColumn("_in_role", F.count_if(F.col("came_in")).over(by_role))
     fielded = (F.col("starter") & F.col("rated")) | F.col("came_in") | (unrated_starter & (F.col("_starter_rank") > F.col("_in_role")))
-    return rows.where(fielded).select(*LINEUP, "source_id", "role", F.col("came_in"), "rating")
+    return rows.withColumn("fielded", fielded).drop("_need", "_bench_rank", "_starter_rank", "_in_role")
+
+
+def apply_substitutions(lineup_rows: DataFrame, fact: DataFrame, max_changes: int = 5) -> DataFrame:
+    """Fielded players of every line-up, with ``came_in`` and their rating."""
+    rows = substitution_flags(with_ratings(lineup_rows, fact), max_changes)
+    return rows.where(F.col("fielded")).select(*LINEUP, "source_id", "role", F.col("came_in"), "rating")
 
 
 def lineup_keys(lineup_rows: DataFrame) -> DataFrame:
@@ -195,6 +203,117 @@ def points_to_goals(totals: DataFrame, fixtures: DataFrame, threshold: float = 6
     return j.select(*LINEUP, "opponent", total.alias("total"), goals.cast("int").alias("goals"))
 
 
+def lineup_scores(lineups: DataFrame, fact: DataFrame, points: Column, max_changes: int = 5, eleven: int = 11, fair_bonus: float = 1.0) -> DataFrame:
+    """One row per counted line-up with everything its side's total needs.
+
+    ``lineups`` are raw submissions; ``points`` is a column over ``fact`` giving
+    a rated row's matchday points.  The feed is joined to the rows first, so
+    picking the latest submission, the substitution windows and the per-line-up
+    aggregate all share one shuffle on the line-up key."""
+    f = fact.select("source_id", "season", "matchday", "rating", points.alias("points"), "booked", "sent_off")
+    rows = lineups.join(f, ["source_id", "season", "matchday"], "left").withColumn("starter", F.col("bench_order").isNull())
+    rows = substitution_flags(latest_submission(rows), max_changes)
+    fielded = F.col("fielded")
+    played = fielded & F.col("rating").isNotNull()
+    defender = played & (F.col("role") == "D")
+    midfielder = played & (F.col("role") == "C")
+    carded = F.coalesce(F.col("booked"), F.lit(False)) | F.coalesce(F.col("sent_off"), F.lit(False))
+    agg = rows.groupBy(*LINEUP).agg(
+        F.count_if(fielded).alias("_fielded"),
+        F.coalesce(F.sum(F.when(fielded, F.col("points"))), F.lit(0.0)).alias("player_points"),
+        F.count_if(F.col("came_in")).alias("substitutions"),
+        F.count_if(defender).alias("defenders"),
+        F.slice(F.sort_array(F.collect_list(F.when(defender, F.col("rating"))), asc=False), 1, 4).alias("_best"),
+        F.min(F.when(F.col("is_captain"), F.struct("source_id", "rating"))).alias("_captain"),
+        F.count_if(played).alias("played"),
+        F.count_if(played & carded).alias("cards"),
+        F.count_if(midfielder).alias("mid_n"),
+        F.coalesce(F.sum(F.when(midfielder, F.col("rating"))), F.lit(0.0)).alias("mid_total"),
+    )
+    best4 = F.when(F.col("defenders") >= 4, F.aggregate("_best", F.lit(0.0), lambda a, x: a + x) / 4)
+    defence = F.when(best4.isNull() | (best4 <= 6.0), F.lit(0.0)).otherwise(F.lit(0.5) * F.ceil((best4 - 6.0) / 0.25))
+    fair = F.when((F.col("played") == eleven) & (F.col("cards") == 0), F.lit(fair_bonus)).otherwise(F.lit(0.0))
+    return agg.select(
+        *LINEUP,
+        (F.col("_fielded") > 0).alias("has_lineup"),
+        "player_points",
+        F.col("substitutions").cast("bigint").alias("substitutions"),
+        defence.cast("double").alias("defence_mod"),
+        F.coalesce(F.col("_captain.rating") - 6.0, F.lit(0.0)).alias("captain_mod"),
+        fair.alias("fair_play"),
+        "mid_n",
+        "mid_total",
+    )
+
+
+def fixture_results(scores: DataFrame, fixtures: DataFrame, home: float = 2.0, pad: float = 5.0, step: float = 2.0, threshold: float = 66.0, goal_step: float = 6.0, low: float = 60.0) -> DataFrame:
+    """Both sides of every fixture from the line-up scores: modifiers, total, goals, result.
+
+    Each fixture meets its two line-ups through two joins of one row per
+    line-up, then both sides are computed in one row and split in two."""
+    md = ["league", "season", "matchday"]
+    fx = distinct_fixtures(fixtures).select(*md, "home", "away", "is_neutral")
+    parts = ["has_lineup", "player_points", "substitutions", "defence_mod", "captain_mod", "fair_play", "mid_n", "mid_total"]
+    h = scores.select(*md, F.col("manager").alias("home"), *[F.col(c).alias(f"h_{c}") for c in parts])
+    a = scores.select(*md, F.col("manager").alias("away"), *[F.col(c).alias(f"a_{c}") for c in parts])
+    j = fx.join(h, [*md, "home"], "left").join(a, [*md, "away"], "left")
+
+    def side(p: str, c: str, default):
+        return F.coalesce(F.col(f"{p}_{c}"), F.lit(default))
+
+    hn, an = side("h", "mid_n", 0), side("a", "mid_n", 0)
+    diff = (side("h", "mid_total", 0.0) + F.greatest(an - hn, F.lit(0)) * pad) - (side("a", "mid_total", 0.0) + F.greatest(hn - an, F.lit(0)) * pad)
+    home_mid = (F.signum(diff) * F.floor(F.abs(diff) / step)).cast("double")
+    home_bonus = F.when(~F.col("is_neutral"), F.lit(home)).otherwise(F.lit(0.0))
+
+    def total(p: str, mid: Column, bonus: Column) -> Column:
+        s = side(p, "player_points", 0.0)
+        for c in ("defence_mod", "captain_mod", "fair_play"):
+            s = s + side(p, c, 0.0)
+        return F.when(side(p, "has_lineup", False), s + mid + bonus).otherwise(F.lit(0.0))
+
+    j = j.select(
+        *md, "home", "away", "is_neutral", *[F.col(f"{p}_{c}") for p in "ha" for c in parts],
+        home_mid.alias("home_mid"), home_bonus.alias("home_bonus"),
+    )
+    j = j.withColumns({"h_total": total("h", F.col("home_mid"), F.col("home_bonus")), "a_total": total("a", -F.col("home_mid"), F.lit(0.0))})
+
+    def goals(own: str, opp: str) -> Column:
+        g = goals_from_total(F.col(own), threshold, goal_step)
+        return F.when((F.col(own) > low) & (F.col(opp) < low), F.greatest(g, F.lit(1))).otherwise(g).cast("int")
+
+    j = j.withColumns({"h_goals": goals("h_total", "a_total"), "a_goals": goals("a_total", "h_total")})
+
+    def struct(p: str, q: str, me: str, other: str, is_home: bool, mid: Column, bonus: Column) -> Column:
+        return F.struct(
+            F.col(me).alias("manager"),
+            F.col(other).alias("opponent"),
+            F.lit(is_home).alias("is_home"),
+            side(p, "has_lineup", False).alias("has_lineup"),
+            side(p, "player_points", 0.0).alias("player_points"),
+            side(p, "defence_mod", 0.0).alias("defence_mod"),
+            side(p, "captain_mod", 0.0).alias("captain_mod"),
+            side(p, "fair_play", 0.0).alias("fair_play"),
+            mid.alias("midfield_mod"),
+            side(p, "substitutions", 0).cast("bigint").alias("substitutions"),
+            bonus.alias("home_bonus"),
+            F.col(f"{p}_total").alias("total"),
+            F.col(f"{p}_goals").alias("goals"),
+            F.col(f"{q}_goals").alias("goals_against"),
+        )
+
+    out = j.select(
+        *md,
+        F.inline(F.array(
+            struct("h", "a", "home", "away", True, F.col("home_mid"), F.col("home_bonus")),
+            struct("a", "h", "away", "home", False, -F.col("home_mid"), F.lit(0.0)),
+        )),
+    )
+    result = F.when(F.col("goals") > F.col("goals_against"), "W").when(F.col("goals") == F.col("goals_against"), "D").otherwise("L")
+    points = F.when(result == "W", 3).when(result == "D", 1).otherwise(0)
+    return out.withColumn("result", result).withColumn("points", points.cast("int"))
+
+
 def audit_rosters(rosters: DataFrame, quota=(("P", 3), ("D", 8), ("C", 8), ("A", 6)), size: int = 25, budget: int = 500) -> DataFrame:
     agg = rosters.groupBy(*SQUAD).agg(
         *[F.count_if(F.col("role") == r).alias(f"n_{r.lower()}") for r, _ in quota],

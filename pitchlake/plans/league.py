@@ -10,7 +10,6 @@ from pitchlake.operators import league as L
 from pitchlake.operators import matchday as MD
 from pitchlake.operators import scoring as SC
 from pitchlake.functions.scoring import matchday_points
-from pitchlake.session import checkpoint_root
 from pitchlake.sources.tables import read_table
 
 
@@ -63,59 +62,9 @@ def home_bonus(spark: SparkSession, root: str) -> DataFrame:
 def matchday_results(spark: SparkSession, root: str, rule_set: str = "league") -> DataFrame:
     """Every fixture side scored: players' points, modifiers, home bonus, total and goals."""
     weights = SC.rule_set(read_table(spark, root, "rule_sets"), rule_set)
-    lu = _lineups(spark, root)
-    f = _fact(spark, root)
-    fixtures = read_table(spark, root, "fixtures")
-    checkpoint_root(spark)
-    # The counted line-ups, the matchday fact and the fielded players each feed
-    # several branches below; checkpointing them runs each plan once.
-    lu = lu.checkpoint()
-    f = f.checkpoint()
-    fielded = L.apply_substitutions(lu, f).checkpoint()
-    pts = f.select("source_id", "season", "matchday", F.when(F.col("status") == "rated", matchday_points(weights)).alias("points"))
-    player_pts = (
-        fielded.join(pts, ["source_id", "season", "matchday"], "left")
-        .groupBy(*L.LINEUP)
-        .agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("player_points"), F.count_if("came_in").alias("substitutions"))
-    )
-    keys = L.lineup_keys(lu)
-    defence = L.defence_modifier(fielded, keys).select(*L.LINEUP, F.col("modifier").alias("defence_mod"))
-    captain = L.captain_modifier(lu, f).select(*L.LINEUP, F.col("modifier").alias("captain_mod"))
-    fair = L.fair_play_bonus(fielded, f, keys).select(*L.LINEUP, F.col("bonus").alias("fair_play"))
-    mid = L.midfield_modifier(fielded, fixtures)
-    mid_sides = mid.select(
-        "league", "season", "matchday",
-        F.inline(F.array(
-            F.struct(F.col("home").alias("manager"), F.col("home_mod").alias("midfield_mod")),
-            F.struct(F.col("away").alias("manager"), F.col("away_mod").alias("midfield_mod")),
-        )),
-    )
-    home = L.home_bonus(fixtures).select(*L.LINEUP, "is_home", F.col("bonus").alias("home_bonus"))
-    sides = L.fixture_sides(fixtures).select(*L.LINEUP, "opponent")
-    j = (
-        sides.join(home, list(L.LINEUP), "left")
-        .join(player_pts, list(L.LINEUP), "left")
-        .join(defence, list(L.LINEUP), "left")
-        .join(captain, list(L.LINEUP), "left")
-        .join(fair, list(L.LINEUP), "left")
-        .join(mid_sides, list(L.LINEUP), "left")
-    )
-    has_lineup = F.col("player_points").isNotNull()
-    parts = ["player_points", "defence_mod", "captain_mod", "fair_play", "midfield_mod"]
-    j = j.select(
-        *L.LINEUP, "opponent", "is_home", has_lineup.alias("has_lineup"),
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in parts],
-        F.coalesce("substitutions", F.lit(0)).cast("bigint").alias("substitutions"),
-        F.coalesce("home_bonus", F.lit(0.0)).alias("home_bonus"),
-    )
-    total = F.when(F.col("has_lineup"), sum((F.col(c) for c in parts[1:]), F.col(parts[0])) + F.col("home_bonus")).otherwise(F.lit(0.0))
-    j = j.withColumn("total", total)
-    goals = L.points_to_goals(j.select(*L.LINEUP, "total"), fixtures).select(*L.LINEUP, "goals")
-    opp = goals.select("league", "season", "matchday", F.col("manager").alias("opponent"), F.col("goals").alias("goals_against"))
-    out = j.join(goals, list(L.LINEUP)).join(opp, ["league", "season", "matchday", "opponent"])
-    result = F.when(F.col("goals") > F.col("goals_against"), "W").when(F.col("goals") == F.col("goals_against"), "D").otherwise("L")
-    points = F.when(result == "W", 3).when(result == "D", 1).otherwise(0)
-    return out.withColumn("result", result).withColumn("points", points.cast("int"))
+    points = F.when(F.col("status") == "rated", matchday_points(weights))
+    scores = L.lineup_scores(read_table(spark, root, "lineups"), _fact(spark, root), points)
+    return L.fixture_results(scores, read_table(spark, root, "fixtures"))
 
 
 def league_matchday_results(spark: SparkSession, root: str) -> DataFrame:
