@@ -11,7 +11,7 @@ candidates (a lower bound of the best over all names).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -40,26 +40,62 @@ def match_candidates(dim_player: DataFrame, dim_player_season: DataFrame) -> Dat
 def _names(df: DataFrame, side: str) -> DataFrame:
     names = df.select(F.col("name").alias(f"{side}_name")).where(F.col(f"{side}_name").isNotNull()).distinct()
     tokens = name_tokens(F.col(f"{side}_name"))
-    return names.withColumn(f"{side}_tokens", tokens).withColumn(f"{side}_len", F.length(F.array_join(tokens, " ")))
+    text = F.array_join(tokens, " ")
+    return names.select(f"{side}_name", tokens.alias(f"{side}_tokens"), F.length(text).alias(f"{side}_len"), tagged_trigrams(text).alias(f"{side}_grams"))
+
+
+def least_shared_trigrams(length: Column, threshold: float) -> Column:
+    """Fewest shared padded trigrams a string of ``length`` needs with any string
+    whose length allows the ratio to reach ``threshold`` (least over those lengths)."""
+    t = float(threshold)
+    lo = F.ceil(length * F.lit(t / (200.0 - t))) if t < 200 else length
+    hi = F.floor(length * F.lit((200.0 - t) / t)) if t > 0 else length * 1000
+    lengths = F.sequence(F.greatest(lo, F.lit(0)).cast("int"), F.greatest(hi, lo, F.lit(0)).cast("int"))
+    return F.array_min(F.transform(lengths, lambda lb: trigram_bound(length, lb, t)))
+
+
+def _gram_prefixes(names: DataFrame, side: str, weights: DataFrame, threshold: float) -> DataFrame:
+    """Each name's rarest grams, as many as any pair reaching ``threshold`` must share one of.
+
+    With grams in one global order (fewest pairs first), two strings sharing at
+    least k grams share one among the first n - k + 1 grams of each."""
+    n, length = f"{side}_name", F.col(f"{side}_len")
+    keep = F.size(f"{side}_grams") - least_shared_trigrams(length, threshold) + 1
+    grams = names.select(n, F.greatest(keep, F.lit(1)).alias("_keep"), F.explode(f"{side}_grams").alias("g"))
+    w = Window.partitionBy(n).orderBy("weight", "g")
+    ranked = grams.join(weights, "g").withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") <= F.col("_keep")).select(n, "g")
 
 
 def candidate_pairs(l: DataFrame, r: DataFrame, threshold: float) -> DataFrame:
-    """Name pairs worth scoring: those sharing a token, and those sharing enough
-    padded trigrams of their token strings for their ratio to reach ``threshold``."""
+    """Name pairs worth scoring, with both names' tokens: those sharing a token,
+    and those sharing enough padded trigrams of their token strings for their
+    ratio to reach ``threshold``.
+
+    Trigram pairs come from a prefix filter, so a gram common to many names
+    never pairs them all; each pair's full overlap is counted once it meets
+    both names' arrays."""
     by_token = (
         l.select("left_name", F.explode("left_tokens").alias("t"))
         .join(r.select("right_name", F.explode("right_tokens").alias("t")), "t")
         .select("left_name", "right_name")
     )
-    lg = l.select("left_name", "left_len", F.explode(tagged_trigrams(F.array_join("left_tokens", " "))).alias("g"))
-    rg = r.select("right_name", "right_len", F.explode(tagged_trigrams(F.array_join("right_tokens", " "))).alias("g"))
-    shared = lg.join(rg, "g").groupBy("left_name", "right_name", "left_len", "right_len").agg(F.count("*").alias("shared"))
+    lc = l.select(F.explode("left_grams").alias("g")).groupBy("g").agg(F.count("*").alias("lc"))
+    rc = r.select(F.explode("right_grams").alias("g")).groupBy("g").agg(F.count("*").alias("rc"))
+    weights = lc.join(rc, "g", "full").select("g", (F.coalesce("lc", F.lit(0)) * F.coalesce("rc", F.lit(0))).alias("weight"))
+    by_grams = _gram_prefixes(l, "left", weights, threshold).join(_gram_prefixes(r, "right", weights, threshold), "g").select("left_name", "right_name")
     la, lb = F.col("left_len"), F.col("right_len")
-    by_grams = shared.where(
-        (F.col("shared") >= trigram_bound(la, lb, threshold))
-        & (F.lit(200.0) * F.least(la, lb) >= F.lit(threshold) * (la + lb))
-    ).select("left_name", "right_name")
-    return by_token.unionByName(by_grams).distinct()
+    shares_token = F.size(F.array_intersect("left_tokens", "right_tokens")) > 0
+    shared = F.size(F.array_intersect("left_grams", "right_grams"))
+    close = (shared >= trigram_bound(la, lb, threshold)) & (F.lit(200.0) * F.least(la, lb) >= F.lit(threshold) * (la + lb))
+    return (
+        by_token.unionByName(by_grams)
+        .distinct()
+        .join(l, "left_name")
+        .join(r, "right_name")
+        .where(shares_token | close)
+        .select("left_name", "right_name", "left_tokens", "right_tokens")
+    )
 
 
 def bounded_name_pairs(left: DataFrame, right: DataFrame, threshold: float = 85.0) -> DataFrame:
@@ -69,12 +105,9 @@ def bounded_name_pairs(left: DataFrame, right: DataFrame, threshold: float = 85.
     checkpointed once (reliably, below the session's checkpoint folder)."""
     checkpoint_root(left.sparkSession)
     l, r = _names(left, "left").checkpoint(), _names(right, "right").checkpoint()
-    pairs = candidate_pairs(l, r, threshold)
-    return (
-        pairs.join(l, "left_name")
-        .join(r, "right_name")
-        .select("left_name", "right_name", "left_tokens", "right_tokens",
-                token_set_ratio_bounds(F.col("left_tokens"), F.col("right_tokens")).alias("b"))
+    return candidate_pairs(l, r, threshold).select(
+        "left_name", "right_name", "left_tokens", "right_tokens",
+        token_set_ratio_bounds(F.col("left_tokens"), F.col("right_tokens")).alias("b"),
     )
 
 

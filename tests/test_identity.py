@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.functions.names import name_key, player_uid
-from pitchlake.functions.similarity import lcs_length, token_set_ratio
+from pitchlake.functions.similarity import lcs_length, token_set_ratio, trigram_bound
 from pitchlake.operators import matching as MT
 from pitchlake.plans import identity
+from pitchlake.sources.tables import read_table
 from tests.helpers import data_dir
 
 
@@ -134,3 +135,20 @@ def test_identity_components_equal_union_find(spark):
             want[u] = (uids[0], len(uids), len(keys))
     got = {r["player_uid"]: (r["cluster"], r["size"], r["keys"]) for r in identity.identity_components(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_prefix_filtered_candidates_miss_no_pair(spark, folder):
+    """Every pair sharing a token or enough trigrams is a candidate (checked over all pairs)."""
+    root = data_dir(folder)
+    l = MT._names(read_table(spark, root, "match_ratings").select("name"), "left")
+    r = MT._names(identity._kept_anchor_all(spark, root).select("name"), "right")
+    got = MT.candidate_pairs(l, r, 85.0).select("left_name", "right_name")
+    la, lb = F.col("left_len"), F.col("right_len")
+    shared = F.size(F.array_intersect("left_grams", "right_grams"))
+    every = l.crossJoin(r).where(
+        (F.size(F.array_intersect("left_tokens", "right_tokens")) > 0)
+        | ((shared >= trigram_bound(la, lb, 85.0)) & (F.lit(200.0) * F.least(la, lb) >= F.lit(85.0) * (la + lb)))
+    ).select("left_name", "right_name")
+    assert got.count() == every.count()
+    assert every.exceptAll(got).count() == 0
