@@ -104,12 +104,14 @@ def apply_alias_overrides(resolved: DataFrame, aliases: DataFrame, source: str =
     )
 
 
-def identity_components(aliases: DataFrame, max_iterations: int = 50) -> DataFrame:
+def identity_components(aliases: DataFrame, max_iterations: int | None = None) -> DataFrame:
     """Connected components of the alias graph (keys and uids are nodes, rows are edges).
 
     Distributed min-label propagation: each round a key takes the least label
     of its uids and each uid the least label of its keys.  Rounds run until
     no label changes; every round is checkpointed to keep the lineage short.
+    A given ``max_iterations`` reached before the labels settle raises rather
+    than returning unfinished components.
     """
     spark = aliases.sparkSession
     from pitchlake.session import checkpoint_root
@@ -124,7 +126,11 @@ def identity_components(aliases: DataFrame, max_iterations: int = 50) -> DataFra
         .checkpoint()
     )
     labels = edges.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
-    for _ in range(max_iterations):
+    rounds = 0
+    while True:
+        if max_iterations is not None and rounds >= max_iterations:
+            raise RuntimeError(f"alias components did not settle within {max_iterations} rounds")
+        rounds += 1
         key_label = edges.join(labels, "uid").groupBy("key").agg(F.min("label").alias("klabel"))
         pulled = edges.join(key_label, "key").groupBy("uid").agg(F.min("klabel").alias("new_label"))
         updated = (
