@@ -72,9 +72,9 @@ def candidate_pairs(l: DataFrame, r: DataFrame, threshold: float) -> DataFrame:
     and those sharing enough padded trigrams of their token strings for their
     ratio to reach ``threshold``.
 
-    Trigram pairs come from a prefix filter, so a gram common to many names
-    never pairs them all; each pair's full overlap is counted once it meets
-    both names' arrays."""
+    Trigram pairs come from a prefix filter: each name indexes only its
+    rarest grams, so the grams shared by most names mostly stay out of the
+    join; each pair's full overlap is counted once it meets both names' arrays."""
     by_token = (
         l.select("left_name", F.explode("left_tokens").alias("t"))
         .join(r.select("right_name", F.explode("right_tokens").alias("t")), "t")
