@@ -93,6 +93,15 @@ def apply_substitutions(lineup_rows: DataFrame, fact: DataFrame, max_changes: in
     return rows.where(F.col("fielded")).select(*LINEUP, "source_id", "role", F.col("came_in"), "rating")
 
 
+def fielded_players(lineups: DataFrame, fact: DataFrame, max_changes: int = 5) -> DataFrame:
+    """``apply_substitutions`` over raw submissions: the feed is joined first, so
+    picking the latest submission and the substitution windows share one
+    shuffle on the line-up key."""
+    rows = with_ratings(lineups, fact).withColumn("starter", F.col("bench_order").isNull())
+    rows = substitution_flags(latest_submission(rows), max_changes)
+    return rows.where(F.col("fielded")).select(*LINEUP, "source_id", "role", F.col("came_in"), "rating")
+
+
 def lineup_keys(lineup_rows: DataFrame) -> DataFrame:
     return lineup_rows.select(*LINEUP).distinct()
 

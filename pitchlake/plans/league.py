@@ -21,6 +21,10 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
     return MD.matchday_fact(read_table(spark, root, "match_ratings"))
 
 
+def _fielded(spark: SparkSession, root: str) -> DataFrame:
+    return L.fielded_players(read_table(spark, root, "lineups"), _fact(spark, root))
+
+
 def effective_lineups(spark: SparkSession, root: str) -> DataFrame:
     """Each manager's counted line-up: the latest submission."""
     return _lineups(spark, root)
@@ -28,13 +32,12 @@ def effective_lineups(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_substitutions(spark: SparkSession, root: str) -> DataFrame:
     """Final eleven of every counted line-up."""
-    return L.apply_substitutions(_lineups(spark, root), _fact(spark, root))
+    return _fielded(spark, root)
 
 
 def defence_modifier(spark: SparkSession, root: str) -> DataFrame:
     """Defence bonus per line-up."""
-    lu = _lineups(spark, root)
-    return L.defence_modifier(L.apply_substitutions(lu, _fact(spark, root)), L.lineup_keys(lu))
+    return L.defence_modifier(_fielded(spark, root), L.lineup_keys(_lineups(spark, root)))
 
 
 def captain_modifier(spark: SparkSession, root: str) -> DataFrame:
@@ -44,14 +47,12 @@ def captain_modifier(spark: SparkSession, root: str) -> DataFrame:
 
 def fair_play_bonus(spark: SparkSession, root: str) -> DataFrame:
     """Fair-play bonus per line-up."""
-    lu, f = _lineups(spark, root), _fact(spark, root)
-    return L.fair_play_bonus(L.apply_substitutions(lu, f), f, L.lineup_keys(lu))
+    return L.fair_play_bonus(_fielded(spark, root), _fact(spark, root), L.lineup_keys(_lineups(spark, root)))
 
 
 def midfield_modifier(spark: SparkSession, root: str) -> DataFrame:
     """Midfield duel per fixture."""
-    fielded = L.apply_substitutions(_lineups(spark, root), _fact(spark, root))
-    return L.midfield_modifier(fielded, read_table(spark, root, "fixtures"))
+    return L.midfield_modifier(_fielded(spark, root), read_table(spark, root, "fixtures"))
 
 
 def home_bonus(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +112,7 @@ def audit_lineups(spark: SparkSession, root: str) -> DataFrame:
 
 def bench_usage(spark: SparkSession, root: str) -> DataFrame:
     """Substitutions made and cap hits per manager and season."""
-    return L.bench_usage(L.apply_substitutions(_lineups(spark, root), _fact(spark, root)))
+    return L.bench_usage(_fielded(spark, root))
 
 
 def captain_popularity(spark: SparkSession, root: str) -> DataFrame:
