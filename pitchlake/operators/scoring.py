@@ -72,7 +72,10 @@ def reconcile_scores(facts: DataFrame, tolerance: float = 0.1, gate: float = 0.0
 
 
 def top_players(scores: DataFrame, k: int = 10) -> DataFrame:
-    """Ranks 1..k per (rule_set, season) by score descending, then player_uid."""
+    """Ranks 1..k per (rule_set, season) by score descending, then player_uid.
+
+    The rank filter lets Spark keep a partial top k per group in every task
+    before the shuffle, so no task ever sorts a whole season of players."""
     w = Window.partitionBy("rule_set", "season").orderBy(F.desc("score"), "player_uid")
     return (
         scores.withColumn("rank", F.row_number().over(w))
