@@ -103,3 +103,18 @@ def test_standings_accumulate_results(spark, folder):
         assert [r.position for r in ranked] == list(range(1, len(day) + 1))
         keys = [(-r.points, -(r.goals_for - r.goals_against), -r.goals_for, -r.total_points, r.manager) for r in ranked]
         assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_substitutions_on_counted_lineups_match_raw_submissions(spark, folder):
+    from pitchlake.operators import league as L
+    from pitchlake.operators import matchday as MD
+    from pitchlake.sources.tables import read_table
+
+    root = data_dir(folder)
+    raw = read_table(spark, root, "lineups")
+    fact = MD.matchday_fact(read_table(spark, root, "match_ratings"))
+    a = L.apply_substitutions(L.effective_lineups(raw), fact)
+    b = L.fielded_players(raw, fact)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
