@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "pitchlake", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -50,10 +49,11 @@ def new_run_root(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/pitchlake-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def written_table(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared folder, and read back.
 
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    Cuts the lineage like a checkpoint does, but computes the rows only once,
+    and survives lost executors because the files lie in shared storage."""
+    path = f"{new_run_root(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
