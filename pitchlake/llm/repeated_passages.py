@@ -100,6 +100,15 @@ def _number(six: np.ndarray) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _packed(rows: np.ndarray) -> bytes:
+    """Spans byte by byte instead of row by row: ids and positions then compress well."""
+    return np.frombuffer(rows.tobytes(), np.uint8).reshape(-1, SPAN.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(SPAN.itemsize, -1).T.tobytes(), SPAN)
+
+
 def _firsts(anchor: np.ndarray, span: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order by anchor, span and id; where spans begin in it; and each row's least id of its span."""
     order = np.lexsort((ids, span, anchor))
@@ -124,7 +133,7 @@ def _send_spans(rows: DataFrame, buckets: int, length: int, part_bytes: int = 2
         bucket = np.where(out["known"], out["text_key"] % np.uint64(buckets), bucket).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        packed = [out[o].tobytes() for o in np.split(order, cuts[1:])] if order.size else []
+        packed = [_packed(out[o]) for o in np.split(order, cuts[1:])] if order.size else []
         return pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts]), pa.array(packed, pa.binary())], ["bucket", "spans"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +176,7 @@ def _compare_spans(spans: DataFrame) -> DataFrame:
             yield compare(held, last)
 
     def compare(held: list[bytes], bucket: int) -> pa.RecordBatch:
-        rows = np.frombuffer(b"".join(held), SPAN)
+        rows = np.concatenate([_unpacked(h) for h in held])
         known, rows = rows[rows["known"]], rows[~rows["known"]]
         anchor = _number(rows["anchor"])
         order, begins, least = _firsts(anchor, _number(rows["span"]), rows["id"])
@@ -196,7 +205,7 @@ def _compare_windows(shown: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             rows = []
             for i, key, text, places in zip(batch["id"].to_pylist(), batch["text_key"].to_pylist(), texts(batch["text"]), batch["places"].to_pylist()):
-                rows += [(p["bucket"], i, key, p["at"], text[p["at"] : p["at"] + p["n"] + length - 1]) for p in places]
+                rows += [(p["bucket"], i, key, p["at"], text[p["at"] : p["at"] + p["n"] + length - 1]) for p in places or ()]
             columns = zip(*rows) if rows else [[]] * 5
             kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "id", "text_key", "at", "bytes"])
@@ -276,6 +285,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = _send_spans(rows.where(F.col("id").isNotNull()), max(8, -(-total // bucket_bytes)), length)
     places = written_table(_compare_spans(spans), "repeated-spans")
     keyed = rows.select("id", F.crc32(F.col("text").cast("binary")).alias("text_key"), "text")
-    shown = keyed.join(_by_document(places.where("bucket >= 0")), ["id", "text_key"])
+    # a left join like the last one, so that both read the texts from one shuffle
+    shown = keyed.join(_by_document(places.where("bucket >= 0")), ["id", "text_key"], "left")
     repeated = places.where("bucket < 0").unionByName(_compare_windows(shown, length))
     return _cut(keyed.join(_by_document(repeated), ["id", "text_key"], "left"), length)
