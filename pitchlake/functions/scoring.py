@@ -51,11 +51,13 @@ def round3(x: Column) -> Column:
     return F.when(F.abs(x) < 0.001, tiny).otherwise(formatted)
 
 
-def season_event_sum(w: dict[str, float], tiered_assists: bool = False) -> Column:
-    """Weighted sum of season-fact event counts; NULL counts add nothing."""
+def season_event_sum(w: dict[str, float | Column], tiered_assists: bool = False) -> Column:
+    """Weighted sum of season-fact event counts; NULL counts add nothing.
+
+    Weights are numbers, or columns of the same row."""
 
     def term(col: str, weight: str) -> Column:
-        return F.coalesce(F.col(col).cast("double") * F.lit(float(w[weight])), F.lit(0.0))
+        return F.coalesce(F.col(col).cast("double") * F.lit(w[weight]).cast("double"), F.lit(0.0))
 
     if tiered_assists:
         tiers = ["assists_soft", "assists_classic", "assists_gold"]
@@ -91,7 +93,7 @@ def matchday_points(w: dict[str, float]) -> Column:
     """Rating plus bonuses of one rated matchday row, rounded; NULL when unrated."""
 
     def count(col: str, weight: str) -> Column:
-        return F.coalesce(F.col(col).cast("double") * F.lit(float(w[weight])), F.lit(0.0))
+        return F.coalesce(F.col(col).cast("double") * F.lit(w[weight]).cast("double"), F.lit(0.0))
 
     def flag(col: str, weight: str) -> Column:
         return F.when(F.col(col), F.lit(float(w[weight]))).otherwise(F.lit(0.0))

@@ -153,5 +153,6 @@ def trigram_bound(la: Column, lb: Column, threshold: float) -> Column:
     """Least number of shared padded trigrams of two strings whose ratio
     200 * LCS / (la + lb) reaches ``threshold`` (q-gram lemma with q = 3 and
     at most floor((la + lb) * (1 - threshold / 100)) insertions and deletions)."""
-    d = F.floor((la + lb) * F.lit(1.0 - threshold / 100.0))
+    # the product may fall just short of a whole number that it should be
+    d = F.floor((la + lb) * F.lit(100.0 - threshold) / 100.0 + F.lit(1e-9))
     return F.greatest(la, lb) + F.lit(2) - F.lit(3) * d

@@ -3,7 +3,7 @@
 For every rated matchday the features describe only what was known before it:
 recent form, season-to-date mean, experience and role.  A linear model is fit
 on the history of all but the newest season, checked on the newest season, and
-then applied at each player's latest matchday to forecast the next one.
+then applied to the current players to forecast the season's next matchday.
 """
 
 from __future__ import annotations
@@ -37,20 +37,21 @@ def forecast_features(scores: DataFrame) -> DataFrame:
     )
 
 
-def current_features(scores: DataFrame) -> DataFrame:
-    """Features at each player-season's latest rated matchday, for the next one."""
+def current_features(scores: DataFrame, season: str) -> DataFrame:
+    """Features of every player rated in ``season``, for the matchday after its last one."""
+    scores = scores.where(F.col("season") == F.lit(season))
+    upcoming = (scores.agg(F.max("matchday")).first()[0] or 0) + 1
     rated = scores.where(F.col("status") == "rated").withColumn("role", F.upper(F.trim(F.col("role"))))
     w = Window.partitionBy("source_id", "season").orderBy(F.desc("matchday"))
     last = rated.withColumn("_rk", F.row_number().over(w))
     agg = last.groupBy("source_id", "season").agg(
-        F.max("matchday").alias("last_matchday"),
         F.max_by("role", "matchday").alias("role"),
         F.avg(F.when(F.col("_rk") <= 5, F.col("points"))).alias("form_points"),
         F.avg("points").alias("season_points"),
         F.count("points").cast("double").alias("played"),
         F.max_by("points", "matchday").alias("last_points"),
     )
-    return agg.withColumn("next_matchday", F.col("last_matchday") + 1)
+    return agg.withColumn("next_matchday", F.lit(upcoming))
 
 
 def _design(df: DataFrame, prior: float) -> DataFrame:
@@ -74,7 +75,7 @@ def fit_forecast(history: DataFrame, prior: float):
 
 
 def score_forecast(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(forecast per player-season's next matchday, backtest rows of the newest season)."""
+    """(forecast of the newest season's next matchday, backtest rows of the newest season)."""
     feats = forecast_features(scores)
     newest = feats.agg(F.max("season")).first()[0]
     train = feats.where(F.col("season") < F.lit(newest))
@@ -85,7 +86,7 @@ def score_forecast(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
     backtest = model.transform(_design(feats.where(F.col("season") == F.lit(newest)), prior)).select(
         "source_id", "season", "matchday", "target", F.col("prediction").alias("predicted_points"), "season_points"
     )
-    current = model.transform(_design(current_features(scores), prior)).select(
+    current = model.transform(_design(current_features(scores, newest), prior)).select(
         "source_id", "season", "next_matchday", "role", "form_points", "season_points", F.col("prediction").alias("predicted_points")
     )
     return current, backtest

@@ -82,9 +82,15 @@ def winning_aliases(aliases: DataFrame) -> DataFrame:
     """Per (source, source_key): manual first, then latest recorded, then greatest uid."""
     return aliases.groupBy("source", "source_key").agg(
         F.max_by(
-            F.struct("player_uid", "manual"), F.struct("manual", "recorded_at", "player_uid")
+            F.struct("player_uid", "manual", "confidence"), F.struct("manual", "recorded_at", "player_uid", "confidence")
         ).alias("w")
-    ).select("source", "source_key", F.col("w.player_uid").alias("alias_uid"), F.col("w.manual").alias("alias_manual"))
+    ).select(
+        "source",
+        "source_key",
+        F.col("w.player_uid").alias("alias_uid"),
+        F.col("w.confidence").alias("alias_confidence"),
+        F.col("w.manual").alias("alias_manual"),
+    )
 
 
 def apply_alias_overrides(resolved: DataFrame, aliases: DataFrame, source: str = "stats") -> DataFrame:
@@ -100,7 +106,7 @@ def apply_alias_overrides(resolved: DataFrame, aliases: DataFrame, source: str =
             .otherwise(F.lit("id")),
         )
         .withColumn("player_uid", F.coalesce(F.col("alias_uid"), F.col("player_uid")))
-        .drop("alias_uid", "alias_manual", "source_key")
+        .drop("alias_uid", "alias_confidence", "alias_manual", "source_key")
     )
 
 

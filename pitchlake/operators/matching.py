@@ -1,21 +1,23 @@
-"""Fuzzy name matching by token-set ratio, without scoring all pairs.
+"""Fuzzy name matching by token-set ratio.
 
-Only distinct names are scored; rows join back afterwards.  Candidate pairs
-are names sharing a token, or names whose token strings share enough padded
+Only distinct names are scored; rows join back afterwards.  For the join,
+candidate pairs are names sharing a token, or names whose token strings share enough padded
 trigrams (q-gram count lemma) and have close enough lengths for their ratio to
 reach the threshold; every pair at or above the threshold is therefore found.
 Cheap bounds from token lengths decide most pairs before any character LCS is
-computed.  Below the threshold, a record's best score is the best among its
-candidates (a lower bound of the best over all names).
+computed.  Ranking the best candidates of a record has no threshold: it scores
+the records against all candidates, in blocks.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pitchlake.functions.cells import strip_space
+from pitchlake.functions.name_ranking import NameBlock
 from pitchlake.session import checkpoint_root
 from pitchlake.functions.similarity import (
     name_tokens,
@@ -132,32 +134,38 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float = 85.0)
     return scored_name_pairs(left, right, threshold).where(F.col("score") >= threshold)
 
 
-def ranked_candidates(records: DataFrame, candidates: DataFrame, k: int = 1, threshold: float = 85.0) -> DataFrame:
+def ranked_candidates(records: DataFrame, candidates: DataFrame, k: int = 1, block_names: int = 20_000, group_names: int = 2_000) -> DataFrame:
     """The ``k`` best candidates per distinct record name: (name, candidate_name, candidate_uid, score, rank).
 
-    Among the candidate pairs, the k-th greatest lower bound of a name is a
-    floor for its top k, so pairs whose upper bound lies below it are never
-    scored exactly."""
-    bounded = bounded_name_pairs(records.select("name"), candidates.select("name"), threshold)
-    c = candidates.select(F.col("name").alias("right_name"), F.col("player_uid").alias("candidate_uid"))
-    rows = bounded.join(c, "right_name")
-    by_low = Window.partitionBy("left_name").orderBy(F.desc("b.low"))
-    rows = rows.withColumn("_rk", F.row_number().over(by_low))
-    floor = F.max(F.when(F.col("_rk") == k, F.col("b.low"))).over(Window.partitionBy("left_name"))
-    kept = rows.withColumn("_floor", F.coalesce(floor, F.lit(0.0))).where(F.col("b.high") >= F.col("_floor"))
-    exact = token_set_ratio_from_tokens(F.col("left_tokens"), F.col("right_tokens"))
-    score = F.when(F.col("b.low") == F.col("b.high"), F.col("b.low")).otherwise(exact)
-    scored = kept.select(
-        F.col("left_name").alias("name"), F.col("right_name").alias("candidate_name"), "candidate_uid",
-        F.inline(F.array(F.struct(score.alias("score")))),
-    )
+    A best candidate may score anything, so every record name is scored against every
+    candidate name, block by block; each block returns its best ``k`` only."""
+    names = records.select("name").where("name IS NOT NULL").distinct().withColumn("tokens", name_tokens(F.col("name")))
+    others = candidates.select("name").where("name IS NOT NULL").distinct().withColumn("tokens", name_tokens(F.col("name")))
+    checkpoint_root(records.sparkSession)
+    names, others = names.checkpoint(), others.checkpoint()
+    groups, blocks = max(1, -(-names.count() // group_names)), max(1, -(-others.count() // block_names))
+
+    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
+        return df.withColumn(own, F.pmod(F.xxhash64("name"), F.lit(n)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+
+    def rank(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asked) and len(block):
+            ready = NameBlock(block["name"].tolist(), [list(t) for t in block["tokens"]])
+            found = [(name, *hit) for name, tokens in zip(asked["name"], asked["tokens"]) for hit in ready.best(list(tokens), k)]
+        return pd.DataFrame(found, columns=["name", "candidate_name", "score"]).astype({"score": "float64"})
+
+    left = dealt(names, "record_group", groups, "block", blocks).groupBy("record_group", "block")
+    right = dealt(others, "block", blocks, "record_group", groups).groupBy("record_group", "block")
+    found = left.cogroup(right).applyInPandas(rank, "name string, candidate_name string, score double")
+    uids = candidates.select(F.col("name").alias("candidate_name"), F.col("player_uid").alias("candidate_uid"))
     w = Window.partitionBy("name").orderBy(F.desc("score"), "candidate_name", "candidate_uid")
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return found.join(uids, "candidate_name").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def resolve_fuzzy(records: DataFrame, candidates: DataFrame, threshold: float = 85.0) -> DataFrame:
     """Best candidate per record, its uid accepted only at or above the threshold."""
-    best = ranked_candidates(records, candidates, 1, threshold).drop("rank")
+    best = ranked_candidates(records, candidates, 1).drop("rank")
     out = records.join(best, "name", "left")
     score = F.coalesce(F.col("score"), F.lit(0.0))
     return out.select(
@@ -172,9 +180,9 @@ def resolve_fuzzy(records: DataFrame, candidates: DataFrame, threshold: float =
     )
 
 
-def review_queue(unresolved: DataFrame, candidates: DataFrame, k: int = 3, threshold: float = 85.0) -> DataFrame:
+def review_queue(unresolved: DataFrame, candidates: DataFrame, k: int = 3) -> DataFrame:
     """Top-k candidates of each unresolved record, with status UNRESOLVED."""
-    ranked = ranked_candidates(unresolved, candidates, k, threshold)
+    ranked = ranked_candidates(unresolved, candidates, k)
     return unresolved.join(ranked, "name").select(
         "path",
         "row_no",

@@ -1,9 +1,7 @@
 """Scoring season facts under configurable rule sets.
 
-A rule set is a handful of weights.  Rule sets are read once behind a hard row
-bound and turned into literal column expressions, so every fact row is scored
-under every rule set in a single projection: no join, and Catalyst folds the
-weights as constants.
+A rule set is a row of weights.  Facts meet the rule-set table, so every fact row
+is scored under every rule set, however many there are.
 """
 
 from __future__ import annotations
@@ -14,31 +12,20 @@ from pyspark.sql import Window
 
 from pitchlake.functions.scoring import STANDARD_WEIGHTS, WEIGHTS, season_score
 
-MAX_RULE_SETS = 256
-
-
-def load_rule_sets(rule_sets: DataFrame, names=None) -> dict[str, dict[str, float]]:
-    """Rule-set weights keyed by name; refuses tables beyond ``MAX_RULE_SETS`` rows."""
-    df = rule_sets if names is None else rule_sets.where(F.col("rule_set").isin(*names))
-    rows = df.select("rule_set", *WEIGHTS).limit(MAX_RULE_SETS + 1).collect()
-    if len(rows) > MAX_RULE_SETS:
-        raise ValueError(f"more than {MAX_RULE_SETS} rule sets")
-    return {r["rule_set"]: {w: float(r[w]) for w in WEIGHTS} for r in rows}
-
-
 def rule_set(rule_sets: DataFrame, name: str) -> dict[str, float]:
-    found = load_rule_sets(rule_sets, [name])
-    if name not in found:
+    """The weights of one rule set."""
+    row = rule_sets.where(F.col("rule_set") == name).select(*WEIGHTS).first()
+    if row is None:
         raise KeyError(f"unknown rule set {name!r}")
-    return found[name]
+    return {w: float(row[w]) for w in WEIGHTS}
+
 
+def score_with_rules(facts: DataFrame, rule_sets: DataFrame, keys=("player_uid", "season")) -> DataFrame:
+    """One row per fact and rule set: ``(keys..., rule_set, score)``.
 
-def score_with_rules(facts: DataFrame, rules: dict[str, dict[str, float]], keys=("player_uid", "season")) -> DataFrame:
-    """One row per fact and rule set: ``(keys..., rule_set, score)``."""
-    if not rules:
-        return facts.select(*keys, F.lit(None).cast("string").alias("rule_set"), F.lit(None).cast("double").alias("score")).limit(0)
-    scored = F.array(*[F.struct(F.lit(name).alias("rule_set"), season_score(w).alias("score")) for name, w in sorted(rules.items())])
-    return facts.select(*keys, F.inline(scored))
+    Every rule set applies to every fact, so the join has no key; its output is the result."""
+    rules = rule_sets.select("rule_set", *(F.col(w).alias(f"_{w}") for w in WEIGHTS))
+    return facts.join(rules).select(*keys, "rule_set", season_score({w: F.col(f"_{w}") for w in WEIGHTS}).alias("score"))
 
 
 def score_standard(facts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ and an upsert reads the stored version while it writes the next one.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pitchlake.operators import merge as M
 from pitchlake.operators import quality as Q
 from pitchlake.operators import staging as S
 from pitchlake.plans.staging import CURRENT_SEASON, quotes, stats
-from pitchlake.session import new_run_root
+from pitchlake.session import new_run_root, written_table
 from pitchlake.sources.store import TableStore
 
 DIM_PLAYER = T.StructType(
@@ -71,6 +72,7 @@ CANONICAL = {
     "fact_season_agg": FACT_SEASON_AGG,
     "xref_alias": XREF_ALIAS,
 }
+log = logging.getLogger(__name__)
 QUARANTINE_COLUMNS = ("source", "path", "row_no", "season", "source_id", "name", "team", "errors")
 METRICS = "source string, parsed bigint, matched bigint, minted bigint, inserted bigint, rejected bigint"
 
@@ -225,7 +227,10 @@ def build_history(stat_rows: DataFrame, quote_rows: DataFrame, store: TableStore
     )
     rejects = store.commit(history_rejects(resolved), "quarantine_history")
     metrics = store.commit(history_metrics(resolved), "metrics_history")
-    return HistoryLoad(fact, dim_player, unmatched, rejects, metrics, Q.gate_coverage(metrics))
+    coverage = store.commit(Q.gate_coverage(metrics), "coverage_history")
+    for row in coverage.where("NOT passed").collect():  # one row per load
+        log.warning("history load covers too few rows: %s", row.asDict())
+    return HistoryLoad(fact, dim_player, unmatched, rejects, metrics, coverage)
 
 
 def quarantine(store: TableStore) -> DataFrame:
@@ -287,7 +292,11 @@ def export_unmatched_job(spark: SparkSession, root: str) -> DataFrame:
 def canonical_verify(spark: SparkSession, root: str, season: str = CURRENT_SEASON, lo: int = 450, hi: int = 650) -> DataFrame:
     """The four gates on the current season's player-season dimension, all reported."""
     dim = anchor_build(spark, root, season)
-    return Q.verify_player_seasons(dim, season, lo, hi).drop("ord")
+    report = written_table(Q.verify_player_seasons(dim, season, lo, hi).drop("ord"), "canonical-verify")
+    failed = [r.gate for r in report.where("NOT passed").collect()]  # four gates at most
+    if failed:
+        log.error("quality gates failed for %s: %s", season, ", ".join(failed))
+    return report
 
 
 def verify_failed(report: DataFrame) -> bool:
@@ -387,7 +396,7 @@ def write_canonical_job(spark: SparkSession, root: str) -> DataFrame:
         from pitchlake.sources.tables import read_table
 
         links = read_table(spark, root, "alias_links")
-        xref = write_canonical(store, "xref_alias", I.winning_aliases(links).select("source", "source_key", F.col("alias_uid").alias("player_uid"), F.col("alias_manual").alias("manual")))
+        xref = write_canonical(store, "xref_alias", I.winning_aliases(links).select("source", "source_key", F.col("alias_uid").alias("player_uid"), F.col("alias_confidence").alias("confidence"), F.col("alias_manual").alias("manual")))
     tables = {
         "dim_player": history.dim_player,
         "dim_player_season": anchor.dim_player_season,

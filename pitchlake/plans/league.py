@@ -10,6 +10,7 @@ from pitchlake.operators import league as L
 from pitchlake.operators import matchday as MD
 from pitchlake.operators import scoring as SC
 from pitchlake.functions.scoring import matchday_points
+from pitchlake.session import written_table
 from pitchlake.sources.tables import read_table
 
 
@@ -80,7 +81,10 @@ def points_to_goals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def league_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Cumulative league table per league and season after each matchday."""
+    """Cumulative league table per league and season after each matchday.
+
+    A position is the number of managers with more points plus the rank among those with
+    equal points, so that no task has to sort a whole public league."""
     r = matchday_results(spark, root)
     w = Window.partitionBy("league", "season", "manager").orderBy("matchday").rowsBetween(Window.unboundedPreceding, 0)
     cum = r.select(
@@ -94,10 +98,16 @@ def league_standings(spark: SparkSession, root: str) -> DataFrame:
         F.sum("points").over(w).alias("points"),
         F.sum("total").over(w).alias("total_points"),
     )
-    table = Window.partitionBy("league", "season", "matchday").orderBy(
-        F.desc("points"), F.desc(F.col("goals_for") - F.col("goals_against")), F.desc("goals_for"), F.desc("total_points"), "manager"
+    cum = written_table(cum, "standings")
+    day = ["league", "season", "matchday"]
+    more = Window.partitionBy(*day).orderBy(F.desc("points")).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per number of points
+    ahead = cum.groupBy(*day, "points").agg(F.count("*").alias("n")).select(*day, "points", F.coalesce(F.sum("n").over(more), F.lit(0)).alias("ahead"))
+    level = Window.partitionBy(*day, "points").orderBy(
+        F.desc(F.col("goals_for") - F.col("goals_against")), F.desc("goals_for"), F.desc("total_points"), "manager"
     )
-    return cum.withColumn("position", F.row_number().over(table))
+    placed = cum.join(ahead, [*day, "points"]).withColumn("position", (F.col("ahead") + F.row_number().over(level)).cast("int"))
+    return placed.select(*cum.columns, "position")
 
 
 def audit_rosters(spark: SparkSession, root: str) -> DataFrame:

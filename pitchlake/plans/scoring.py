@@ -16,7 +16,7 @@ def _facts(spark: SparkSession, root: str, job: str) -> DataFrame:
 
 def score_with_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every season fact scored under every rule set."""
-    rules = SC.load_rule_sets(read_table(spark, root, "rule_sets"))
+    rules = read_table(spark, root, "rule_sets")
     return SC.score_with_rules(_facts(spark, root, "score_with_rules"), rules)
 
 
@@ -38,6 +38,6 @@ def reconcile_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def top_players_by_rule_set(spark: SparkSession, root: str, k: int = 10, min_apps: int = 10) -> DataFrame:
     """Top k players per season and rule set."""
-    rules = SC.load_rule_sets(read_table(spark, root, "rule_sets"))
+    rules = read_table(spark, root, "rule_sets")
     facts = _facts(spark, root, "top_players").where(F.col("rated_apps") >= min_apps)
     return SC.top_players(SC.score_with_rules(facts, rules), k)

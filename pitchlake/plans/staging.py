@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators import staging as S
+from pitchlake.session import new_run_root
+from pitchlake.sources.store import TableStore
 from pitchlake.sources.tables import read_table
 
 CURRENT_SEASON = "2025-26"
@@ -91,8 +93,12 @@ def validate_anchor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_history(spark: SparkSession, root: str) -> DataFrame:
-    """Kept history rows split into valid and rejected with reasons."""
-    return staged_history(spark, root).select("path", "row_no", "season", "source_id", "name", "team", "valid", "errors")
+    """Kept history rows split into valid and rejected with reasons.
+
+    The rejected rows are also stored in quarantine, away from the raw tables."""
+    staged = staged_history(spark, root).select("path", "row_no", "season", "source_id", "name", "team", "valid", "errors")
+    TableStore(spark, new_run_root(spark, "validate_history")).commit(staged.where(~F.col("valid")), "quarantine_history")
+    return staged
 
 
 def stage_counts(spark: SparkSession, root: str, season: str = CURRENT_SEASON) -> DataFrame:

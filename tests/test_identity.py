@@ -2,6 +2,8 @@
 
 import unicodedata
 
+import functools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,7 +109,35 @@ def test_resolve_fuzzy_against_all_pairs(spark):
     assert got[1]["player_uid"] == "u1" and got[1]["best_score"] == 100.0
     best2 = max(py_ratio("Rossi Marko", c) for c in ("Marco Rossi", "Marco Bianchi", "Luca Rossi"))
     assert got[2]["best_score"] == pytest.approx(best2)
-    assert got[3]["player_uid"] is None and got[3]["best_score"] <= max(py_ratio("Zzz Qqq", c) for c in ("Marco Rossi",))
+    assert got[3]["player_uid"] is None and got[3]["best_score"] == pytest.approx(max(py_ratio("Zzz Qqq", c) for c in ("Marco Rossi", "Marco Bianchi", "Luca Rossi")))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_review_queue_equals_all_pairs(spark, folder):
+    """Every record's best candidates, below the threshold as well."""
+    root = data_dir(folder)
+    candidates = identity.match_candidates(spark, root).collect()
+    ratio, want = functools.lru_cache(None)(py_ratio), {}
+    fuzzy = identity.resolve_fuzzy(spark, root).collect()
+    assert fuzzy
+    for r in fuzzy:
+        ranked = sorted((-ratio(r.name, c.name), c.name, c.player_uid) for c in candidates)
+        assert (r.best_score, r.candidate_name) == (pytest.approx(-ranked[0][0]), ranked[0][1])
+        assert r.player_uid == (ranked[0][2] if -ranked[0][0] >= 85 else None)
+        if r.player_uid is None:
+            want |= {(r.path, r.row_no, i + 1): (c[1], c[2], pytest.approx(-c[0])) for i, c in enumerate(ranked[:3])}
+    got = {(r.path, r.row_no, r.rank): (r.candidate_name, r.candidate_uid, r.score) for r in identity.review_queue(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("threshold", [80.0, 85.0, 90.0, 100.0])
+def test_similarity_join_at_other_thresholds(spark, threshold):
+    # made-up names: the first pair scores exactly 90
+    left = ["abcdefghij", "marco rossi", "rossi", "anna", "x" * 70]
+    right = ["abdefghijc", "rossi marco", "marko rossi", "anne", "x" * 69 + "y", "bruno"]
+    want = {(a, b) for a in left for b in right if py_ratio(a, b) >= threshold}
+    made = [spark.createDataFrame([(n,) for n in names], "name string") for names in (left, right)]
+    assert {(r[0], r[1]) for r in MT.similarity_join(*made, threshold).collect()} == want
 
 
 def test_identity_components_equal_union_find(spark):
