@@ -131,12 +131,13 @@ def main_text(page: str | None, model: MainTextModel | None = None) -> str:
     model = model or _model(PAGES)
     parts, scores, stack, open_names, known, unknown = [], [], [], Counter(), False, []
     for kind, text, marks in tokens(page or ""):
-        lean = stack[-1][1] if stack else 0.0
+        _, lean, in_main = stack[-1] if stack else ("", 0.0, False)
         if kind == "text":
             text = unescape(text)
             n = len(text.split())
             parts.append(text if lean >= 0 else "")
-            scores.append(model.word * n * (1 if lean >= 0 else -1))
+            # boilerplate within a known main element is left out, but does not end the region
+            scores.append(model.word * n * (1 if lean >= 0 else 0 if in_main else -1))
             known |= lean > 0 and n > 0
             unknown += [len(scores) - 1] if lean == 0 else []
             continue
@@ -146,15 +147,16 @@ def main_text(page: str | None, model: MainTextModel | None = None) -> str:
             continue
         parts.append("" if text in INLINE else "\n")
         # inside a known main element its tags cost next to nothing
-        scores.append(-0.01 if lean > 0 else model.tags.get(text, -1.0))
+        scores.append(-0.01 if in_main else model.tags.get(text, -1.0))
         if text in LOOSE:
             continue
         if kind == "open":
-            stack.append((text, model.element(text, marks, lean)))
+            own = model.element(text, marks, lean)
+            stack.append((text, own, in_main or own > 0))
             open_names[text] += 1
         elif open_names[text]:
             while True:
-                name, _ = stack.pop()
+                name = stack.pop()[0]
                 open_names[name] -= 1
                 if name == text:
                     break
