@@ -3,11 +3,13 @@
 A store holds these below one folder:
 
 ``shards/00017.ids``
-    raw little-endian unsigned 32-bit ids of consecutive documents, nothing else.
+    raw little-endian unsigned ids of consecutive documents, nothing else: two bytes each
+    if all ids of the tokenizer fit, else four.
     Documents lie in ascending key order within a shard and across shards.
 
 ``documents``
-    a Parquet table of the keys with their places, which also tells the shards' sizes.
+    a Parquet table of the keys with their places, which also tells the shards' sizes and
+    the ids' width.
 
 ``index/00003.idx``
     a minimal perfect hash of the keys that fall into this part (by key hash),
@@ -30,6 +32,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -39,35 +42,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pitchlake.llm.byte_bpe import byte_characters
 from pitchlake.llm.word_cache import PieceCache
 
 #: White space in every definition; what lies between never joins into one token.
 BLANKS = re.compile(r"[^ \t\n\r]+")
+#: The first character after the Latin letters of Unicode's first blocks.
+AFTER_LATIN = "\u0250"
 SLOTS_PER_KEY = 2
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space and never merges across it."""
+    """A byte-level tokenizer that drops white space and never merges across it."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.width = id_width(self.tokenizer.get_vocab_size())
+        self.characters = byte_characters()
         self.words = PieceCache(self._encode_word)
 
     def _encode_word(self, word: str) -> bytes:
-        if word.isascii() and len(word) > 1:
+        if max(word) < AFTER_LATIN:  # Latin letters need no normalising but lower case
             if word[-1] in ",." and word[:-1].isalpha():
                 return self.words[word[:-1]] + self.words[word[-1]]
             if word.isalpha():
                 small = word.lower()
-                ids = self.words[small] if small != word else [t.id for t in self.tokenizer.model.tokenize(word)]
-                return ids if isinstance(ids, bytes) else np.array(ids, "<u4").tobytes()
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                if small != word:
+                    return self.words[small]
+                return self.pack([t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.characters))])
+        return self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def pack(self, ids: list[int]) -> bytes:
+        return pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, BLANKS.findall(text)))
 
 
+def id_width(vocabulary: int) -> int:
+    return 2 if vocabulary <= 1 << 16 else 4
+
+
 @lru_cache(maxsize=2)
 def _loaded(name: str) -> WordTokenizer:
     return WordTokenizer(SparkFiles.get(name))
@@ -90,14 +106,15 @@ def _put(folder: str, name: str, chunks: Iterator[bytes]) -> None:
 def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encodes the texts (NULL: empty), ends each with ``end_id`` and writes the shards.
 
-    Returns the table (id, shard, start, n): where each document's ids lie within its shard."""
+    Returns the table (id, shard, start, n, width): where each document's ids lie within its shard."""
     docs.sparkSession.sparkContext.addFile(tokenizer_path)
-    name, end = os.path.basename(tokenizer_path), np.array([end_id], "<u4").tobytes()
+    name = os.path.basename(tokenizer_path)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, places, start = TaskContext.get().partitionId(), [], 0
-        encode = _loaded(name).encode
+        tokenizer = _loaded(name)
+        encode, width, end = tokenizer.encode, tokenizer.width, tokenizer.pack([end_id])
 
         def chunks() -> Iterator[bytes]:
             nonlocal start
@@ -105,7 +122,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                 ids, sizes = part["id"], []
                 for text in part["text"]:
                     encoded = encode(text.as_py() or "") + end
-                    sizes.append(len(encoded) // 4)
+                    sizes.append(len(encoded) // width)
                     yield encoded
                 n = np.array(sizes, dtype=np.int64)
                 places.append((ids, start + np.cumsum(n) - n, n))
@@ -113,10 +130,10 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
 
         _put(f"{folder}/shards", f"{shard:05d}.ids", chunks())
         for ids, starts, n in places:
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.full(len(ids), shard, np.int32)), pa.array(starts), pa.array(n)], ["id", "shard", "start", "n"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.full(len(ids), shard, np.int32)), pa.array(starts), pa.array(n), pa.array(np.full(len(ids), width, np.int32))], ["id", "shard", "start", "n", "width"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    rows.mapInArrow(run, f"id {kind}, shard int, start long, n long").write.parquet(f"{folder}/documents")
+    rows.mapInArrow(run, f"id {kind}, shard int, start long, n long, width int").write.parquet(f"{folder}/documents")
     return docs.sparkSession.read.parquet(f"{folder}/documents")
 
 
@@ -271,9 +288,9 @@ def locate(keys: DataFrame, folder: str, parts: int, id_col: str = "doc_id") ->
     return wanted.mapInArrow(run, f"id {kind}, shard int, start long, n long")
 
 
-def read_ids(places: DataFrame, folder: str, digest: bool = False) -> DataFrame:
+def read_ids(places: DataFrame, folder: str, width: int, digest: bool = False) -> DataFrame:
     """``places`` with the ids read from the shards: ``ids`` as an array, or only
-    their unsigned CRC-32 (of the little-endian bytes) if ``digest``."""
+    their unsigned CRC-32 (as little-endian 32-bit integers) if ``digest``."""
     rows = places.select("id", "shard", "start", "n").repartition("shard").sortWithinPartitions("shard", "start")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,12 +302,12 @@ def read_ids(places: DataFrame, folder: str, digest: bool = False) -> DataFrame:
                 for shard, start, n in zip(*(part[c].to_pylist() for c in PLACE.names)):
                     if shard != last:
                         last, file = shard, store.open_input_file(f"{root}/{shard:05d}.ids")
-                    file.seek(4 * start)
-                    found.append(file.read(4 * n))
+                    file.seek(width * start)
+                    found.append(np.frombuffer(file.read(width * n), f"<u{width}"))
                 if digest:
-                    out = pa.array([zlib.crc32(f) for f in found], pa.int64())
+                    out = pa.array([zlib.crc32(f.astype("<u4")) for f in found], pa.int64())
                 else:
-                    out = pa.array([np.frombuffer(f, "<u4").astype(np.int64) for f in found], pa.list_(pa.int64()))
+                    out = pa.array([f.astype(np.int64) for f in found], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([*part.columns, out], [*part.schema.names, "out"])
 
     kind = rows.schema["id"].dataType.simpleString()
@@ -312,5 +329,6 @@ def stored_documents(keys: DataFrame, folder: str, id_col: str = "doc_id", diges
     store does not have gives no row, a repeated one a row for each of its documents."""
     documents = keys.sparkSession.read.parquet(f"{folder}/documents")
     places = locate(keys, folder, index_parts(documents), id_col)
-    read = read_ids(places, folder, digest).join(shard_starts(documents), "shard")
+    width = documents.agg(F.max("width")).first()[0] or 4
+    read = read_ids(places, folder, width, digest).join(shard_starts(documents), "shard")
     return read.select("id", (F.col("start") + F.col("base")).alias("start"), F.col("n").alias("n_tokens"), "ids_crc32" if digest else "ids")
