@@ -46,7 +46,7 @@ def fold_accents(name: Column) -> Column:
 
 
 def name_key(name: Column) -> Column:
-    """Accent-, case- and token-order-free key: 'Nicolò Barella' -> 'barella nicolo'."""
+    """Accent-, case- and token-order-free key: 'Marsàn Élio' -> 'elio marsan'."""
     tokens = F.split(F.lower(fold_accents(name)), r"(?U)[\s\x1c-\x1f]+")
     tokens = F.array_sort(F.array_remove(tokens, ""))
     return F.array_join(tokens, " ")

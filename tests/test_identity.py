@@ -51,7 +51,7 @@ def py_ratio(a: str, b: str) -> float:
 
 @pytest.mark.parametrize(
     "name,key",
-    [("Nicolò Barella", "barella nicolo"), ("De Rossi Andrea", "andrea de rossi"), ("  Gianluigi   Buffon ", "buffon gianluigi"), ("   ", "")],
+    [("Élio Marsàn", "elio marsan"), ("Orso De Lunghi", "de lunghi orso"), ("  Vinci   Taddeo ", "taddeo vinci"), ("   ", "")],
 )
 def test_name_keys(spark, name, key):
     assert spark.createDataFrame([(name,)], "n string").select(name_key(F.col("n"))).first()[0] == key
