@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions import names as N
 from pitchlake.functions.cells import strip_space
+from pitchlake.operators.components import connected_components
 
 
 def normalize_names(df: DataFrame, col: str = "name") -> DataFrame:
@@ -110,48 +111,18 @@ def apply_alias_overrides(resolved: DataFrame, aliases: DataFrame, source: str =
     )
 
 
-def identity_components(aliases: DataFrame, max_iterations: int | None = None) -> DataFrame:
-    """Connected components of the alias graph (keys and uids are nodes, rows are edges).
+def identity_components(aliases: DataFrame) -> DataFrame:
+    """Uids that shared alias keys tie together, each group named by its least uid.
 
-    Distributed min-label propagation: each round a key takes the least label
-    of its uids and each uid the least label of its keys.  Rounds run until
-    no label changes; every round is checkpointed to keep the lineage short.
-    A given ``max_iterations`` reached before the labels settle raises rather
-    than returning unfinished components.
-    """
-    spark = aliases.sparkSession
-    from pitchlake.session import checkpoint_root
+    Keys and uids are the nodes of a graph and alias rows its links.  Uids sort before
+    keys, so a component's least node is its least uid."""
 
-    checkpoint_root(spark)
-    edges = (
-        aliases.select(
-            F.struct("source", "source_key").alias("key"),
-            F.lower(strip_space(F.col("player_uid"))).alias("uid"),
-        )
-        .distinct()
-        .checkpoint()
-    )
-    labels = edges.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
-    rounds = 0
-    while True:
-        if max_iterations is not None and rounds >= max_iterations:
-            raise RuntimeError(f"alias components did not settle within {max_iterations} rounds")
-        rounds += 1
-        key_label = edges.join(labels, "uid").groupBy("key").agg(F.min("label").alias("klabel"))
-        pulled = edges.join(key_label, "key").groupBy("uid").agg(F.min("klabel").alias("new_label"))
-        updated = (
-            labels.join(pulled, "uid", "left")
-            .select("uid", F.least("label", F.coalesce("new_label", "label")).alias("label"), (F.col("new_label") < F.col("label")).alias("changed"))
-            .checkpoint()
-        )
-        done = updated.where(F.col("changed")).limit(1).count() == 0
-        labels = updated.drop("changed")
-        if done:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    keys = edges.join(labels, "uid").groupBy("label").agg(F.count_distinct("key").alias("keys"))
-    return (
-        labels.join(sizes, "label")
-        .join(keys, "label")
-        .select(F.col("uid").alias("player_uid"), F.col("label").alias("cluster"), "size", "keys")
+    def node(is_key: bool, source: Column, name: Column) -> Column:
+        return F.struct(F.lit(is_key).alias("is_key"), source.alias("source"), name.alias("name"))
+
+    links = aliases.select(
+        node(False, F.lit(""), F.lower(strip_space(F.col("player_uid")))).alias("uid"), node(True, F.col("source"), F.col("source_key")).alias("key")
     )
+    found = connected_components(links, "uid", "key").select("node.*", F.col("component.name").alias("cluster"))
+    groups = found.groupBy("cluster").agg(F.count_if(~F.col("is_key")).alias("size"), F.count_if("is_key").alias("keys"))
+    return found.where("NOT is_key").join(groups, "cluster").select(F.col("name").alias("player_uid"), "cluster", "size", "keys")

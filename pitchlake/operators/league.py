@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from pitchlake.functions.scoring import round3
+
 LINEUP = ("league", "season", "matchday", "manager")
 FIXTURE = ("league", "season", "matchday", "home")
 SQUAD = ("league", "season", "manager")
@@ -199,17 +201,10 @@ def goals_from_total(total: Column, threshold: float = 66.0, step: float = 6.0)
     return F.when(total < threshold, F.lit(0)).otherwise(F.lit(1) + F.floor((total - threshold) / step)).cast("int")
 
 
-def points_to_goals(totals: DataFrame, fixtures: DataFrame, threshold: float = 66.0, step: float = 6.0, low: float = 60.0) -> DataFrame:
-    """Goals per fixture side; a side above ``low`` facing one below it scores at least once."""
-    sides = fixture_sides(fixtures)
-    t = totals.select(*LINEUP, "total")
-    o = totals.select("league", "season", "matchday", F.col("manager").alias("opponent"), F.col("total").alias("opp_total"))
-    j = sides.join(t, list(LINEUP), "left").join(o, ["league", "season", "matchday", "opponent"], "left")
-    total = F.coalesce("total", F.lit(0.0))
-    opp = F.coalesce("opp_total", F.lit(0.0))
-    goals = goals_from_total(total, threshold, step)
-    goals = F.when((total > low) & (opp < low), F.greatest(goals, F.lit(1))).otherwise(goals)
-    return j.select(*LINEUP, "opponent", total.alias("total"), goals.cast("int").alias("goals"))
+def side_goals(own: Column, below: Column, threshold: float = 66.0, step: float = 6.0, low: float = 60.0) -> Column:
+    """Goals of a side from its total; above ``low`` it scores at least once against a side ``below`` it."""
+    goals = goals_from_total(own, threshold, step)
+    return F.when((own > low) & below, F.greatest(goals, F.lit(1))).otherwise(goals).cast("int")
 
 
 def lineup_scores(lineups: DataFrame, fact: DataFrame, points: Column, max_changes: int = 5, eleven: int = 11, fair_bonus: float = 1.0) -> DataFrame:
@@ -279,7 +274,7 @@ def fixture_results(scores: DataFrame, fixtures: DataFrame, home: float = 2.0, p
         s = side(p, "player_points", 0.0)
         for c in ("defence_mod", "captain_mod", "fair_play"):
             s = s + side(p, c, 0.0)
-        return F.when(side(p, "has_lineup", False), s + mid + bonus).otherwise(F.lit(0.0))
+        return F.when(side(p, "has_lineup", False), round3(s + mid + bonus)).otherwise(F.lit(0.0))
 
     j = j.select(
         *md, "home", "away", "is_neutral", *[F.col(f"{p}_{c}") for p in "ha" for c in parts],
@@ -288,8 +283,7 @@ def fixture_results(scores: DataFrame, fixtures: DataFrame, home: float = 2.0, p
     j = j.withColumns({"h_total": total("h", F.col("home_mid"), F.col("home_bonus")), "a_total": total("a", -F.col("home_mid"), F.lit(0.0))})
 
     def goals(own: str, opp: str) -> Column:
-        g = goals_from_total(F.col(own), threshold, goal_step)
-        return F.when((F.col(own) > low) & (F.col(opp) < low), F.greatest(g, F.lit(1))).otherwise(g).cast("int")
+        return side_goals(F.col(own), F.col(opp) < low, threshold, goal_step, low)
 
     j = j.withColumns({"h_goals": goals("h_total", "a_total"), "a_goals": goals("a_total", "h_total")})
 
@@ -323,6 +317,46 @@ def fixture_results(scores: DataFrame, fixtures: DataFrame, home: float = 2.0, p
     return out.withColumn("result", result).withColumn("points", points.cast("int"))
 
 
+def manager_form(results: DataFrame, matchdays: int = 5) -> DataFrame:
+    """Points and totals over each manager's last ``matchdays`` matchdays with a fixture, this one included."""
+    days = results.groupBy(*LINEUP).agg(F.sum("points").alias("points"), F.sum("total").alias("total"))
+    w = Window.partitionBy(*SQUAD).orderBy("matchday").rowsBetween(1 - matchdays, 0)
+    return days.select(
+        *LINEUP, F.count("*").over(w).cast("int").alias("window_n"), F.sum("points").over(w).alias("form_points"), F.sum("total").over(w).alias("form_total")
+    )
+
+
+def schedule_luck(results: DataFrame, low: float = 60.0) -> DataFrame:
+    """League points against the mean points from meeting every other manager each matchday.
+
+    Managers meet with their own totals, without midfield duel and home bonus.  Goals depend
+    only on how many a total earns and on which side of ``low`` it lies, so managers are
+    counted by these few grades and grades meet grades: the work never grows with the
+    square of a league's size."""
+    md = ["league", "season", "matchday"]
+    own = F.when(F.col("has_lineup"), round3(F.col("player_points") + F.col("defence_mod") + F.col("captain_mod") + F.col("fair_play")))
+    days = results.withColumn("own", F.coalesce(own, F.lit(0.0))).groupBy(*LINEUP).agg(F.sum("points").alias("points"), F.max("own").alias("own"))
+    side = F.when(F.col("own") < low, -1).when(F.col("own") > low, 1).otherwise(0)
+    days = days.select(*LINEUP, "points", goals_from_total(F.col("own")).alias("goals"), side.alias("side"))
+    grades = days.groupBy(*md, "goals", "side").agg(F.count("*").alias("n"))
+    others = grades.select(*md, F.col("goals").alias("o_goals"), F.col("side").alias("o_side"), F.col("n").alias("o_n"))
+
+    def scored(goals: str, side: str, other: str) -> Column:
+        return F.when((F.col(side) > 0) & (F.col(other) < 0), F.greatest(F.col(goals), F.lit(1))).otherwise(F.col(goals))
+
+    mine, theirs = scored("goals", "side", "o_side"), scored("o_goals", "o_side", "side")
+    won = F.when(mine > theirs, 3).when(mine == theirs, 1).otherwise(0)
+    # a manager draws with their own grade, so taking them out of it takes one point
+    met = F.sum("o_n") - 1
+    expected = grades.join(others, md).groupBy(*md, "goals", "side").agg(
+        F.when(met > 0, (F.sum(won * F.col("o_n")) - 1) / met).otherwise(F.lit(0.0)).alias("expected")
+    )
+    seasons = days.join(expected, [*md, "goals", "side"]).groupBy(*SQUAD).agg(
+        F.count("*").alias("matchdays"), F.sum("points").alias("points"), F.sum("expected").alias("expected_points")
+    )
+    return seasons.withColumn("luck", F.col("points") - F.col("expected_points"))
+
+
 def audit_rosters(rosters: DataFrame, quota=(("P", 3), ("D", 8), ("C", 8), ("A", 6)), size: int = 25, budget: int = 500) -> DataFrame:
     agg = rosters.groupBy(*SQUAD).agg(
         *[F.count_if(F.col("role") == r).alias(f"n_{r.lower()}") for r, _ in quota],

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from pitchlake.operators import merge as M
 from pitchlake.operators import quality as Q
 from pitchlake.operators import staging as S
 from pitchlake.plans.staging import CURRENT_SEASON, quotes, stats
-from pitchlake.session import new_run_root, written_table
+from pitchlake.session import new_run_root
 from pitchlake.sources.store import TableStore
 
 DIM_PLAYER = T.StructType(
@@ -181,6 +181,36 @@ def resolved_history(stat_rows: DataFrame, quote_rows: DataFrame) -> DataFrame:
     return valid.unionByName(rejected)
 
 
+def _minted_players(valid: DataFrame) -> DataFrame:
+    """Players known from history only, one row per history row."""
+    return valid.where(F.col("is_new")).select(
+        "player_uid", "name", N.name_lower(F.col("name")).alias("name_lower"), F.lit(None).cast("date").alias("birth_date"), "season", "path", "row_no"
+    )
+
+
+HISTORY_ORDER = ["season", "path", "row_no"]
+
+
+def season_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The season fact that the history build stores, worked out without writing anything.
+
+    Season and player filters on it reach the staged rows."""
+    valid = resolved_history(stats(spark, root), quotes(spark, root)).where(F.col("valid"))
+    facts = S.project_season_fact(valid, keep=("path", "row_no"))
+    return conform(M.merge_partial(None, facts, HISTORY_ORDER), FACT_SEASON_AGG)
+
+
+def anchor_dimensions(spark: SparkSession, root: str, season: str = CURRENT_SEASON) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The player, player-season and team-season dimensions that the price-list build stores, unwritten."""
+    return anchor_tables(S.stage_anchor(quotes(spark, root), latest_only=True), season, None)
+
+
+def all_players(spark: SparkSession, root: str) -> DataFrame:
+    """The player dimension after both builds, unwritten."""
+    valid = resolved_history(stats(spark, root), quotes(spark, root)).where(F.col("valid"))
+    return M.merge_insert_only(anchor_dimensions(spark, root)[0], _minted_players(valid), HISTORY_ORDER)
+
+
 def history_rejects(resolved: DataFrame) -> DataFrame:
     return resolved.where(~F.col("valid")).select(
         F.lit("history").alias("source"), "path", "row_no", "season", "source_id", "name", "team", "errors"
@@ -214,16 +244,13 @@ def build_history(stat_rows: DataFrame, quote_rows: DataFrame, store: TableStore
     """All history seasons into the season fact, linking by source id and minting otherwise."""
     resolved = store.commit(resolved_history(stat_rows, quote_rows), "_resolved_history")
     valid = resolved.where(F.col("valid"))
-    minted = valid.where(F.col("is_new")).select(
-        "player_uid", "name", N.name_lower(F.col("name")).alias("name_lower"), F.lit(None).cast("date").alias("birth_date"), "season", "path", "row_no"
-    )
     dim_player = write_canonical(
-        store, "dim_player", M.merge_insert_only(read_canonical(store, "dim_player"), minted, ["season", "path", "row_no"])
+        store, "dim_player", M.merge_insert_only(read_canonical(store, "dim_player"), _minted_players(valid), HISTORY_ORDER)
     )
     unmatched = export_unmatched(store, valid.where(F.col("is_new")))
     facts = S.project_season_fact(valid, keep=("path", "row_no"))
     fact = write_canonical(
-        store, "fact_season_agg", M.merge_partial(read_canonical(store, "fact_season_agg"), facts, ["season", "path", "row_no"])
+        store, "fact_season_agg", M.merge_partial(read_canonical(store, "fact_season_agg"), facts, HISTORY_ORDER)
     )
     rejects = store.commit(history_rejects(resolved), "quarantine_history")
     metrics = store.commit(history_metrics(resolved), "metrics_history")
@@ -289,16 +316,55 @@ def export_unmatched_job(spark: SparkSession, root: str) -> DataFrame:
     return _both_builds(spark, root, "export_unmatched")[2].unmatched
 
 
-def canonical_verify(spark: SparkSession, root: str, season: str = CURRENT_SEASON, lo: int = 450, hi: int = 650) -> DataFrame:
-    """The four gates on the current season's player-season dimension, all reported."""
-    dim = anchor_build(spark, root, season)
-    report = written_table(Q.verify_player_seasons(dim, season, lo, hi).drop("ord"), "canonical-verify")
+def report_gates(store: TableStore, season: str, lo: int = 450, hi: int = 650) -> DataFrame:
+    """The four gates on the stored player-season dimension; a failure is logged and stops nothing."""
+    report = store.commit(Q.verify_player_seasons(read_canonical(store, "dim_player_season"), season, lo, hi).drop("ord"), "gates")
     failed = [r.gate for r in report.where("NOT passed").collect()]  # four gates at most
     if failed:
         log.error("quality gates failed for %s: %s", season, ", ".join(failed))
     return report
 
 
+def canonical_verify(spark: SparkSession, root: str, season: str = CURRENT_SEASON, lo: int = 450, hi: int = 650) -> DataFrame:
+    """The four gates on the current season's player-season dimension, all reported."""
+    store = _store(spark, "canonical_verify")
+    build_anchor(quotes(spark, root), store, season)
+    return report_gates(store, season, lo, hi)
+
+
+def refresh_store(store: TableStore, quote_rows: DataFrame, stat_rows: DataFrame, season: str = CURRENT_SEASON) -> None:
+    """Builds, verifies and loads history into a store, on top of what it already holds."""
+    build_anchor(quote_rows, store, season)
+    report_gates(store, season)
+    build_history(stat_rows, quote_rows, store)
+
+
+def _stored_rows(store: TableStore, run: str) -> DataFrame:
+    """(table_name, season, run, rows) of the stored tables; players have no season."""
+    players = read_canonical(store, "dim_player").agg(F.count("*").alias("rows"))
+    out = players.select(F.lit("dim_player").alias("table_name"), F.lit(None).cast("string").alias("season"), F.lit(run).alias("run"), "rows")
+    for name in ("dim_player_season", "dim_team_season", "fact_season_agg"):
+        seasons = read_canonical(store, name).groupBy("season").agg(F.count("*").alias("rows"))
+        out = out.unionByName(seasons.select(F.lit(name).alias("table_name"), "season", F.lit(run).alias("run"), "rows"))
+    return out
+
+
+def canonical_store_refresh(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """One store loaded before and again after the newest price lists arrive, with its rows after each load."""
+    store = store or _store(spark, "canonical_store_refresh")
+    listed, history = quotes(spark, root), stats(spark, root)
+    earlier = listed.join(S.latest_snapshot(listed).select("path"), "path", "left_anti").select(*listed.columns)
+    refresh_store(store, earlier, history)
+    before = _stored_rows(store, "before")
+    refresh_store(store, listed, history)
+    rows = before.unionByName(_stored_rows(store, "after"))
+
+    def of(run: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("run") == run, F.col("rows"))), F.lit(0))
+
+    return rows.groupBy("table_name", "season").agg(of("before").alias("rows_before"), of("after").alias("rows_after"))
+
+
 def verify_failed(report: DataFrame) -> bool:
     """True when any gate of a report failed (the signal a scheduler acts on)."""
     return report.where(~F.col("passed")).limit(1).count() > 0
@@ -326,7 +392,7 @@ def publish_if_valid(spark: SparkSession, root: str, season: str = CURRENT_SEASO
 
 def gate_row_count(spark: SparkSession, root: str, seasons=("2025-26", "2024-25"), lo: int = 450, hi: int = 650) -> DataFrame:
     """Row count of each expected season of the player-season dimension."""
-    return Q.gate_row_count(anchor_build(spark, root), list(seasons), lo, hi)
+    return Q.gate_row_count(anchor_dimensions(spark, root)[1], list(seasons), lo, hi)
 
 
 def merged_player_seasons(spark: SparkSession, root: str, season: str = CURRENT_SEASON) -> DataFrame:
@@ -343,7 +409,7 @@ def gate_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def gate_distinct(spark: SparkSession, root: str, minimum: int = 3) -> DataFrame:
     """Distinct roles per season of the player-season dimension."""
-    return Q.gate_distinct(anchor_build(spark, root), "role", minimum)
+    return Q.gate_distinct(anchor_dimensions(spark, root)[1], "role", minimum)
 
 
 def gate_unique(spark: SparkSession, root: str) -> DataFrame:
@@ -357,8 +423,7 @@ def gate_references(spark: SparkSession, root: str) -> DataFrame:
     """Season facts without a player row, and line-up players without a feed delivery."""
     from pitchlake.sources.tables import read_table
 
-    _, _, history = _both_builds(spark, root, "gate_references")
-    facts = Q.gate_references(history.fact, history.dim_player, ["player_uid"], "fact_season_agg")
+    facts = Q.gate_references(season_facts(spark, root), all_players(spark, root), ["player_uid"], "fact_season_agg")
     keys = ["season", "matchday", "source_id"]
     lineups = Q.gate_references(read_table(spark, root, "lineups"), read_table(spark, root, "match_ratings"), keys, "lineups")
     return facts.unionByName(lineups)
@@ -366,9 +431,8 @@ def gate_references(spark: SparkSession, root: str) -> DataFrame:
 
 def season_lookup(spark: SparkSession, root: str, season: str = "2024-25", uid: str | None = None) -> DataFrame:
     """A season's facts joined to player names, optionally for one player uid."""
-    _, _, history = _both_builds(spark, root, "season_lookup")
-    history.fact.createOrReplaceTempView("fact_season_agg")
-    history.dim_player.createOrReplaceTempView("dim_player")
+    season_facts(spark, root).createOrReplaceTempView("fact_season_agg")
+    all_players(spark, root).createOrReplaceTempView("dim_player")
     return spark.sql(
         """
         SELECT f.player_uid, f.season, p.name, f.rated_apps, f.mean_rating, f.goals, f.assists
@@ -381,7 +445,7 @@ def season_lookup(spark: SparkSession, root: str, season: str = "2024-25", uid:
 
 def recent_seasons(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """Season facts of the ``n`` latest seasons."""
-    fact = history_build(spark, root)
+    fact = season_facts(spark, root)
     latest = fact.select("season").distinct().orderBy(F.desc("season")).limit(n)
     return fact.join(latest, "season", "left_semi").select("player_uid", "season", "rated_apps", "mean_rating", "goals")
 
@@ -442,7 +506,7 @@ def merge_distinct_dimension(spark: SparkSession, root: str, season: str = CURRE
 
 def merge_insert_only(spark: SparkSession, root: str) -> DataFrame:
     """Player dimension after adding the players minted by the history load."""
-    return _both_builds(spark, root, "merge_insert_only")[2].dim_player
+    return all_players(spark, root)
 
 
 def merge_partial(spark: SparkSession, root: str) -> DataFrame:

@@ -64,9 +64,8 @@ def identity_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, root: str) -> DataFrame:
-    store = B._store(spark, "match_candidates")
-    anchor = B.build_anchor(quotes(spark, root), store)
-    return MT.match_candidates(anchor.dim_player, anchor.dim_player_season)
+    players, seasons, _ = B.anchor_dimensions(spark, root)
+    return MT.match_candidates(players, seasons)
 
 
 def match_candidates(spark: SparkSession, root: str) -> DataFrame:

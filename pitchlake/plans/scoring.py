@@ -10,34 +10,30 @@ from pitchlake.plans import builds as B
 from pitchlake.sources.tables import read_table
 
 
-def _facts(spark: SparkSession, root: str, job: str) -> DataFrame:
-    return B._both_builds(spark, root, job)[2].fact
-
-
 def score_with_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every season fact scored under every rule set."""
     rules = read_table(spark, root, "rule_sets")
-    return SC.score_with_rules(_facts(spark, root, "score_with_rules"), rules)
+    return SC.score_with_rules(B.season_facts(spark, root), rules)
 
 
 def score_standard(spark: SparkSession, root: str) -> DataFrame:
     """Season facts scored with the fixed standard weights, beside the source score."""
-    return SC.score_standard(_facts(spark, root, "score_standard"))
+    return SC.score_standard(B.season_facts(spark, root))
 
 
 def score_tiered_assists(spark: SparkSession, root: str, rule_set: str = "league") -> DataFrame:
     """The league score of each season fact, with tiered assists when known."""
     weights = SC.rule_set(read_table(spark, root, "rule_sets"), rule_set)
-    return SC.score_tiered_assists(_facts(spark, root, "score_tiered_assists"), weights)
+    return SC.score_tiered_assists(B.season_facts(spark, root), weights)
 
 
 def reconcile_scores(spark: SparkSession, root: str) -> DataFrame:
     """Gap between the standard and the source score per season, gated on the mean."""
-    return SC.reconcile_scores(_facts(spark, root, "reconcile_scores"))
+    return SC.reconcile_scores(B.season_facts(spark, root))
 
 
 def top_players_by_rule_set(spark: SparkSession, root: str, k: int = 10, min_apps: int = 10) -> DataFrame:
     """Top k players per season and rule set."""
     rules = read_table(spark, root, "rule_sets")
-    facts = _facts(spark, root, "top_players").where(F.col("rated_apps") >= min_apps)
+    facts = B.season_facts(spark, root).where(F.col("rated_apps") >= min_apps)
     return SC.top_players(SC.score_with_rules(facts, rules), k)

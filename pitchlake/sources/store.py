@@ -66,9 +66,12 @@ class TableStore:
             reader = reader.option("header", "true")
         return reader.load(path)
 
-    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        df = self.read(name, schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+    def read_parts(self, name: str, schema: str) -> DataFrame:
+        """The newest version of every table below ``name``, as one table."""
+        fs, base = self._fs(self.table_path(name))
+        parts = [s.getPath().getName() for s in fs.listStatus(base)] if fs.exists(base) else []
+        paths = [p for p in (self.latest_path(f"{name}/{part}") for part in sorted(parts)) if p]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def commit(
         self,

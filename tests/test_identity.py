@@ -65,6 +65,14 @@ def test_uids(spark, name, uid):
     assert spark.createDataFrame([(name,)], "n string").select(player_uid(F.col("n"))).first()[0] == uid
 
 
+def test_letters_with_several_base_characters(spark):
+    """Composed and decomposed spellings of made-up names get the key of their canonical decomposition."""
+    names = ["김 민준", "각 힣 가", "কো ದೋ", "Éa 박"]
+    spelled = names + [unicodedata.normalize("NFD", n) for n in names]
+    got = {r.n: r.k for r in spark.createDataFrame([(n,) for n in spelled], "n string").select("n", name_key(F.col("n")).alias("k")).collect()}
+    assert got == {n: py_key(n) for n in spelled}
+
+
 def test_uid_ignores_accents_case_order_and_padding(spark):
     names = ["Rossi Marco", "marco  ROSSI", "Marcò Rossi"]
     uids = {r[0] for r in spark.createDataFrame([(n,) for n in names], "n string").select(player_uid(F.col("n"))).collect()}
