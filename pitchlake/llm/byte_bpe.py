@@ -20,6 +20,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -68,6 +69,7 @@ class ByteBpe:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        self.lookup = pa.array(self.tokens, pa.large_binary())
         self.words = PieceCache(self._encode_piece)
 
     def _encode_piece(self, text: str) -> bytes:
@@ -84,8 +86,15 @@ class ByteBpe:
             return self._encode_piece(text)
         return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of every list of ids (NULL: none).
+
+        Looking all ids up at once lays their bytes end to end; lists only set where to cut."""
+        found = self.lookup.take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        _, ends, data = found.buffers()
+        cuts = np.frombuffer(ends, np.int64)[found.offset :][np.cumsum([0, *sizes])]
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(cuts), data]).cast(pa.binary())
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """Where each token ends in the text's UTF-8 bytes."""
@@ -145,8 +154,7 @@ def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "ids", bytes_col:
             for at in range(0, part.num_rows, 1000):
                 rows = part.slice(at, 1000)
                 ids = rows["rest"].field(rest.index(ids_col))
-                found = [bpe.decode(i) if i else b"" for i in ids.to_pylist()]
-                yield pa.RecordBatch.from_arrays([rows["rest"], pa.array(found, pa.binary())], ["rest", "decoded"])
+                yield pa.RecordBatch.from_arrays([rows["rest"], bpe.decode(ids)], ["rest", "decoded"])
 
     out = packed.mapInArrow(run, StructType([*packed.schema, StructField("decoded", BinaryType())]))
     return out.select(*(F.col("rest")[c].alias(c) for c in rest), F.col("decoded").alias(bytes_col))
