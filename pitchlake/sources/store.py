@@ -34,20 +34,16 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _finished(self, name: str) -> list[str]:
+        """Folders of the finished versions of ``name``, oldest first."""
+        fs, base = self._fs(self.table_path(name))
+        found = fs.listStatus(base) if fs.exists(base) else []
+        leaves = [s.getPath().getName() for s in found if s.isDirectory() and fs.exists(s.getPath().suffix("/_SUCCESS"))]
+        return [f"{self.table_path(name)}/{leaf}" for leaf in sorted(leaves) if leaf.startswith("v=")]
+
     def latest_path(self, name: str) -> str | None:
         """Folder of the newest finished version of ``name``, or None."""
-        fs, base = self._fs(self.table_path(name))
-        if not fs.exists(base):
-            return None
-        versions = []
-        for status in fs.listStatus(base):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith("v="):
-                if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                    versions.append(leaf)
-        if not versions:
-            return None
-        return f"{self.table_path(name)}/{max(versions)}"
+        return (self._finished(name) or [None])[-1]
 
     def versions(self, name: str) -> int:
         fs, base = self._fs(self.table_path(name))
@@ -73,6 +69,25 @@ class TableStore:
         paths = [p for p in (self.latest_path(f"{name}/{part}") for part in sorted(parts)) if p]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def partitions(self, name: str) -> dict[str, str]:
+        """The folder of each partition of ``name``, in the newest version that has it."""
+        found = {}
+        for version in self._finished(name):
+            fs, path = self._fs(version)
+            found |= {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(path) if s.isDirectory()}
+        return found
+
+    def read_partitions(self, name: str, schema: StructType) -> DataFrame:
+        """A table kept by :meth:`replace_partitions`; empty before its first rows."""
+        paths = sorted(self.partitions(name).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.table_path(name)).parquet(*paths).select(*schema.names)
+
+    def replace_partitions(self, df: DataFrame, name: str, by: str) -> None:
+        """Write the partitions that ``df`` has rows of; the files of all others stay as they are."""
+        df.write.mode("errorifexists").partitionBy(by).parquet(f"{self.table_path(name)}/v={_new_version()}")
+
     def commit(
         self,
         df: DataFrame,
