@@ -22,6 +22,7 @@ from pitchlake.operators import staging as S
 from pitchlake.plans.staging import CURRENT_SEASON, quotes, stats
 from pitchlake.session import new_run_root
 from pitchlake.sources.store import TableStore
+from pitchlake.sources.workbooks import scan_workbooks
 
 DIM_PLAYER = T.StructType(
     [
@@ -294,15 +295,34 @@ def history_build(spark: SparkSession, root: str) -> DataFrame:
     return _both_builds(spark, root, "history_build")[2].fact
 
 
+def player_seasons(store: TableStore) -> DataFrame:
+    """Every player's seasons in a store: listing and prices beside the season's statistics."""
+    listed = read_canonical(store, "dim_player_season").select("player_uid", "season", "team", "role", "price_current", "market_value")
+    played = read_canonical(store, "fact_season_agg").select("player_uid", "season", "rated_apps", "mean_rating", "goals")
+    return listed.join(played, ["player_uid", "season"], "full")
+
+
+def build_from_workbooks(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Both builds straight from a folder of workbooks (``quotes/...`` and ``stats/...``).
+
+    Every file is parsed once; unreadable ones add no rows and stop nothing."""
+    store = store or _store(spark, "workbook_build")
+    rows = store.commit(scan_workbooks(spark, folder), "_sheet_rows")
+    listed, history = (rows.where(F.col("path").startswith(f"{kind}/")) for kind in ("quotes", "stats"))
+    build_anchor(listed, store)
+    build_history(history, listed, store)
+    return player_seasons(store)
+
+
 def load_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Rows parsed, matched, minted, inserted and rejected by both loads."""
-    _, anchor, history = _both_builds(spark, root, "load_metrics")
-    return anchor.metrics.unionByName(history.metrics)
+    anchor = anchor_metrics(S.stage_anchor(quotes(spark, root), latest_only=True))
+    return anchor.unionByName(history_metrics(resolved_history(stats(spark, root), quotes(spark, root))))
 
 
 def gate_coverage(spark: SparkSession, root: str, minimum: float = 99.0) -> DataFrame:
     """Coverage of the history load with the id match rate."""
-    return Q.gate_coverage(_both_builds(spark, root, "gate_coverage")[2].metrics, minimum)
+    return Q.gate_coverage(history_metrics(resolved_history(stats(spark, root), quotes(spark, root))), minimum)
 
 
 def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
