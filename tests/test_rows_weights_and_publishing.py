@@ -92,10 +92,17 @@ def _errors(rows, predicted, actual, mean):
 
 
 def test_value_model_beats_the_mean_on_players_it_has_not_seen(spark):
-    _, scored = MK.fit_market_value(market.market_value_frame(spark, data_dir("sf0.01")))
+    """Made-up players whose value follows goals and role, with noise; every fifth has no price."""
+    draw = lambda name, n: F.abs(F.xxhash64("id", F.lit(name))) % n
+    stats = {f: draw(f, 15).cast("int") for f in MK.VALUE_FEATURES}
+    players = spark.range(600).select("id", F.col("id").cast("string").alias("player_uid"), F.lit("2024-25").alias("season"), F.element_at(F.array(*map(F.lit, MK.ROLES)), (draw("role", 4) + 1).cast("int")).alias("role"), F.lit("Lupi").alias("team"), *[v.alias(f) for f, v in stats.items()])
+    value = F.col("goals") * 5 + F.when(F.col("role") == "A", 30).otherwise(0) + draw("noise", 10)
+    frame = players.withColumn("market_value", F.when(F.col("id") % 5 != 0, value.cast("int"))).drop("id")
+    _, scored = MK.fit_market_value(frame)
+    assert scored.where("split = 'unpriced' AND prediction > 0").count() == 120
     mean = scored.where("split = 'train'").agg(F.avg("market_value")).first()[0]
     model, plain = _errors(scored.where("split = 'test'"), "prediction", "market_value", mean)
-    assert model < plain
+    assert model < plain / 2
 
 
 def test_forecast_beats_the_mean_on_the_newest_season(spark):
