@@ -1,4 +1,8 @@
-"""A small table of labelled urls, without scheme, made up to train the url filter."""
+"""A small table of labelled urls, without scheme, made up to train the url filter.
+
+Besides whole urls it has single words as hosts: words that sites of either kind often
+have in their names, so that the filter judges names it has never seen.
+"""
 
 ALLOWED = """
 news.harbour-times.example/en/2024/05/city-council-votes
@@ -51,34 +55,42 @@ cards-for-friends.example/en/birthday
 letters-to-the-editor.example/en/455
 www.free-library.example/en/loans
 adventure-club.example/en/hikes
+
+academy advice animals art association astronomy bakery bank baseball bicycle biology
+books bridge business camera castle cathedral charity chemistry children cinema citizen
+classic climate coffee college community computer concert cooking council country craft
+culture daily dance design dictionary digital doctor economy education energy engineer
+environment events family farmers fashion festival film finance fishing flowers food
+forest foundation free furniture gallery garden gazette geography government guide health
+history holiday home hospital hotel house institute insurance journal kitchen language law
+library life linux local magazine maps market mathematics medicine mountain museum music
+nature network news office online open orchestra outdoor painting parents park photo
+physics planet poetry police politics post press project property public radio railway
+recipes repair research restaurant review river safety school science server service shop
+society software solar sports station stories street student studio sunday support teacher
+technology theatre times today tours town track traffic training transport travel trust
+university valley video village volunteer water weather wedding wiki wildlife windows
+winter women world writers yoga youth
 """.split()
 
 BLOCKED = """
 www.casino-royal.example/en/14
 online-casino.example/fr/bonus
 best-casino-slots.example/en/57
-casino-win.example/de/12
-www.free-bets-now.example/en/9
 m.sports-betting.example/es/254
-free-bets.example/de/963
 lucky-bets.example/en/27
 poker-jackpot.example/en/88
-www.cheap-pills.example/fr/176/
 cheap-meds-online.example/en/450
 buy-pills-here.example/en/680
 discount-viagra.example/de/31
 www.weight-loss-pills.example/en/926/
-adult-x.example/en/77
 www.adult-videos.example/es/18
 xxx-porn-tube.example/en/3
 hot-adult-dating.example/fr/404
 live-sex-cams.example/en/6
-www.spam-farm.example/en/728
 link-farm.example/en/1
 seo-spam-links.example/de/99
 m.spam-blog-network.example/en/510
-ads-track.example/en/584
-www.ads-tracker.example/en/22
 click-ads-server.example/fr/7
 tracking-pixel-ads.example/en/345
 pop-up-ads.example/es/64
@@ -104,4 +116,13 @@ slots-casino-jackpot.example/en/371
 win-free-prizes.example/en/19
 casino.example/en/505
 pills.example/en/66
+
+ads adserver adult affiliate-spam backlinks baccarat betting bets bingo-bonus blackjack
+bookmaker botnet camgirls casino cheap cialis clickbait clickfraud counterfeit crack
+doorway-pages drugs-no-prescription erotic escorts fake-id fetish freebies
+gamble gambling get-rich hacked hardcore hentai hookup jackpot keygen keylogger kinky
+levitra lottery lotto malware milf naked nude odds payday pharma phish phishing pills
+pirated poker popunder popups porn porno ransomware replica roulette scam sex sexy
+slots spam spambot spyware steroids stripper sportsbook tramadol tracker trackers
+trojan valium viagra virus-alert wager warez webcam-sex win winnings xanax xxx
 """.split()

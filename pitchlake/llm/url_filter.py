@@ -44,8 +44,10 @@ def matching_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
 
 
 def _buckets(host: str, path: str) -> np.ndarray:
-    """The url's n-grams; all numbers in a path look alike, as page numbers say nothing."""
-    grams = [g + np.uint32(k << BITS) for k, part in enumerate((f".{host}.", NUMBERS.sub("0", path))) for g in gram_buckets(part.lower().encode(), SIZES, BITS)]
+    """The url's n-grams; all numbers in a path look alike, as page numbers say nothing.
+
+    A hyphen in the host counts as a dot, so a word looks the same wherever it stands."""
+    grams = [g + np.uint32(k << BITS) for k, part in enumerate((f".{host.replace('-', '.')}.", NUMBERS.sub("0", path))) for g in gram_buckets(part.lower().encode(), SIZES, BITS)]
     return np.unique(np.concatenate([*grams, np.empty(0, np.uint32)]))
 
 

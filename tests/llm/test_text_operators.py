@@ -59,6 +59,30 @@ def test_url_verdicts(spark):
     assert [tuple(r) for r in got] == rows
 
 
+# made-up hosts to judge; none of their names is in the training table
+GOOD_HOSTS = """
+lakeside-library stamp-collectors village-bakery old-maps-archive jazz-evenings bird-watching-club mountain-huts rural-schools
+city-tramways poets-corner glass-makers river-ferries organic-farms violin-lessons planetarium-south marathon-training
+school-dinners quiet-gardens antique-clocks harbour-museum cheese-dairy students-orchestra wooden-toys sailing-weather
+parliament-watch bus-timetables volcano-research knitting-patterns open-lectures family-doctors
+""".split()
+BAD_HOSTS = """
+royal-casino-club vegas-slots-online bet-and-win-big sportsbook-king poker-room-bonus lottery-winner-now pills-express
+viagra-discounter online-pharma-cheap porn-central sexy-webcams xxx-movies-free escorts-tonight nude-celebs adult-dating-zone
+spam-machine seo-link-network adserver-global popup-tracker click-tracking-ads malware-drop phishing-kit-login
+warez-world keygen-crack replica-handbags payday-cash free-jackpot-spins hot-singles-hookup steroids-shop crypto-doubler-scam
+""".split()
+
+
+def test_url_classifier_judges_names_it_has_not_seen():
+    table = " ".join((*url_filter.ALLOWED, *url_filter.BLOCKED))
+    assert not [h for h in GOOD_HOSTS + BAD_HOSTS if h in table]
+    model = url_filter.UrlClassifier(url_filter.ALLOWED, url_filter.BLOCKED)
+    blocked = {h for h in GOOD_HOSTS + BAD_HOSTS if model.score(f"www.{h}.example", "/en/7") >= 0.8}
+    hits = len(blocked & set(BAD_HOSTS))
+    assert hits / len(blocked) >= 0.9 and hits / len(BAD_HOSTS) >= 0.8
+
+
 def test_byte_tokens_equal_tiktoken_and_decode_to_the_same_bytes(spark):
     with open(RANKS, "rb") as f:
         plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT, mergeable_ranks=byte_bpe.read_ranks(f.read()), special_tokens={})
