@@ -6,22 +6,25 @@ takes, cut into blocks of equal size.  The schedule decides when each block come
 slot i of the mix has the i-th van der Corput point (the binary digits of i, mirrored
 behind the point), the sources share the unit interval by their number of blocks, and
 the source in whose part the point falls provides the slot: its k-th slot takes its
-k-th block.  So every stretch of the mix, long or short, holds the sources close to
-their weights.
+k-th block.  A document comes in the slot of the block where it begins.  So every stretch
+of the mix, long or short, holds the sources close to their weights.
 
-All steps are joins and grouped sums.  Running totals, which would put a whole source
-into one task, are taken within small chunks and over the chunks' sums.
+Running totals, which would put a whole source into one task, are taken within small
+chunks and over the chunks' sums.  A block's slot follows from its number alone.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.session import written_table
 
 CHUNKS = 4096
-POINT_BITS = 52
+#: Borders between sources are rounded to so many binary digits, so that all sums below are exact.
+POINT_BITS = 50
 
 
 def word_count(text: Column) -> Column:
@@ -61,34 +64,38 @@ def _running(rows: DataFrame, order: list, size: str, out: str) -> DataFrame:
     return rows.join(bases, ["source_no", "chunk"]).withColumn(out, F.col("_base") + F.coalesce(F.sum(size).over(inner), F.lit(0))).drop("_base")
 
 
-def _pieces(placed: DataFrame, block_words: int) -> DataFrame:
-    """What each block takes of each document: (source_no, start, pass, block, from_word, words).
+def block_slots(block: np.ndarray, low: np.ndarray, high: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The slot of each block of a source that has the part from low / blocks to high / blocks.
+
+    That is the ``block``-th i, from 0 on, whose van der Corput point lies in this part.  Its
+    binary digits are found from the top: the points of a run of 2**b slots lie evenly, so the
+    number of them within the part is known without looking at each."""
+    one = float(1 << POINT_BITS)
+    low, high = (np.round(x / blocks * one) / one for x in (low, high))
+    left, slot, point = block.astype(np.int64), np.zeros(block.size, np.int64), np.zeros(block.size)
+    # twice as many slots as blocks are enough, four times with rounded borders
+    for b in range(int(blocks.max(initial=1)).bit_length() + 1, -1, -1):
+        run = float(1 << b)
+        below = [np.clip(np.ceil((x - point) * run), 0, run) for x in (low, high)]
+        within = (below[1] - below[0]).astype(np.int64)
+        later = left >= within
+        left -= np.where(later, within, 0)
+        slot += np.where(later, 1 << b, 0)
+        point += np.where(later, 0.5 / run, 0.0)
+    return slot
 
-    Document and pass cover the words from ``low`` to ``high`` of the source's stream."""
-    most = F.ceil(F.col("target") / F.col("source_size")) - 1
-    passes = placed.where("size > 0 AND target >= 1").select("source_no", "start", "size", "source_size", "words_taken", F.explode(F.sequence(F.lit(0), most.cast("int"))).alias("pass"))
-    low = F.col("start") + F.col("pass") * F.col("source_size")
-    reach = passes.select("*", low.alias("low"), F.least(low + F.col("size"), "words_taken").alias("high")).where("low < high")
-    blocks = F.sequence(F.floor(F.col("low") / block_words), F.floor((F.col("high") - 1) / block_words))
-    cut = reach.select("source_no", "start", "pass", "low", "high", F.explode(blocks).alias("block"))
-    begin, end = F.greatest("low", F.col("block") * block_words), F.least("high", (F.col("block") + 1) * block_words)
-    return cut.select("source_no", "start", "pass", "block", (begin - F.col("low")).alias("from_word"), (end - begin).alias("words"), (begin == F.col("block") * block_words).alias("opens"))
 
+def _slot_of(word: Column, block_words: int) -> Column:
+    """The slot of the block that holds this word of the source's stream."""
 
-def _slots(pieces: DataFrame, plan: DataFrame) -> DataFrame:
-    """(source_no, block, slot): the slot of the mix in which each block comes.
+    @F.pandas_udf("long")
+    def slot(*columns: pd.Series) -> pd.Series:
+        return pd.Series(block_slots(*(c.to_numpy(np.float64) for c in columns)))
 
-    The blocks of all sources lie side by side in the unit interval; the slot whose van
-    der Corput point falls on a block is the mirror image of the block's position."""
-    blocks = pieces.where("opens").select("source_no", "block").join(plan.select("source_no", "first_block", "all_blocks"), "source_no")
-    position = (F.col("first_block") + F.col("block") + 0.5) / F.col("all_blocks")
-    mirrored = F.reverse(F.lpad(F.bin(F.floor(position * float(1 << POINT_BITS))), POINT_BITS, "0"))
-    slots = blocks.select("source_no", F.conv(mirrored, 2, 10).cast("long").alias("slot"), F.lit(1).alias("one"))
-    ranked = _running(slots.withColumn("chunk", F.shiftright("slot", POINT_BITS - 12)), ["slot"], "one", "block")
-    return ranked.select("source_no", "block", "slot")
+    return slot(F.floor(word / block_words), "first_block", F.col("first_block") + F.ceil(F.col("words_taken") / block_words), "all_blocks")
 
 
-def mix(
+def _placed(
     docs: DataFrame,
     size_col: str,
     source_col: str = "source",
@@ -98,14 +105,13 @@ def mix(
     most_repeats: float = 2.0,
     block_words: int = 100,
     seed: int = 7,
-) -> tuple[DataFrame, DataFrame]:
-    """The documents' places in their source's stream, and the schedule of the mix.
-
-    The first table has every row of ``docs`` as a struct ``row``, with source_no, size,
-    source_size, target and start.  The second has a row for each piece of a document
-    that the mix takes: source_no and start (which name the document), pass, slot (the
-    order of the mix), from_word and words.  Rows of size 0 or NULL are never taken.
-    The shuffled order depends on ``order_col``, size and ``seed`` only, so reruns agree."""
+) -> DataFrame:
+    """The documents' places in their source's stream.
+
+    Every row of ``docs`` as a struct ``row``, with size, start (the words before it),
+    source_size, target, words_taken (the target as a whole number), and the source's place
+    among all blocks of the mix: first_block and all_blocks.  The shuffled order depends on
+    ``order_col``, size and ``seed`` only, so reruns agree."""
     size = F.coalesce(F.col(size_col).cast("long"), F.lit(0))
     sized = docs.select(F.struct(*docs.columns).alias("row"), F.col(source_col).alias("source"), size.alias("size"), F.xxhash64(F.lit(seed), order_col, size).alias("shuffled"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -116,35 +122,41 @@ def mix(
         plan.select("*", F.coalesce(F.sum(blocks).over(first), F.lit(0)).alias("first_block"), F.sum(blocks).over(Window.partitionBy()).alias("all_blocks")),
         "mix-plan",
     )
-    known = plan.select(F.col("source").alias("_source"), "source_no", "source_size", "target", "words_taken")
+    known = plan.withColumnRenamed("source", "_source")
     rows = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
-    placed = _running(rows.withColumn("chunk", F.pmod("shuffled", F.lit(CHUNKS))), ["shuffled", "size"], "size", "start")
-    pieces = _pieces(placed, block_words)
-    schedule = pieces.join(_slots(pieces, plan), ["source_no", "block"]).drop("opens")
-    return placed.select("row", "source_no", "size", "source_size", "target", "start"), schedule
-
-
-def taken_words(docs: DataFrame, size_col: str, **options) -> DataFrame:
-    """``docs`` with source_size, target and taken: the words that the mix takes of each
-    row, repeats counted.  Columns that already have these names are replaced."""
-    placed, schedule = mix(docs, size_col, **options)
-    taken = schedule.groupBy("source_no", "start").agg(F.sum("words").alias("taken"))
-    rows = placed.join(taken, ["source_no", "start"], "left")
-    made = {"source_size": F.col("source_size"), "target": F.col("target"), "taken": F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long")}
-    rest = [F.col("row")[c].alias(c) for c in docs.columns if c not in made]
-    return rows.select(*rest, *(v.alias(k) for k, v in made.items()))
-
-
-def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The mix as documents with the columns of ``docs``: a row for each pass that takes a
-    document.  The one document at which a source's target is reached keeps only the
-    words taken; all others are whole."""
-    placed, schedule = mix(docs.withColumn("_words", word_count(F.col(text_col))), "_words", **options)
-    passes = schedule.groupBy("source_no", "start", "pass").agg(F.sum("words").alias("words"))
-    rows = placed.where("size > 0").join(passes, ["source_no", "start"])
+    return _running(rows.withColumn("chunk", F.pmod("shuffled", F.lit(CHUNKS))), ["shuffled", "size"], "size", "start")
+
+
+def taken_words(docs: DataFrame, size_col: str, block_words: int = 100, **options) -> DataFrame:
+    """``docs`` with source_size, target, taken and slot.
+
+    ``taken`` counts the words that the mix takes of the row, with repeats; ``slot`` is the
+    place in the mix where it first comes, NULL if it never does.  Rows of size 0 or NULL are
+    never taken.  Columns that already have these names are replaced."""
+    placed = _placed(docs, size_col, block_words=block_words, **options)
+    passes = F.floor(F.col("words_taken") / F.col("source_size"))
+    rest = F.col("words_taken") - passes * F.col("source_size") - F.col("start")
+    taken = F.when(F.col("size") > 0, passes * F.col("size") + F.greatest(F.lit(0), F.least(rest, "size"))).otherwise(0).cast("long")
+    rows = placed.withColumn("taken", taken).withColumn("_slot", _slot_of(F.col("start"), block_words))
+    made = {"source_size": F.col("source_size"), "target": F.col("target"), "taken": F.col("taken"), "slot": F.when(F.col("taken") > 0, F.col("_slot"))}
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in made]
+    return rows.select(*kept, *(v.alias(k) for k, v in made.items()))
+
+
+def mixed_documents(docs: DataFrame, text_col: str = "text", block_words: int = 100, **options) -> DataFrame:
+    """The mix as documents with the columns of ``docs``, in the order of the schedule: a row
+    for each pass that takes a document.  The one document at which a source's target is
+    reached keeps only the words taken; all others are whole."""
+    placed = _placed(docs.withColumn("_words", word_count(F.col(text_col))), "_words", block_words=block_words, **options)
+    most = F.ceil(F.col("words_taken") / F.col("source_size")) - 1
+    passes = placed.where("size > 0 AND words_taken > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), most.cast("int"))))
+    low = F.col("start") + F.col("pass") * F.col("source_size")
+    rows = passes.withColumn("low", low).where("low < words_taken").withColumn("words", F.least("size", F.col("words_taken") - F.col("low")))
+    rows = rows.withColumn("slot", _slot_of(F.col("low"), block_words))
     text = F.col("row")[text_col]
-    # pieces of a pass always begin with the document's first word
     ends = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
     cut = F.array_join(F.slice(F.split(text, ends), 1, F.col("words").cast("int")), "")
     whole = F.when(F.col("words") == F.col("size"), text).otherwise(cut)
-    return rows.select(*(whole.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
+    # documents that begin in one block are of one source, and stay in its order
+    ordered = rows.repartitionByRange("slot", "low").sortWithinPartitions("slot", "low")
+    return ordered.select(*(whole.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

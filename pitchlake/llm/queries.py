@@ -78,9 +78,9 @@ def byte_token_digests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_words(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document a mix of the sources takes."""
+    """How many words of every document a mix of the sources takes, and where it first comes."""
     docs = _table(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    return mixing.taken_words(docs, "size").select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.taken_words(docs, "size").select("doc_id", "size", "source_size", "target", "taken", "slot")
 
 
 def stored_token_digests(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +135,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents mixed to the sources' target weights; some come twice, some not at all."""
+    """The documents mixed to the sources' target weights, in mixed order; some come twice, some not at all."""
     return mixing.mixed_documents(docs)
 
 

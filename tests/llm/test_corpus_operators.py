@@ -158,3 +158,26 @@ def test_mixed_documents_keep_texts_whole_but_one(spark):
     cut = [r for r in mixed if r.text != texts[r.doc_id]]
     assert len(cut) <= 3 and all(texts[r.doc_id].startswith(r.text) for r in cut)
     assert sum(len(r.text.split()) for r in mixed) == round(1.5 * sum(len(t.split()) for t in texts.values()))
+
+
+def test_block_slots_are_the_points_of_each_part():
+    parts = [0, 1, 8, 108, 333]  # first blocks of four sources, and the end
+    points = [int(f"{i:012b}"[::-1], 2) / 4096 for i in range(4096)]
+    for low, high in zip(parts, parts[1:]):
+        want = [i for i, x in enumerate(points) if low / 333 <= x < high / 333][: high - low]
+        blocks = np.arange(high - low, dtype=float)
+        got = mixing.block_slots(blocks, *(np.full(blocks.size, float(x)) for x in (low, high, 333)))
+        assert got.tolist() == want
+
+
+def test_short_stretches_of_the_mix_hold_the_weights(spark):
+    # three sources of equal size in the weights 3, 1, 2, each document as long as a block
+    docs = spark.createDataFrame([(i, f"s{i % 3}", " ".join(["w"] * 10)) for i in range(3000)], "doc_id long, source string, text string")
+    mixed = [r.source for r in mixing.mixed_documents(docs, share=1.0, block_words=10).collect()]
+    assert len(mixed) == 3000
+    for low in range(0, 2940, 7):
+        for source, weight in (("s0", 3), ("s1", 1), ("s2", 2)):
+            assert abs(mixed[low : low + 60].count(source) - 10 * weight) <= 5
+    placed = mixing.taken_words(docs.withColumn("size", F.lit(10)), "size", share=1.0, block_words=10)
+    firsts = [r.source for r in placed.where("slot IS NOT NULL").orderBy("slot").limit(600).collect()]
+    assert [abs(firsts.count(s) - n) <= 8 for s, n in (("s0", 300), ("s1", 100), ("s2", 200))] == [True] * 3
