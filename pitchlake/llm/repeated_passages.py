@@ -14,6 +14,11 @@ with a smaller id.  Every such string is looked up, without sorting all suffixes
 Spans travel as packed arrays, one row per bucket of anchors and part of the input.
 Within a part, copies of a span are settled at once, so a text that makes up a third of
 all rows does not pile up in one bucket.
+
+A passage that very many documents have with other text around it gives its last anchors a
+different span in each of them.  A sample of the documents finds such anchors beforehand.
+Their spans are cut into single windows, which meet by their own hash instead of the
+anchor's, and so spread over all buckets.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ from pitchlake.session import written_table
 
 ANCHOR = 16
 #: What is kept of a hash on its way: 48 bits of the anchor's and 48 of the span's.
-SPAN = np.dtype([("anchor", "V6"), ("span", "V6"), ("id", "<i8"), ("text_key", "<u4"), ("at", "<i4"), ("n", "<u1"), ("known", "?")])
+SPAN = np.dtype([("anchor", "V6"), ("span", "V6"), ("id", "<i8"), ("text_key", "<u4"), ("at", "<i4"), ("n", "<i4"), ("known", "?")])
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -71,11 +76,13 @@ def text_spans(parts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         least = np.minimum(least[: least.size - step], least[step:]) if least.size > step else least[:0]
         have += step
     named = (least & LOW_HALF).astype(np.int64)
+    del least
     long = sizes >= length
     change = np.zeros(total + 1, np.int64)
     np.add.at(change, starts[long], 1)
     np.add.at(change, ends[long] - length + 1, -1)
     inside = np.cumsum(change)[: named.size] > 0
+    del change
     # a text's last window and the next one's first differ in their text, whatever they name
     new = np.ones(named.size, bool)
     new[1:] = (named[1:] != named[:-1]) | ~inside[:-1]
@@ -118,35 +125,96 @@ def _firsts(anchor: np.ndarray, span: np.ndarray, ids: np.ndarray) -> tuple[np.n
     return order, begins, ids[order][np.flatnonzero(begins)][np.cumsum(begins) - 1]
 
 
-def _send_spans(rows: DataFrame, buckets: int, length: int, part_bytes: int = 2 << 20) -> DataFrame:
+def _parts(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Ids and texts, in parts of about ``part_bytes``."""
+    ids, parts, size = [], [], 0
+    for batch in batches:
+        for i, text in zip(batch["id"].to_pylist(), texts(batch["text"])):
+            ids.append(i)
+            parts.append(text)
+            size += len(text)
+            if size >= part_bytes:
+                yield ids, parts
+                ids, parts, size = [], [], 0
+    if size:
+        yield ids, parts
+
+
+def frequent_anchors(rows: DataFrame, length: int, bucket_bytes: int, part_bytes: int = 2 << 20) -> np.ndarray:
+    """Hashes of the anchors whose spans would fill more than a 64th of a bucket, in order.
+
+    At most 64 for each bucket's worth of text, counted in a sample of the documents."""
+    # neighbouring windows share an anchor over half the possible distance on average
+    most = max(1, 2 * bucket_bytes // (length - ANCHOR + 2) // 64)
+    one_in = max(1, most // 200)  # so an anchor at the limit comes about 200 times in the sample
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in _parts(batches, part_bytes):
+            anchor, span, *_ = text_spans(parts, length)
+            # copies of a span are settled within their part, so they count once
+            different = np.unique(np.stack([anchor, span]), axis=1)[0] if anchor.size else anchor
+            anchors, n = np.unique(different, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    sample = rows if one_in == 1 else rows.sample(1 / one_in, seed=1)
+    counts = sample.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") > most // one_in).select("anchor").toArrow()
+    return np.sort(found["anchor"].to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _single_windows(parts: list[bytes], spans: tuple[np.ndarray, ...], frequent: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The spans, those of frequent anchors cut into windows that are their own anchors."""
+    anchor, span, text, at, n = spans
+    if not frequent.size:
+        return spans
+    hot = frequent[np.minimum(np.searchsorted(frequent, anchor), frequent.size - 1)] == anchor
+    many = n[hot]
+    own_text = np.repeat(text[hot], many)
+    own_at = np.repeat(at[hot], many) + np.arange(own_text.size) - np.repeat(np.cumsum(many) - many, many)
+    sizes = np.array([len(p) for p in parts])
+    hashes = _window_hashes(_eights(b"".join(parts) + bytes(8)), (np.cumsum(sizes) - sizes)[own_text] + own_at, length)
+    # the anchor's hash has to differ from other anchors' only by chance, as theirs do
+    own = (_mix(hashes, np.uint64(length)), hashes, own_text, own_at, np.ones(own_at.size, n.dtype))
+    return tuple(np.concatenate([a[~hot], b]) for a, b in zip(spans, own))
+
+
+def _joined(known: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Settled spans with those that follow each other in a text made one; their hashes are not needed any more."""
+    order = np.lexsort((known["at"], text))
+    known, text = known[order], text[order]
+    ends = known["at"] + known["n"]
+    new = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (known["at"][1:] != ends[:-1])][: known.size])
+    out = known[new]
+    if out.size:
+        out["n"] = np.add.reduceat(known["n"], new)
+        out["anchor"] = out["span"] = np.zeros(1, "V6")
+    return out
+
+
+def _send_spans(rows: DataFrame, buckets: int, length: int, frequent: np.ndarray, part_bytes: int = 2 << 20) -> DataFrame:
     """(bucket, spans): packed spans of every part of the input, by anchor."""
+    sent = rows.sparkSession.sparkContext.broadcast(frequent)  # bounded: few for each bucket
 
     def pack(ids: list[int], parts: list[bytes]) -> pa.RecordBatch:
-        anchor, span, text, at, n = text_spans(parts, length)
+        anchor, span, text, at, n = _single_windows(parts, text_spans(parts, length), sent.value, length)
         out = np.empty(anchor.size, SPAN)
         out["anchor"], out["span"], out["at"], out["n"] = _six(anchor), _six(span), at, n
         out["id"], out["text_key"] = np.array(ids)[text], np.array([crc32(p) for p in parts], "<u4")[text]
         order, _, least = _firsts(anchor, span, out["id"])
         out["known"][order] = out["id"][order] > least
-        bucket = (anchor >> np.uint64(20)) % np.uint64(buckets)
+        known = out["known"]
+        bucket = ((anchor[~known] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+        settled = _joined(out[known], text[known])
         # settled spans only pass through, so they may go anywhere
-        bucket = np.where(out["known"], out["text_key"] % np.uint64(buckets), bucket).astype(np.int32)
+        bucket = np.concatenate([bucket, (settled["text_key"] % np.uint64(buckets)).astype(np.int32)])
+        out = np.concatenate([out[~known], settled])
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
         packed = [_packed(out[o]) for o in np.split(order, cuts[1:])] if order.size else []
         return pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts]), pa.array(packed, pa.binary())], ["bucket", "spans"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, parts, size = [], [], 0
-        for batch in batches:
-            for i, text in zip(batch["id"].to_pylist(), texts(batch["text"])):
-                ids.append(i)
-                parts.append(text)
-                size += len(text)
-                if size >= part_bytes:
-                    yield pack(ids, parts)
-                    ids, parts, size = [], [], 0
-        if size:
+        for ids, parts in _parts(batches, part_bytes):
             yield pack(ids, parts)
 
     return rows.mapInArrow(run, "bucket int, spans binary")
@@ -177,6 +245,7 @@ def _compare_spans(spans: DataFrame) -> DataFrame:
 
     def compare(held: list[bytes], bucket: int) -> pa.RecordBatch:
         rows = np.concatenate([_unpacked(h) for h in held])
+        held.clear()
         known, rows = rows[rows["known"]], rows[~rows["known"]]
         anchor = _number(rows["anchor"])
         order, begins, least = _firsts(anchor, _number(rows["span"]), rows["id"])
@@ -282,7 +351,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lose nor claim any.  Ids are whole numbers, and ``length`` is at least 24."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spans = _send_spans(rows.where(F.col("id").isNotNull()), max(8, -(-total // bucket_bytes)), length)
+    known = rows.where(F.col("id").isNotNull())
+    spans = _send_spans(known, max(8, -(-total // bucket_bytes)), length, frequent_anchors(known, length, bucket_bytes))
     places = written_table(_compare_spans(spans), "repeated-spans")
     keyed = rows.select("id", F.crc32(F.col("text").cast("binary")).alias("text_key"), "text")
     # a left join like the last one, so that both read the texts from one shuffle

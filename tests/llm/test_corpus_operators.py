@@ -95,6 +95,24 @@ def test_trie_spills_by_subtree():
     assert dict(found) == want and len(found) == len(want)
 
 
+def test_a_passage_in_very_many_documents_spreads_over_buckets(spark):
+    passage = _text(30)
+    rows = [(i, f"{_text(12)} {passage} {_text(12)}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "id long, text string").repartition(8)
+    total = sum(len(t) for _, t in rows)
+    frequent = repeated_passages.frequent_anchors(docs, 50, 1 << 16)
+    assert 1 <= frequent.size <= 64 * (total / (1 << 16) + 1)
+    sent = repeated_passages._send_spans(docs, 16, 50, frequent, part_bytes=1 << 14).collect()
+    open_spans = np.concatenate([s[~s["known"]] for s in (repeated_passages._unpacked(r.spans) for r in sent)])
+    _, n = np.unique(repeated_passages._number(open_spans["anchor"]), return_counts=True)
+    assert n.max() <= 300  # without cutting, 3000 at either end of the passage
+    found = repeated_passages.remove_repeats(docs, "id", bucket_bytes=1 << 16).collect()
+    for r in found:
+        at = rows[r.id][1].index(passage)
+        covered = any(x.start <= at and x.end >= at + len(passage) for x in r.removed)
+        assert covered == (r.id > 0)
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows, first = _documents(), {}
     for i, text in rows:
