@@ -24,7 +24,7 @@ from pitchlake.llm.labelled_pages import PAGES
 
 TOKEN = re.compile(
     r"""<!--(?P<comment>.*?)(?:-->|\Z)|<[!?][^>]*>"""
-    r"""|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select|button|title)\b[^>]*+(?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"""
+    r"""|<(?P<raw>script|style|noscript|template|textarea|iframe|title)\b[^>]*+(?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"""
     r"""|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""",
     re.IGNORECASE | re.DOTALL,
 )
@@ -35,6 +35,10 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their end tags are often left out, so they never hold others open.
 LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option colgroup".split()) | INLINE | VOID
+#: Controls and drawings: nothing in them is main text.
+CONTROLS = {name: re.compile(rf"<(/?){name}\b", re.IGNORECASE) for name in ("button", "select", "svg")}
+#: Where one of these begins or ends, a control without an end tag is over.
+BLOCKS = frozenset("address article aside blockquote dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table td th tr ul".split())
 #: Elements that hold the whole page, whatever their class says.
 OUTER = frozenset(("html", "body"))
 #: Elements whose name alone may tell main text from boilerplate.
@@ -50,11 +54,14 @@ def _marks(name: str, attributes: str) -> set[str]:
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, set[str] | None]]:
-    """(kind, text, marks): kinds are text, open, close, skip and comment, in page order."""
-    at = 0
+    """(kind, text, marks): kinds are text, open, close, skip and comment, in page order.
+
+    A control is skipped up to its end tag, or up to the end of an element around it.  If
+    the next tag of its name is no end tag, it is over at the next block."""
+    at, control, within, closed = 0, "", Counter(), False
     for m in TOKEN.finditer(page):
         if m.start() > at:
-            yield "text", page[at : m.start()], None
+            yield ("skip", control, None) if control else ("text", page[at : m.start()], None)
         at = m.end()
         if m["comment"] is not None:
             yield "comment", m["comment"], None
@@ -62,9 +69,24 @@ def tokens(page: str) -> Iterator[tuple[str, str, set[str] | None]]:
             yield "skip", m["raw"].lower(), None
         elif m["name"]:
             name = m["name"].lower()
+            empty = m["attributes"].endswith("/")
+            if control:
+                around = m["close"] and name not in LOOSE and not within[name]
+                if not around and (closed or name not in BLOCKS and (name != control or name == "svg")):
+                    if not empty:
+                        within[name] += -1 if m["close"] else 1
+                    yield "skip", name, None
+                    continue
+                control = ""
+            if name in CONTROLS:
+                if not m["close"] and not (empty and name == "svg"):
+                    following = CONTROLS[name].search(page, at)
+                    control, within, closed = name, Counter(), bool(following and following[1])
+                yield "skip", name, None
+                continue
             yield ("close", name, None) if m["close"] else ("open", name, _marks(name, m["attributes"]))
     if at < len(page):
-        yield "text", page[at:], None
+        yield ("skip", control, None) if control else ("text", page[at:], None)
 
 
 class MainTextModel:

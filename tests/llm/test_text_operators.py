@@ -30,6 +30,11 @@ TEXTS = ["", None, "Don't stop, it's 12,5 km!", " a\n b  c\t\td' \x1c\x1f x\x85y
             "Rain It rained for nine days without a break. Then the sun came out again.",
         ),
         ("<article><p>unclosed <b>bold", "unclosed bold"),
+        ("<div><button>Menu</div><article><p>Tea is hot.</p></article>", "Tea is hot."),
+        ("<article><p>Tea <button>Share<p>is hot.</p><button>Top</button></article>", "Tea is hot."),
+        ("<article><select><option>One<option>Two<p>Tea is hot.</p></article>", "Tea is hot."),
+        ("<article><svg class='i'/><p>Tea <svg><g><text>cup</text></g></svg>is hot.</p></article>", "Tea is hot."),
+        ("<article><p>Tea is <button><div>Share</div></button>hot.</p></article>", "Tea is hot."),
     ],
 )
 def test_main_text(page, text):
