@@ -145,18 +145,14 @@ def taken_words(docs: DataFrame, size_col: str, block_words: int = 100, **option
 
 def mixed_documents(docs: DataFrame, text_col: str = "text", block_words: int = 100, **options) -> DataFrame:
     """The mix as documents with the columns of ``docs``, in the order of the schedule: a row
-    for each pass that takes a document.  The one document at which a source's target is
-    reached keeps only the words taken; all others are whole."""
+    for each pass that takes a document.  Every text is whole: the document at which a source's
+    target is reached comes if the source then ends nearer to its target than without it."""
     placed = _placed(docs.withColumn("_words", word_count(F.col(text_col))), "_words", block_words=block_words, **options)
     most = F.ceil(F.col("words_taken") / F.col("source_size")) - 1
     passes = placed.where("size > 0 AND words_taken > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), most.cast("int"))))
     low = F.col("start") + F.col("pass") * F.col("source_size")
-    rows = passes.withColumn("low", low).where("low < words_taken").withColumn("words", F.least("size", F.col("words_taken") - F.col("low")))
+    rows = passes.withColumn("low", low).where("2 * (words_taken - low) >= size")
     rows = rows.withColumn("slot", _slot_of(F.col("low"), block_words))
-    text = F.col("row")[text_col]
-    ends = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-    cut = F.array_join(F.slice(F.split(text, ends), 1, F.col("words").cast("int")), "")
-    whole = F.when(F.col("words") == F.col("size"), text).otherwise(cut)
     # documents that begin in one block are of one source, and stay in its order
     ordered = rows.repartitionByRange("slot", "low").sortWithinPartitions("slot", "low")
-    return ordered.select(*(whole.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
+    return ordered.select(*(F.col("row")[c].alias(c) for c in docs.columns))

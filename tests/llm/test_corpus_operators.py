@@ -169,13 +169,15 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.taken_words(df.limit(0), "size").count() == 0
 
 
-def test_mixed_documents_keep_texts_whole_but_one(spark):
+def test_mixed_documents_keep_all_texts_whole(spark):
     docs = spark.createDataFrame([(i, f"s{i % 3}", " ".join(f"w{i}\t{k}" for k in range(i % 7))) for i in range(60)], "doc_id long, source string, text string")
     texts = {r.doc_id: r.text for r in docs.collect()}
     mixed = mixing.mixed_documents(docs).collect()
-    cut = [r for r in mixed if r.text != texts[r.doc_id]]
-    assert len(cut) <= 3 and all(texts[r.doc_id].startswith(r.text) for r in cut)
-    assert sum(len(r.text.split()) for r in mixed) == round(1.5 * sum(len(t.split()) for t in texts.values()))
+    assert all(r.text == texts[r.doc_id] for r in mixed)
+    sized = mixing.taken_words(docs.withColumn("size", mixing.word_count(F.col("text"))), "size")
+    targets = {r.source: r.target for r in sized.collect()}
+    for source, target in targets.items():  # no text has over 6 words
+        assert abs(sum(len(r.text.split()) for r in mixed if r.source == source) - round(target)) <= 3
 
 
 def test_block_slots_are_the_points_of_each_part():
