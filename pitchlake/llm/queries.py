@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import byte_bpe, exact_dedup, html_text, mixing, neighbours, repeated_passages, simhash, token_store, toxicity, url_filter
-from pitchlake.session import new_run_root
+from pitchlake.session import new_run_root, written_table
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -129,9 +129,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     # ids may be NULL or repeated with other texts, so the text's hash belongs to the key
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), id_col="key", shingle_words=4, max_bits=4)
-    extra = groups.where("id != component").select("id.*").distinct()
+    keys = groups.groupBy("id").agg(F.max(F.col("id") != F.col("component")).alias("_extra"), F.count("*").alias("_rows"))
+    keys = keys.where("_extra OR _rows > 1").select(F.col("id.doc_id").alias("_id"), F.col("id.text_hash").alias("_hash"), "_extra")
+    keys = written_table(keys, "near-copies")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(extra.toDF("_id", "_hash"), same, "left_anti")
+    # rows that repeat both id and text share a key, so one of them is picked by itself
+    repeated = docs.join(keys.where("NOT _extra"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(keys, same, "left_anti").unionByName(repeated)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

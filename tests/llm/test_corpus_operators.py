@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from pitchlake.llm import exact_dedup, mixing, neighbours, repeated_passages, simhash
+from pitchlake.llm import exact_dedup, mixing, neighbours, queries, repeated_passages, simhash
 
 RNG = random.Random(11)
 WORDS = ["".join(RNG.choice("abcdefghij") for _ in range(RNG.randint(2, 8))) for _ in range(400)]
@@ -47,6 +47,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_near_group_stays_even_if_rows_repeat(spark):
+    long, other = _text(800), _text(50)
+    rows = [(1, long), (1, long), (2, long), (5, long + " end"), (7, other), (7, other), (None, _text(40)), (8, _text(40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = queries.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({rows[0], rows[4], rows[6], rows[7]}, key=str)
+
+
 def test_links_in_crowded_files_keep_everything_connected():
     rng = np.random.default_rng(4)
     centre = rng.integers(0, 2**63, dtype=np.uint64)
