@@ -1,7 +1,7 @@
 """The operators of this package applied to whole tables below a folder.
 
 Every function takes a session and the folder with the Parquet tables ``documents``,
-``pages``, ``embeddings`` and ``labels``, and returns the digest of the operator's result
+``pages``, ``embeddings``, ``benchmark`` and ``labels``, and returns the digest of the operator's result
 that its docstring names.  Tokenizer files come from the folder TOKENIZER_DIR.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import byte_bpe, exact_dedup, html_text, mixing, neighbours, repeated_passages, simhash, token_store, toxicity, url_filter
+from pitchlake.llm import byte_bpe, decontamination, exact_dedup, filter_audit, html_text, lexical_search, mixing, neighbours, repeated_passages, simhash, token_store, toxicity, url_filter
 from pitchlake.session import new_run_root, written_table
 
 
@@ -111,6 +111,37 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id")
 
 
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters (A: short, B: repetitive, C: capitals, D: symbols, E: copies)
+    remove from each source at every step of every order, and how much of it was labelled good or toxic."""
+    docs = _table(spark, root, "documents").select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+    marks = _table(spark, root, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    text, words = F.col("text"), filter_audit.text_words(F.col("text"))
+    filters = [filter_audit.few_words(words), filter_audit.repetitive(words), filter_audit.shouting(text), filter_audit.holds_symbols(text)]
+    cells = filter_audit.cell_counts(docs, F.coalesce("source", F.lit("")), filters, marks)
+    return filter_audit.interactions(cells, "ABCDE", ["good_lost", "toxic_lost"])
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_matches(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in benchmark items too, and in which."""
+    found = decontamination.benchmark_hits(_table(spark, root, "documents"), _table(spark, root, "benchmark"), window=10)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
 # Stages of the corpus pipeline: each takes what the stage before kept.
 
 
