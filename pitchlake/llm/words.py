@@ -30,9 +30,9 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 def hash_filter(hashes: DataFrame, column: str, most_bits: int = 27) -> np.ndarray:
     """A bitmap with a bit for every hash in the column, for :func:`may_occur`.
 
-    It has about 16 bits for each row, but never more than 2**``most_bits`` (16 MB): a
+    It has about 256 bits for each row, but never more than 2**``most_bits`` (16 MB): a
     longer table only lets more other hashes through."""
-    bits = min(most_bits, max(10, (16 * hashes.count()).bit_length()))
+    bits = min(most_bits, max(10, (256 * hashes.count()).bit_length()))
     place = F.shiftrightunsigned(F.col(column), 64 - bits)
     rows = hashes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
     masks = rows.agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("mask"))
