@@ -125,7 +125,7 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
     A column that already has the new column's name is replaced."""
     name = _shipped(docs, ranks_path)
     rest = [c for c in docs.columns if c not in (text_col, ids_col, offsets_col)]
-    packed = docs.select(F.struct(F.lit(0).alias("_"), *rest).alias("rest"), F.col(text_col).alias("text"))
+    packed = docs.select(F.struct(*rest or [F.lit(0).alias("none")]).alias("rest"), F.col(text_col).alias("text"))
     schema = StructType([packed.schema["rest"], StructField("ids", INTS), StructField("ends", INTS)])
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

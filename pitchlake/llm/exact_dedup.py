@@ -6,9 +6,9 @@ string's terminal node keeps the owner's row and the number of copies.  Copies
 first collapse within the tasks that read them, so a text that makes up a third
 of all rows reaches the second trie once per task and not once per row.
 
-A trie that outgrows its memory spills by subtree: the largest branch moves to a
-temporary file in the task's own folder, later strings of that branch follow it,
-and it gets a trie of its own in the end.
+A trie that outgrows its memory spills by subtree: large branches below the beginning that
+most texts share move to a temporary file in the task's own folder, later strings of
+these branches follow them, and each file gets a trie of its own in the end.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ TRIE_BYTES = 192 << 20
 
 
 class _Node:
-    __slots__ = ("label", "branches", "value")
+    __slots__ = ("label", "branches", "value", "file")
 
-    def __init__(self, label: bytes, value=None):
-        self.label, self.branches, self.value = label, {}, value
+    def __init__(self, label: bytes, value=None, file=None):
+        self.label, self.branches, self.value, self.file = label, {}, value, file
 
 
 def _shared(a: bytes, b: bytes) -> int:
@@ -46,20 +46,23 @@ class PatriciaTrie:
     """Byte strings with a value each; ``merge`` joins the values of equal strings."""
 
     def __init__(self, merge, most_bytes: int = TRIE_BYTES):
-        self.root, self.merge, self.most_bytes = _Node(b""), merge, most_bytes
-        self.held: dict[int, int] = {}  # bytes below each branch of the root
-        self.spilled: dict[int, object] = {}
+        self.merge, self.most_bytes = merge, most_bytes
+        self._start(most_bytes)
+
+    def _start(self, limit: int) -> None:
+        self.root, self.limit, self.held, self.strings = _Node(b""), limit, 0, 0
+        self.spilled: list[tuple[bytes, object]] = []  # beginning of the strings, and the file with the rest of each
 
     def insert(self, key: bytes, value) -> None:
-        if key and key[0] in self.spilled:
-            pickle.dump((key, value), self.spilled[key[0]])
-            return
         node, at = self.root, 0
         while at < len(key):
             branch = node.branches.get(key[at])
             if branch is None:
                 branch = node.branches[key[at]] = _Node(key[at:])
-                self.held[key[0]] = self.held.get(key[0], 0) + len(key) - at + 300
+                self.held += self._size(branch)
+            elif branch.file:
+                pickle.dump((key[at:], value), branch.file)
+                return
             elif not key.startswith(branch.label, at):
                 cut = _shared(branch.label, key[at : at + len(branch.label)])
                 upper = node.branches[key[at]] = _Node(branch.label[:cut])
@@ -67,15 +70,45 @@ class PatriciaTrie:
                 upper.branches[branch.label[0]] = branch
                 branch = upper
             node, at = branch, at + len(branch.label)
+        self.strings += node.value is None
         node.value = value if node.value is None else self.merge(node.value, value)
-        if sum(self.held.values()) > self.most_bytes:
-            self._spill(max(self.held, key=self.held.get))
+        if self.held > self.limit and self.strings > 1:
+            self._spill()
 
-    def _spill(self, first: int) -> None:
-        file = self.spilled[first] = tempfile.TemporaryFile()
-        del self.held[first]
-        for item in self._below(self.root.branches.pop(first)):
-            pickle.dump(item, file)
+    @staticmethod
+    def _size(node: _Node) -> int:
+        return len(node.label) + 300
+
+    def _spill(self) -> None:
+        """Moves the largest branches of one node to a file, until half of the memory is free.
+
+        The node is the deepest below which more than half of everything lies, so that neither
+        a long shared beginning nor most of the strings are written again and again."""
+        below = [self.root]
+        for node in below:
+            below.extend(node.branches.values())
+        sizes: dict[int, int] = {}
+        for node in reversed(below):
+            sizes[id(node)] = self._size(node) + sum(sizes[id(b)] for b in node.branches.values())
+        node, before = self.root, [b""]
+        while True:
+            branches = sorted((b for b in node.branches.values() if not b.file), key=lambda b: -sizes[id(b)])
+            if not branches or not branches[0].branches or 2 * sizes[id(branches[0])] <= self.held:
+                break
+            node = branches[0]
+            before.append(node.label)
+        file = tempfile.TemporaryFile()
+        self.spilled.append((b"".join(before), file))
+        for branch in branches:
+            if 2 * self.held <= self.limit:
+                break
+            for item in self._below(branch):
+                pickle.dump(item, file)
+                self.strings -= 1
+            node.branches[branch.label[0]] = _Node(branch.label[:1], file=file)
+            self.held -= sizes[id(branch)]
+        # what cannot go, like one very long beginning, must not start this with every string
+        self.limit = max(self.limit, 2 * self.held)
 
     @staticmethod
     def _below(top: _Node) -> Iterator[tuple[bytes, object]]:
@@ -90,19 +123,21 @@ class PatriciaTrie:
     def items(self) -> Iterator[tuple[bytes, object]]:
         """Every string once with its value; empties the trie."""
         yield from self._below(self.root)
-        self.root, self.held = _Node(b""), {}
-        for first, file in self.spilled.items():
+        waiting = self.spilled
+        while waiting:
+            before, file = waiting.pop()
+            self._start(self.most_bytes)
             file.seek(0)
-            below = PatriciaTrie(self.merge, self.most_bytes)
             with file:
                 while True:
                     try:
-                        key, value = pickle.load(file)
+                        self.insert(*pickle.load(file))
                     except EOFError:
                         break
-                    below.insert(key[1:], value)
-            for key, value in below.items():
-                yield bytes([first]) + key, value
+            for key, value in self._below(self.root):
+                yield before + key, value
+            waiting += [(before + more, deeper) for more, deeper in self.spilled]
+        self._start(self.most_bytes)
 
 
 def _better(largest: bool):
@@ -125,11 +160,12 @@ def _better(largest: bool):
     return merge
 
 
-def text_owners(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", copies_col: str = "_copies") -> DataFrame:
-    """One row of ``docs`` for each distinct text, whole, with its number of copies.
+def text_owners(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", copies_col: str | None = None) -> DataFrame:
+    """One row of ``docs`` for each distinct text, whole, with its number of copies in ``copies_col``, if named.
 
-    ``keep`` says whether the smallest or the largest id owns a text.  NULL counts
-    as the empty text.  Rows that are equal in every column are copies too: one stays."""
+    ``keep`` says whether the smallest or the largest id owns a text; NULL ids come last.  NULL
+    counts as the empty text, but stays NULL.  Rows that are equal in every column are copies
+    too: one stays.  Other columns may have any names; one named as ``copies_col`` is replaced."""
     rest = [c for c in docs.columns if c not in (id_col, text_col)]
     packed = docs.select(
         F.col(id_col).alias("id"),
@@ -155,7 +191,8 @@ def text_owners(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     back = {id_col: F.col("id"), text_col: F.when(~F.col("rest.no_text"), F.col("text"))}
     back |= {c: F.col(f"rest.c{i}") for i, c in enumerate(rest)}
-    return owners.select(*(back[c].alias(c) for c in docs.columns), F.col("copies").alias(copies_col))
+    counted = [F.col("copies").alias(copies_col)] if copies_col else []
+    return owners.select(*(back[c].alias(c) for c in docs.columns if c != copies_col), *counted)
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:

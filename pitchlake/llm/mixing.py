@@ -97,7 +97,7 @@ def _slot_of(word: Column, block_words: int) -> Column:
 
 def _placed(
     docs: DataFrame,
-    size_col: str,
+    size: Column,
     source_col: str = "source",
     order_col: str = "doc_id",
     weights: tuple[int, ...] = (3, 1, 2),
@@ -112,7 +112,7 @@ def _placed(
     source_size, target, words_taken (the target as a whole number), and the source's place
     among all blocks of the mix: first_block and all_blocks.  The shuffled order depends on
     ``order_col``, size and ``seed`` only, so reruns agree."""
-    size = F.coalesce(F.col(size_col).cast("long"), F.lit(0))
+    size = F.coalesce(size.cast("long"), F.lit(0))
     sized = docs.select(F.struct(*docs.columns).alias("row"), F.col(source_col).alias("source"), size.alias("size"), F.xxhash64(F.lit(seed), order_col, size).alias("shuffled"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(sizes, weights, share, most_repeats).withColumn("words_taken", F.round("target").cast("long"))
@@ -122,8 +122,8 @@ def _placed(
         plan.select("*", F.coalesce(F.sum(blocks).over(first), F.lit(0)).alias("first_block"), F.sum(blocks).over(Window.partitionBy()).alias("all_blocks")),
         "mix-plan",
     )
-    known = plan.withColumnRenamed("source", "_source")
-    rows = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
+    known = plan.withColumnRenamed("source", "known_source")
+    rows = sized.join(known, F.col("source").eqNullSafe(F.col("known_source"))).drop("source", "known_source")
     return _running(rows.withColumn("chunk", F.pmod("shuffled", F.lit(CHUNKS))), ["shuffled", "size"], "size", "start")
 
 
@@ -133,7 +133,7 @@ def taken_words(docs: DataFrame, size_col: str, block_words: int = 100, **option
     ``taken`` counts the words that the mix takes of the row, with repeats; ``slot`` is the
     place in the mix where it first comes, NULL if it never does.  Rows of size 0 or NULL are
     never taken.  Columns that already have these names are replaced."""
-    placed = _placed(docs, size_col, block_words=block_words, **options)
+    placed = _placed(docs, F.col(size_col), block_words=block_words, **options)
     passes = F.floor(F.col("words_taken") / F.col("source_size"))
     rest = F.col("words_taken") - passes * F.col("source_size") - F.col("start")
     taken = F.when(F.col("size") > 0, passes * F.col("size") + F.greatest(F.lit(0), F.least(rest, "size"))).otherwise(0).cast("long")
@@ -146,8 +146,11 @@ def taken_words(docs: DataFrame, size_col: str, block_words: int = 100, **option
 def mixed_documents(docs: DataFrame, text_col: str = "text", block_words: int = 100, **options) -> DataFrame:
     """The mix as documents with the columns of ``docs``, in the order of the schedule: a row
     for each pass that takes a document.  Every text is whole: the document at which a source's
-    target is reached comes if the source then ends nearer to its target than without it."""
-    placed = _placed(docs.withColumn("_words", word_count(F.col(text_col))), "_words", block_words=block_words, **options)
+    target is reached comes if the source then ends nearer to its target than without it.
+
+    Texts that are NULL or have no words never come.  Rows without a source are a source of their
+    own.  Equal rows follow each other in their source.  Columns may have any names."""
+    placed = _placed(docs, word_count(F.col(text_col)), block_words=block_words, **options)
     most = F.ceil(F.col("words_taken") / F.col("source_size")) - 1
     passes = placed.where("size > 0 AND words_taken > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), most.cast("int"))))
     low = F.col("start") + F.col("pass") * F.col("source_size")

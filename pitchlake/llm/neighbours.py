@@ -91,6 +91,11 @@ class ProjectedIndex:
         return list(zip(score.tolist(), self.ids[best].tolist()))
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors divided by a power of two near their largest component: same directions, and no length overflows."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))[1])
+
+
 def _usable(vector: Column) -> Column:
     """Not NULL or zero, and every component a finite number."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -125,8 +130,8 @@ def nearest(
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(block):
-            index = ProjectedIndex(block["id"].to_numpy(), np.stack(block["v"].to_numpy()))
-            for query, vector in zip(queries["id"], queries["v"]):
+            index = ProjectedIndex(block["id"].to_numpy(), _scaled(np.stack(block["v"].to_numpy())))
+            for query, vector in zip(queries["id"], _scaled(np.stack(queries["v"].to_numpy()))):
                 found += [(query, i, s) for s, i in index.search(query, vector, k, confidence)]
         return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype({"query_id": "int64", "id": "int64", "score": "float64"})
 

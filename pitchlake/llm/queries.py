@@ -92,16 +92,15 @@ def stored_token_digests(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
 
 
-def _toxicity_scores(docs: DataFrame, root: str, score_col: str = "score") -> DataFrame:
-    """``docs`` with ``score_col``, from a model of the labelled documents that are not held out."""
-    spark = docs.sparkSession
+def _toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents that are not held out."""
     labels = _table(spark, root, "labels").select("doc_id", "toxic").where(~_held_out())
-    return toxicity.score(docs, toxicity.train(_table(spark, root, "documents").select("doc_id", "text"), labels), score_col=score_col)
+    return toxicity.train(_table(spark, root, "documents").select("doc_id", "text"), labels)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; held-out documents had no part in the training."""
-    scored = _toxicity_scores(_table(spark, root, "documents").select("doc_id", "text"), root)
+    scored = toxicity.score(_table(spark, root, "documents").select("doc_id", "text"), _toxicity_model(spark, root))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
 
 
@@ -142,38 +141,56 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Stages of the corpus pipeline: each takes what the stage before kept.
+# Stages of the corpus pipeline: each takes what the stage before kept.  Documents need the
+# columns doc_id, text and source; all others may have any names and pass through unchanged.
+
+
+def _plain(docs: DataFrame) -> DataFrame:
+    """The documents with other columns renamed, so that none has a name that a stage uses."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"other_{i}" for i, c in enumerate(docs.columns)))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    return _toxicity_scores(docs, root, "_toxicity").where(F.col("_toxicity") < 0.7).select(*docs.columns)
+    """Documents that the toxicity model does not reject.
+
+    Every row is judged by its own text, repeated rows alike; a NULL text counts as empty."""
+    return toxicity.score(_plain(docs), _toxicity_model(spark, root)).where("score < 0.7").drop("score").toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each distinct text, the one with the largest doc_id."""
-    return exact_dedup.text_owners(docs, keep="largest").select(*docs.columns)
+    """One document of each distinct text, the one with the largest doc_id.
+
+    NULL and empty texts are one text, and NULL ids come last.  Of rows that repeat id and text one stays."""
+    return exact_dedup.text_owners(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    NULL ids come first here, and texts without words are near duplicates of each other.  Of rows
+    that repeat id and text one stays."""
     # ids may be NULL or repeated with other texts, so the text's hash belongs to the key
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), id_col="key", shingle_words=4, max_bits=4)
-    keys = groups.groupBy("id").agg(F.max(F.col("id") != F.col("component")).alias("_extra"), F.count("*").alias("_rows"))
-    keys = keys.where("_extra OR _rows > 1").select(F.col("id.doc_id").alias("_id"), F.col("id.text_hash").alias("_hash"), "_extra")
-    keys = written_table(keys, "near-copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    keys = groups.groupBy("id").agg(F.max(F.col("id") != F.col("component")).alias("extra"), F.count("*").alias("n"))
+    keys = written_table(keys.where("extra OR n > 1").select("id.*", "extra").withColumnRenamed("doc_id", "id"), "near-copies")
+    rows = _plain(docs)
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
     # rows that repeat both id and text share a key, so one of them is picked by itself
-    repeated = docs.join(keys.where("NOT _extra"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(keys, same, "left_anti").unionByName(repeated)
+    repeated = rows.join(keys.where("NOT extra"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows.join(keys, same, "left_anti").unionByName(repeated).toDF(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents mixed to the sources' target weights, in mixed order; some come twice, some not at all."""
+    """The documents mixed to the sources' target weights, in mixed order; some come twice, some not at all.
+
+    Texts that are NULL or have no words add nothing to a mix and never come.  Documents without
+    a source are a source of their own; equal rows are taken one after the other."""
     return mixing.mixed_documents(docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The mixed documents as token ids, with everything else about them."""
+    """The mixed documents as token ids, with everything else about them.
+
+    NULL and empty texts have no ids; equal rows are encoded alike."""
     return byte_bpe.encode(docs, _tokenizer("byte_bpe_50k.tiktoken"))

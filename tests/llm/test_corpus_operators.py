@@ -103,6 +103,21 @@ def test_trie_spills_by_subtree():
     assert dict(found) == want and len(found) == len(want)
 
 
+def test_trie_spills_below_a_long_shared_beginning(monkeypatch):
+    start, written = RNG.randbytes(10_000), []
+    dump = exact_dedup.pickle.dump
+    monkeypatch.setattr(exact_dedup.pickle, "dump", lambda item, file: (written.append(len(item[0])), dump(item, file)))
+    keys = [start + RNG.randbytes(200) for _ in range(3000)] + [b"a" * n for n in range(1500)] + [start, start[:50]]
+    RNG.shuffle(keys)
+    trie = exact_dedup.PatriciaTrie(lambda a, b: a + b, most_bytes=200_000)
+    for key in keys:
+        trie.insert(key, 1)
+    assert trie.spilled
+    found = list(trie.items())
+    assert len(found) == len(keys) and dict(found) == dict.fromkeys(keys, 1)
+    assert sum(written) <= 2 * 3000 * 200 + 2 * sum(range(1500))  # the shared beginning is never written
+
+
 def test_a_passage_in_very_many_documents_spreads_over_buckets(spark):
     passage = _text(30)
     rows = [(i, f"{_text(12)} {passage} {_text(12)}") for i in range(3000)]
@@ -160,6 +175,19 @@ def test_neighbours_find_the_nearest(spark):
     assert hits / 150 >= 0.9 and [i for i, _ in found[9]][:2] == [7, 8]
 
 
+def test_neighbours_of_tiny_and_huge_vectors_have_true_scores(spark):
+    rng = np.random.default_rng(2)
+    plain = rng.normal(size=(40, 6))
+    size = 10.0 ** rng.choice([-300, -170, 0, 160, 300], 40)
+    rows = [(i, (v * s).tolist()) for i, (v, s) in enumerate(zip(plain, size))]
+    cosine = (unit := plain / np.linalg.norm(plain, axis=1)[:, None]) @ unit.T
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 10, k=3).collect()
+    assert len(found) == 30
+    for r in found:
+        others = sorted((-cosine[r.query_id, j], j) for j in range(40) if j != r.query_id)
+        assert others[r.rank - 1][1] == r.id and abs(r.score + others[r.rank - 1][0]) < 1e-12
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, s, n) for i, (s, n) in enumerate([("b", 300), ("a", 40), ("a", 60), (None, 500), ("c", 0), ("b", 700), ("d", 2000), ("d", 10), ("d", None)])]
     df = spark.createDataFrame(rows, "doc_id long, source string, size int")

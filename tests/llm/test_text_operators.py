@@ -48,6 +48,52 @@ def test_main_text_of_labelled_pages_and_deep_nesting():
         assert html_text.main_text(page) == html_text.main_text(f"<article>{gold}</article>") != ""
 
 
+# made-up pages
+FERRY = "The old ferry crossed the lake for the last time on Friday evening."
+BELL = "Its captain rang the bell twice, and the whole village came down to the pier."
+BOTH = f"<p>{FERRY}</p><p>{BELL}</p>"
+MENU = "<nav><ul>" + "<li><a href='/'>Link</a></li>" * 40 + "</ul></nav>"
+COMMENTS = (
+    "<section id='comments' class='comments-area'><ol class='comment-list'><li class='comment'><article class='comment-body'>"
+    f"<div class='comment-content'><p>{'I was there too and cried a lot that day. ' * 12}</p></div></article></li></ol></section>"
+)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main><div class='layout no-sidebar'>{BOTH}</div></main>",
+        f"<main><div class='content-with-sidebar'>{BOTH}</div></main>",
+        f"<main><div class='entry-content links'>{BOTH}</div></main>",
+        f"<main><article class='post type-post tag-popular comments-open'>{BOTH}</article></main>",
+        f"<body class='home no-sidebar'><div class='site has-sidebar'><article>{BOTH}</article></div></body>",
+        f"<div id='page' class='site'><header class='site-header'>{MENU}</header><div class='content-area with-sidebar'><main class='site-main'>"
+        f"<article class='post category-news tag-comments'><div class='entry-content'>{BOTH}</div><footer class='entry-footer'>Tagged lake</footer></article>"
+        f"{COMMENTS}</main></div><aside id='secondary' class='widget-area sidebar'><h2>Recent posts</h2></aside></div>",
+        f"<form id='aspnetForm'><div class='header'>{MENU}</div><div id='main'>{BOTH}</div><div class='footer'>All rights reserved by us.</div></form>",
+        f"<div class='navbar'>{MENU}</div><div class='row'><div class='col-8'>{BOTH}</div><div class='col-4 sidebar'><p>Seven boats to see this year.</p></div></div>",
+        f"<table><tr><td class='menu'><a>Home</a><a>News</a></td><td>{BOTH}</td></tr></table>",
+        f"<div class='sidebar-layout'><div class='page-content'>{BOTH}</div></div>",
+        f"<div class='modal-page popup'><div id='story'>{BOTH}</div></div>",
+        f"<div class='header-fixed'><div class='main'>{BOTH}</div></div>",
+        f"<div class='siteHeader'>{MENU}</div><div class='articleBody'>{BOTH}</div><div class='relatedPosts'><div class='post'>Another trip</div></div>",
+        f"<div class='content'><p>{FERRY}</p></div>{MENU}<div class='content'><p>{BELL}</p></div>",
+        f"<article>{BOTH}</article>{COMMENTS}<footer>Imprint</footer>",
+        f"<div>{BOTH}</div>{COMMENTS}<footer>Imprint</footer>",
+        f"<article>{BOTH}<a " + " ".join(f'a{i}="x"' for i in range(1000)),
+        f"<article>{BOTH}" + "<a href=\"x' " * 10_000,
+    ],
+)
+def test_main_text_is_kept_in_any_layout(page):
+    assert html_text.main_text(page) == f"{FERRY} {BELL}"
+
+
+def test_page_texts_keep_other_columns(spark):
+    pages = spark.createDataFrame([(1, BOTH, "a"), (1, BOTH, "a"), (2, None, None)], "page_id long, html string, words string")
+    assert sorted(map(tuple, html_text.extract_main_text(pages).collect()), key=str) == [(1, "a", f"{FERRY} {BELL}")] * 2 + [(2, None, "")]
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_url_verdicts(spark):
     rows = [
         ("https://www.Example.NET/en/5?x=1", "www.example.net", "/en/5", "example.net/en/", "allow"),
