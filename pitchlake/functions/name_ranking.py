@@ -1,4 +1,8 @@
-"""Best candidates of a name by token-set ratio, over whole blocks of names at once.
+"""Best candidates of a name by token-set ratio, without scoring most of them.
+
+Two names cannot have a longer common subsequence than they have letters in common.
+That bounds every candidate's score by a few sums of small numbers.  Candidates are scored
+from the greatest bound down, until no bound reaches the k-th best score found.
 
 The longest common subsequence is counted bit-parallel: one machine word per candidate
 holds the row of the table, and a step takes the next character of every candidate.
@@ -11,6 +15,8 @@ from collections import defaultdict
 import numpy as np
 
 WORD_BITS = 63
+#: Letters are counted in so many columns, several to a column where a block has more.
+LETTER_COLUMNS = 48
 
 
 def _lcs(a: str, b: str) -> int:
@@ -42,50 +48,65 @@ def token_set_ratio(a: list[str], b: list[str]) -> float:
 class NameBlock:
     """Candidate names, ready to be ranked for many records."""
 
-    def __init__(self, names: list[str], tokens: list[list[str]], part: int = 1024):
+    def __init__(self, names: list[str], tokens: list[list[str]]):
         order = sorted(range(len(names)), key=lambda i: names[i])  # ties go to the first name
         self.names, self.tokens = [names[i] for i in order], [tokens[i] for i in order]
-        texts = [" ".join(t) for t in self.tokens]
-        self.lengths = np.array([len(t) for t in texts], np.int64)
-        self.number = {ch: i + 1 for i, ch in enumerate(sorted(set("".join(texts))))}
+        self.texts = [" ".join(t) for t in self.tokens]
+        self.lengths = np.array([len(t) for t in self.texts], np.int64)
+        self.number = {ch: i + 1 for i, ch in enumerate(sorted(set("".join(self.texts))))}
         self.with_token = defaultdict(list)
-        for i, own in enumerate(self.tokens):
+        self.letters = np.zeros((len(names), WORD_BITS), np.int32)  # 0 where a text has ended
+        self.counts = np.zeros((LETTER_COLUMNS, len(names)), np.int32)
+        for i, (own, text) in enumerate(zip(self.tokens, self.texts)):
             for token in own:
                 self.with_token[token].append(i)
-        self.parts = []
-        by_length = np.argsort(self.lengths, kind="stable")
-        for at in range(0, by_length.size, part):
-            rows = by_length[at : at + part]
-            letters = np.zeros((int(self.lengths[rows].max()), rows.size), np.int32)
-            for column, row in enumerate(rows):
-                letters[: self.lengths[row], column] = [self.number[ch] for ch in texts[row]]
-            self.parts.append((rows, letters))
+            numbers = np.array([self.number[ch] for ch in text], np.int32)
+            self.letters[i, : numbers.size] = numbers[:WORD_BITS]
+            self.counts[:, i] = np.bincount(numbers % LETTER_COLUMNS, minlength=LETTER_COLUMNS)
+        self.scored = 0
 
-    def _common(self, text: str) -> np.ndarray:
-        """Length of the longest common subsequence with every candidate."""
-        out = np.zeros(self.lengths.size, np.int64)
+    def _common(self, text: str, rows: np.ndarray) -> np.ndarray:
+        """Length of the longest common subsequence with each of the candidates ``rows``."""
+        self.scored += rows.size
         if len(text) > WORD_BITS:
-            return np.array([_lcs(text, " ".join(t)) for t in self.tokens], np.int64)
+            return np.array([_lcs(text, self.texts[i]) for i in rows], np.int64)
         places = np.zeros(len(self.number) + 1, np.uint64)
         for i, ch in enumerate(text):
             if ch in self.number:
                 places[self.number[ch]] |= np.uint64(1 << i)
         full = np.uint64((1 << len(text)) - 1)
-        for rows, letters in self.parts:
-            row = np.full(rows.size, full)
-            for step in letters:
-                hit = row & places[step]
-                row = ((row + hit) | (row - hit)) & full
-            out[rows] = len(text) - np.bitwise_count(row)
+        row = np.full(rows.size, full)
+        for step in self.letters[rows, : min(WORD_BITS, self.lengths[rows].max(initial=0))].T:
+            hit = row & places[step]
+            row = ((row + hit) | (row - hit)) & full
+        out = len(text) - np.bitwise_count(row).astype(np.int64)
+        for i in np.flatnonzero(self.lengths[rows] > WORD_BITS):
+            out[i] = _lcs(text, self.texts[rows[i]])
         return out
 
-    def best(self, tokens: list[str], k: int) -> list[tuple[str, float]]:
+    def best(self, tokens: list[str], k: int, at_once: int = 32) -> list[tuple[str, float]]:
         """The ``k`` best (name, score): greatest score first, then by name."""
         text = " ".join(tokens)
-        scores = 200.0 * self._common(text) / np.maximum(1, len(text) + self.lengths)
-        for i in {i for t in tokens for i in self.with_token.get(t, ())}:
-            scores[i] = token_set_ratio(tokens, self.tokens[i])
-        least = np.partition(scores, -k)[-k] if scores.size > k else -1.0
-        near = np.flatnonzero(scores >= least)
+        own = np.bincount([self.number[ch] % LETTER_COLUMNS for ch in text if ch in self.number], minlength=LETTER_COLUMNS)
+        some, sums = np.flatnonzero(own), np.maximum(1, len(text) + self.lengths)
+        bounds = 200.0 * np.minimum(self.counts[some], own[some, None]).sum(axis=0) / sums
+        scores = np.full(bounds.size, -1.0)
+        sharing = list({i for t in tokens for i in self.with_token.get(t, ())})
+        self.scored += len(sharing)
+        scores[sharing] = [token_set_ratio(tokens, self.tokens[i]) for i in sharing]
+        bounds[sharing] = -2.0
+        least = -1.0
+        while True:
+            if scores.size > k:
+                least = np.partition(scores, -k)[-k]
+            open_ = np.flatnonzero(bounds >= max(least, 0.0))
+            if not open_.size:
+                break
+            if open_.size > at_once:
+                open_ = open_[np.argpartition(-bounds[open_], at_once)[:at_once]]
+            scores[open_] = 200.0 * self._common(text, open_) / sums[open_]
+            bounds[open_] = -2.0
+            at_once *= 4
+        near = np.flatnonzero(scores >= max(least, 0.0))
         top = near[np.argsort(-scores[near], kind="stable")][:k]
         return [(self.names[i], float(scores[i])) for i in top]

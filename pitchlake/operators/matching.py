@@ -5,8 +5,8 @@ candidate pairs are names sharing a token, or names whose token strings share en
 trigrams (q-gram count lemma) and have close enough lengths for their ratio to
 reach the threshold; every pair at or above the threshold is therefore found.
 Cheap bounds from token lengths decide most pairs before any character LCS is
-computed.  Ranking the best candidates of a record has no threshold: it scores
-the records against all candidates, in blocks.
+computed.  Ranking the best candidates of a record has no threshold: records meet all
+candidates in blocks, where letters in common bound the scores and few pairs are scored.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pitchlake.functions.cells import strip_space
-from pitchlake.functions.name_ranking import NameBlock
+from pitchlake.functions.name_ranking import NameBlock, token_set_ratio
 from pitchlake.session import checkpoint_root
 from pitchlake.functions.similarity import (
     name_tokens,
     tagged_trigrams,
     token_set_ratio_bounds,
-    token_set_ratio_from_tokens,
     trigram_bound,
 )
 
@@ -115,10 +114,13 @@ def bounded_name_pairs(left: DataFrame, right: DataFrame, threshold: float = 85.
 
 def _exact(pairs: DataFrame) -> DataFrame:
     """Adds the exact score, computing the LCS only where the bounds differ."""
-    exact = token_set_ratio_from_tokens(F.col("left_tokens"), F.col("right_tokens"))
-    score = F.when(F.col("b.low") == F.col("b.high"), F.col("b.low")).otherwise(exact)
-    # The generator keeps the optimizer from evaluating the score once per later filter.
-    return pairs.select("left_name", "right_name", F.inline(F.array(F.struct(score.alias("score")))))
+
+    @F.pandas_udf("double")
+    def score(left: pd.Series, right: pd.Series, low: pd.Series, high: pd.Series) -> pd.Series:
+        rows = zip(left, right, low, high)
+        return pd.Series([a if a == b else token_set_ratio(list(x), list(y)) for x, y, a, b in rows], dtype="float64")
+
+    return pairs.select("left_name", "right_name", score("left_tokens", "right_tokens", "b.low", "b.high").alias("score"))
 
 
 def scored_name_pairs(left: DataFrame, right: DataFrame, threshold: float = 85.0) -> DataFrame:
@@ -135,14 +137,12 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float = 85.0)
 
 
 def ranked_candidates(records: DataFrame, candidates: DataFrame, k: int = 1, block_names: int = 20_000, group_names: int = 2_000) -> DataFrame:
-    """The ``k`` best candidates per distinct record name: (name, candidate_name, candidate_uid, score, rank).
+    """The ``k`` best candidates per distinct record name: (name, candidate_name, candidate_uid, score, rank, best_score).
 
-    A best candidate may score anything, so every record name is scored against every
-    candidate name, block by block; each block returns its best ``k`` only."""
+    A best candidate may score anything, so every record name meets every candidate
+    name, block by block; each block returns its best ``k`` only."""
     names = records.select("name").where("name IS NOT NULL").distinct().withColumn("tokens", name_tokens(F.col("name")))
     others = candidates.select("name").where("name IS NOT NULL").distinct().withColumn("tokens", name_tokens(F.col("name")))
-    checkpoint_root(records.sparkSession)
-    names, others = names.checkpoint(), others.checkpoint()
     groups, blocks = max(1, -(-names.count() // group_names)), max(1, -(-others.count() // block_names))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
@@ -160,14 +160,15 @@ def ranked_candidates(records: DataFrame, candidates: DataFrame, k: int = 1, blo
     found = left.cogroup(right).applyInPandas(rank, "name string, candidate_name string, score double")
     uids = candidates.select(F.col("name").alias("candidate_name"), F.col("player_uid").alias("candidate_uid"))
     w = Window.partitionBy("name").orderBy(F.desc("score"), "candidate_name", "candidate_uid")
-    return found.join(uids, "candidate_name").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = found.join(uids, "candidate_name").withColumns({"rank": F.row_number().over(w), "best_score": F.first("score").over(w)})
+    return ranked.where(F.col("rank") <= k)
 
 
 def resolve_fuzzy(records: DataFrame, candidates: DataFrame, threshold: float = 85.0) -> DataFrame:
     """Best candidate per record, its uid accepted only at or above the threshold."""
-    best = ranked_candidates(records, candidates, 1).drop("rank")
+    best = ranked_candidates(records, candidates, 1).select("name", "candidate_name", "candidate_uid", "best_score")
     out = records.join(best, "name", "left")
-    score = F.coalesce(F.col("score"), F.lit(0.0))
+    score = F.coalesce(F.col("best_score"), F.lit(0.0))
     return out.select(
         "path",
         "row_no",
@@ -176,14 +177,13 @@ def resolve_fuzzy(records: DataFrame, candidates: DataFrame, threshold: float =
         "candidate_name",
         F.when(score >= threshold, F.col("candidate_uid")).alias("player_uid"),
         F.lit(False).alias("manual"),
-        *[c for c in ("team", "season") if c in records.columns],
     )
 
 
-def review_queue(unresolved: DataFrame, candidates: DataFrame, k: int = 3) -> DataFrame:
-    """Top-k candidates of each unresolved record, with status UNRESOLVED."""
-    ranked = ranked_candidates(unresolved, candidates, k)
-    return unresolved.join(ranked, "name").select(
+def review_queue(records: DataFrame, candidates: DataFrame, k: int = 3, threshold: float = 85.0) -> DataFrame:
+    """Top-k candidates of each record whose best one stays below the threshold, with status UNRESOLVED."""
+    ranked = ranked_candidates(records, candidates, k).where(F.col("best_score") < threshold)
+    return records.join(ranked, "name").select(
         "path",
         "row_no",
         "name",

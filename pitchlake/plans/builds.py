@@ -172,9 +172,13 @@ class HistoryLoad:
 
 
 def resolved_history(stat_rows: DataFrame, quote_rows: DataFrame) -> DataFrame:
+    """History rows linked to the latest price lists, as :func:`linked_history` does."""
+    return linked_history(S.stage_history(stat_rows), S.stage_anchor(quote_rows, latest_only=True))
+
+
+def linked_history(staged: DataFrame, anchor: DataFrame) -> DataFrame:
     """Staged history rows with uid and ``is_new`` (rejected rows carry NULL uid)."""
-    staged = S.stage_history(stat_rows)
-    crosswalk = I.id_crosswalk(S.stage_anchor(quote_rows, latest_only=True))
+    crosswalk = I.id_crosswalk(anchor)
     valid = I.resolve_by_id(staged.where(F.col("valid")), crosswalk)
     rejected = staged.where(~F.col("valid")).withColumns(
         {"player_uid": F.lit(None).cast("string"), "is_new": F.lit(None).cast("boolean")}

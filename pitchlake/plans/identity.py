@@ -10,6 +10,7 @@ from pitchlake.operators import matching as MT
 from pitchlake.operators import staging as S
 from pitchlake.plans import builds as B
 from pitchlake.plans.staging import quotes, stats
+from pitchlake.session import written_table
 from pitchlake.sources.tables import read_table
 
 
@@ -80,18 +81,20 @@ def similarity_join(spark: SparkSession, root: str, threshold: float = 85.0) ->
     return MT.similarity_join(left, right, threshold)
 
 
+def _to_match(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Unmatched history rows and the candidates for them, each worked out once."""
+    anchor = written_table(S.stage_anchor(quotes(spark, root), latest_only=True), "staged-anchor")
+    resolved = B.linked_history(S.stage_history(stats(spark, root)), anchor).where(F.col("valid"))
+    records = I.unmatched_records(resolved).select("path", "row_no", "name", "team", "season")
+    players, seasons, _ = B.anchor_tables(anchor, B.CURRENT_SEASON, None)
+    return written_table(records, "unmatched"), written_table(MT.match_candidates(players, seasons), "candidates")
+
+
 def resolve_fuzzy(spark: SparkSession, root: str, threshold: float = 85.0) -> DataFrame:
     """Best fuzzy candidate of each unmatched history row."""
-    records = I.unmatched_records(_resolved(spark, root))
-    return MT.resolve_fuzzy(records, _candidates(spark, root), threshold).select(
-        "path", "row_no", "name", "best_score", "candidate_name", "player_uid", "manual"
-    )
+    return MT.resolve_fuzzy(*_to_match(spark, root), threshold)
 
 
 def review_queue(spark: SparkSession, root: str, k: int = 3, threshold: float = 85.0) -> DataFrame:
     """Unresolved history rows with their top-k candidates."""
-    records = I.unmatched_records(_resolved(spark, root))
-    candidates = _candidates(spark, root)
-    fuzzy = MT.resolve_fuzzy(records, candidates, threshold)
-    unresolved = fuzzy.where(F.col("player_uid").isNull()).select("path", "row_no", "name", "team", "season")
-    return MT.review_queue(unresolved, candidates, k)
+    return MT.review_queue(*_to_match(spark, root), k, threshold)

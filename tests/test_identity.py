@@ -1,12 +1,13 @@
 """Names, uids, fuzzy matching and alias components against brute-force versions."""
 
-import unicodedata
-
 import functools
+import random
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
+from pitchlake.functions.name_ranking import NameBlock, token_set_ratio as tokens_ratio
 from pitchlake.functions.names import name_key, player_uid
 from pitchlake.functions.similarity import lcs_length, token_set_ratio, trigram_bound
 from pitchlake.operators import matching as MT
@@ -120,6 +121,22 @@ def test_resolve_fuzzy_against_all_pairs(spark):
     assert got[3]["player_uid"] is None and got[3]["best_score"] == pytest.approx(max(py_ratio("Zzz Qqq", c) for c in ("Marco Rossi", "Marco Bianchi", "Luca Rossi")))
 
 
+def test_ranking_scores_few_pairs_and_misses_none():
+    # made-up names, two of them longer than a machine word
+    rng = random.Random(6)
+    syllables = ["ma", "ro", "lu", "ca", "ssi", "bi", "an", "chi", "ño", "de", "la", "ver", "ti", "go", "nel"]
+    names = sorted({" ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(rng.randint(1, 3))) for _ in range(3000)})
+    names += ["maro " * 5 + "x" * 60, "y" * 70]
+    tokens = [sorted(set(n.split())) for n in names]
+    block = NameBlock(names, tokens)
+    asked = rng.sample(names, 60) + ["zzz", "maro lussi", names[-2] + "x", ""]
+    for name in asked:
+        own = sorted(set(name.split()))
+        want = sorted((-tokens_ratio(own, t), n) for n, t in zip(names, tokens))[:3]
+        assert [(n, -s) for s, n in want] == [(n, pytest.approx(s)) for n, s in block.best(own, 3)]
+    assert block.scored < len(asked) * len(names) / 4  # names of so few syllables are all alike
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_review_queue_equals_all_pairs(spark, folder):
     """Every record's best candidates, below the threshold as well."""
