@@ -182,14 +182,16 @@ def stage_anchor(quote_rows: DataFrame, latest_only: bool = True) -> DataFrame:
 # ---------------------------------------------------------------- season statistics
 
 
+def is_season_file(label: Column, file: Column, expected_file: str = STATS_FILE) -> Column:
+    """A file of season statistics: the expected name in a folder with one hyphen in its label."""
+    return (file == expected_file) & (F.length(label) - F.length(F.regexp_replace(label, "-", "")) == 1)
+
+
 def scan_seasons(stat_rows: DataFrame, expected_file: str = STATS_FILE) -> DataFrame:
     """Rows of season folders (one hyphen in the label) holding the expected file.
 
     A file with an error row contributes nothing; other seasons are unaffected."""
-    parsed = with_path_parts(stat_rows).where(
-        (F.col("file") == expected_file)
-        & ((F.length("label") - F.length(F.regexp_replace("label", "-", ""))) == 1)
-    )
+    parsed = with_path_parts(stat_rows).where(is_season_file(F.col("label"), F.col("file"), expected_file))
     broken = parsed.where(F.col("error").isNotNull()).select("path").distinct()
     return (
         parsed.join(broken, "path", "left_anti")

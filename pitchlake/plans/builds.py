@@ -19,10 +19,10 @@ from pitchlake.operators import identity as I
 from pitchlake.operators import merge as M
 from pitchlake.operators import quality as Q
 from pitchlake.operators import staging as S
-from pitchlake.plans.staging import CURRENT_SEASON, quotes, stats
+from pitchlake.plans.staging import CURRENT_SEASON, needed_workbooks, quotes, stats
 from pitchlake.session import new_run_root
 from pitchlake.sources.store import TableStore
-from pitchlake.sources.workbooks import scan_workbooks
+from pitchlake.sources.workbooks import list_workbooks, scan_workbooks
 
 DIM_PLAYER = T.StructType(
     [
@@ -94,16 +94,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def write_canonical(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     """Store a canonical table (partitioned by season where it has one) as a new version."""
-    schema = CANONICAL[name]
-    part = ["season"] if "season" in schema.fieldNames() else None
-    return store.commit(conform(df, schema), name, part)
+    return store.commit(conform(df, CANONICAL[name]), name, canonical_partitions(name))
 
 
 def read_canonical(store: TableStore, name: str) -> DataFrame | None:
-    df = store.read(name)
+    df = store.read(name, CANONICAL[name])
     return None if df is None else conform(df, CANONICAL[name])
 
 
+def canonical_partitions(name: str) -> list[str]:
+    return ["season"] if "season" in CANONICAL[name].fieldNames() else []
+
+
 @dataclass
 class AnchorLoad:
     dim_player: DataFrame
@@ -309,9 +311,10 @@ def player_seasons(store: TableStore) -> DataFrame:
 def build_from_workbooks(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Both builds straight from a folder of workbooks (``quotes/...`` and ``stats/...``).
 
-    Every file is parsed once; unreadable ones add no rows and stop nothing."""
+    Only files that the builds need are opened, each once; unreadable ones add no rows and stop nothing."""
     store = store or _store(spark, "workbook_build")
-    rows = store.commit(scan_workbooks(spark, folder), "_sheet_rows")
+    needed = needed_workbooks(list_workbooks(spark, folder)).where("chosen")
+    rows = store.commit(scan_workbooks(spark, folder, chosen=needed), "_sheet_rows")
     listed, history = (rows.where(F.col("path").startswith(f"{kind}/")) for kind in ("quotes", "stats"))
     build_anchor(listed, store)
     build_history(history, listed, store)
@@ -395,7 +398,9 @@ def verify_failed(report: DataFrame) -> bool:
 
 
 def publish_if_valid(spark: SparkSession, root: str, season: str = CURRENT_SEASON, lo: int = 450, hi: int = 650, store: TableStore | None = None) -> DataFrame:
-    """Build the dimensions, gate them, and write them only when every gate passes."""
+    """Build the dimensions, gate them, and publish them only when every gate passes.
+
+    The three tables are written first and become visible together."""
     store = store or _store(spark, "publish_if_valid")
     staging = TableStore(spark, f"{store.root}/_candidate")
     staged = staging.commit(S.stage_anchor(quotes(spark, root), latest_only=True), "_staged_anchor")
@@ -405,9 +410,9 @@ def publish_if_valid(spark: SparkSession, root: str, season: str = CURRENT_SEASO
     ok = not verify_failed(report)
     published = 0
     if ok:
-        write_canonical(store, "dim_player", dim_player)
-        published = write_canonical(store, "dim_player_season", dim_ps).count()
-        write_canonical(store, "dim_team_season", dim_team)
+        tables = {"dim_player": dim_player, "dim_player_season": dim_ps, "dim_team_season": dim_team}
+        store.release({name: (conform(df, CANONICAL[name]), canonical_partitions(name)) for name, df in tables.items()})
+        published = dim_ps.count()
     pub = spark.createDataFrame(
         [(5, "published", season, published, ok, None)], "ord int, gate string, group string, observed bigint, passed boolean, detail string"
     )
@@ -467,6 +472,39 @@ def season_lookup(spark: SparkSession, root: str, season: str = "2024-25", uid:
     )
 
 
+def ask_store(store: TableStore, question: str, **parameters) -> DataFrame:
+    """The answer to any SELECT on the canonical tables as they are stored, by their own names.
+
+    ``:name`` in the question stands for the value of that parameter, which is always data and
+    never part of the statement.  The tables become temporary views of the session, and filters
+    on the season choose the files that are read."""
+    for name in CANONICAL:
+        table = read_canonical(store, name)
+        if table is None:
+            table = store.spark.createDataFrame([], CANONICAL[name])
+        table.createOrReplaceTempView(name)
+    return store.spark.sql(question, args=parameters)
+
+
+#: How each team's roles are staffed this season, and how much of that was seen in a past season.
+TEAM_ROLES = """
+SELECT now.team, now.role, count(*) AS players, sum(now.price_current) AS price,
+       count(f.player_uid) AS known, coalesce(sum(f.goals), 0) AS goals
+FROM dim_player_season now
+LEFT JOIN fact_season_agg f ON f.player_uid = now.player_uid AND f.season = :past
+WHERE now.season = :season
+GROUP BY now.team, now.role
+"""
+
+
+def query_canonical(
+    spark: SparkSession, root: str, question: str = TEAM_ROLES, parameters: dict | None = None, store: TableStore | None = None
+) -> DataFrame:
+    """Answers a question on stored canonical tables; without a store, the tables are built into one first."""
+    store = store or _both_builds(spark, root, "query_canonical")[0]
+    return ask_store(store, question, **(parameters or {"season": CURRENT_SEASON, "past": "2024-25"}))
+
+
 def recent_seasons(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """Season facts of the ``n`` latest seasons."""
     fact = season_facts(spark, root)

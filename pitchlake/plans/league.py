@@ -83,8 +83,8 @@ def points_to_goals(spark: SparkSession, root: str) -> DataFrame:
 def league_standings(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative league table per league and season after each matchday.
 
-    A position is the number of managers with more points plus the rank among those with
-    equal points, so that no task has to sort a whole public league."""
+    A position is one more than the number of managers with more points: those with equal points
+    share it.  So no task has to sort a whole public league, only its few different points."""
     r = matchday_results(spark, root)
     w = Window.partitionBy("league", "season", "manager").orderBy("matchday").rowsBetween(Window.unboundedPreceding, 0)
     cum = r.select(
@@ -103,10 +103,7 @@ def league_standings(spark: SparkSession, root: str) -> DataFrame:
     more = Window.partitionBy(*day).orderBy(F.desc("points")).rowsBetween(Window.unboundedPreceding, -1)
     # one row per number of points
     ahead = cum.groupBy(*day, "points").agg(F.count("*").alias("n")).select(*day, "points", F.coalesce(F.sum("n").over(more), F.lit(0)).alias("ahead"))
-    level = Window.partitionBy(*day, "points").orderBy(
-        F.desc(F.col("goals_for") - F.col("goals_against")), F.desc("goals_for"), F.desc("total_points"), "manager"
-    )
-    placed = cum.join(ahead, [*day, "points"]).withColumn("position", (F.col("ahead") + F.row_number().over(level)).cast("int"))
+    placed = cum.join(ahead, [*day, "points"]).withColumn("position", (F.col("ahead") + 1).cast("int"))
     return placed.select(*cum.columns, "position")
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators import staging as S
-from pitchlake.session import new_run_root
+from pitchlake.session import new_run_root, written_table
 from pitchlake.sources.store import TableStore
 from pitchlake.sources.tables import read_table
+from pitchlake.sources.workbooks import list_workbooks, scan_workbooks
 
 CURRENT_SEASON = "2025-26"
 
@@ -126,3 +127,35 @@ def raw_status(spark: SparkSession, root: str) -> DataFrame:
     return parts.select(
         "path", "kind", "competition", "label", "file", "rows", (F.col("_errors") == 0).alias("readable"), expected.alias("is_expected")
     )
+
+
+def needed_workbooks(files: DataFrame) -> DataFrame:
+    """Files listed by ``path`` with kind, competition, label and whether a build needs them (``chosen``).
+
+    Builds need the newest price list of each competition and every season's statistics."""
+    listed = S.with_path_parts(files)
+    newest = S.latest_snapshot(files.where("path LIKE 'quotes/%'")).select("path", F.lit(True).alias("newest"))
+    season = (F.col("kind") == "stats") & S.is_season_file(F.col("label"), F.col("file"))
+    return listed.join(newest, "path", "left").withColumn("chosen", F.coalesce("newest", season, F.lit(False))).drop("newest")
+
+
+def workbook_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """What a folder of workbooks holds: every file, and for those that a build needs the records kept in them.
+
+    Other files are listed but never opened, so damage in them does not matter."""
+    files = written_table(needed_workbooks(list_workbooks(spark, folder)), "workbooks")
+    rows = written_table(scan_workbooks(spark, folder, chosen=files.where("chosen")), "sheet-rows")
+    anchor = S.stage_anchor(rows.where("path LIKE 'quotes/%'"), latest_only=False)
+    history = S.stage_history(rows.where("path LIKE 'stats/%'"))
+    kept = anchor.select("path").unionByName(history.select("path")).groupBy("path").agg(F.count("*").alias("n"))
+    broken = rows.where("error IS NOT NULL").select("path", F.lit(True).alias("broken")).distinct()
+    joined = files.join(kept, "path", "left").join(broken, "path", "left")
+    return joined.select(
+        "path",
+        "kind",
+        "competition",
+        "label",
+        "chosen",
+        F.when(F.col("chosen"), F.col("broken").isNull()).alias("readable"),
+        F.when(F.col("chosen"), F.coalesce("n", F.lit(0))).cast("long").alias("staged"),
+    )

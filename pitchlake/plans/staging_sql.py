@@ -432,3 +432,12 @@ SELECT player_uid, '2025-26' AS season,
        max(snapshot) AS snapshot
 FROM kept_all WHERE len(errors) = 0 GROUP BY player_uid
 """
+
+# The default question on the stored tables: each team's roles, and what is known of them from last season.
+QUERY_CANONICAL_SQL = f"""
+SELECT d.team, d.role, count(*) AS players, sum(d.price_current)::BIGINT AS price,
+       count(f.player_uid) AS known, coalesce(sum(f.goals), 0)::BIGINT AS goals
+FROM ({ANCHOR_BUILD_SQL}) d
+LEFT JOIN ({HISTORY_BUILD_SQL}) f ON f.player_uid = d.player_uid AND f.season = '2024-25'
+GROUP BY d.team, d.role
+"""

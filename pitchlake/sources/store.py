@@ -5,6 +5,10 @@ and readers take the newest version that finished (has ``_SUCCESS``).  A rerun
 therefore replaces a table's contents without deleting anything, a failed write
 never becomes visible, and a merge can read the old version while writing the
 new one.
+
+Tables that belong together are written as a release, below
+``<root>/<name>/r=<release>``.  Readers see none of it before the file
+``<root>/_releases/<release>`` exists, which is written last.
 """
 
 from __future__ import annotations
@@ -39,7 +43,13 @@ class TableStore:
         fs, base = self._fs(self.table_path(name))
         found = fs.listStatus(base) if fs.exists(base) else []
         leaves = [s.getPath().getName() for s in found if s.isDirectory() and fs.exists(s.getPath().suffix("/_SUCCESS"))]
-        return [f"{self.table_path(name)}/{leaf}" for leaf in sorted(leaves) if leaf.startswith("v=")]
+        released = self._releases() if any(leaf.startswith("r=") for leaf in leaves) else set()
+        seen = [leaf for leaf in leaves if leaf.startswith("v=") or leaf.startswith("r=") and leaf[2:] in released]
+        return [f"{self.table_path(name)}/{leaf}" for leaf in sorted(seen, key=lambda leaf: leaf[2:])]
+
+    def _releases(self) -> set[str]:
+        fs, base = self._fs(f"{self.root}/_releases")
+        return {s.getPath().getName() for s in fs.listStatus(base)} if fs.exists(base) else set()
 
     def latest_path(self, name: str) -> str | None:
         """Folder of the newest finished version of ``name``, or None."""
@@ -88,6 +98,16 @@ class TableStore:
         """Write the partitions that ``df`` has rows of; the files of all others stay as they are."""
         df.write.mode("errorifexists").partitionBy(by).parquet(f"{self.table_path(name)}/v={_new_version()}")
 
+    def release(self, tables: dict[str, tuple[DataFrame, list[str]]]) -> None:
+        """Write new versions of several tables, each partitioned by the given columns, that become visible at once.
+
+        If any of them fails, readers stay on the old versions of all."""
+        version = _new_version()
+        for name, (df, by) in tables.items():
+            df.write.mode("errorifexists").partitionBy(*by).parquet(f"{self.table_path(name)}/r={version}")
+        fs, marker = self._fs(f"{self.root}/_releases/{version}")
+        fs.create(marker, False).close()
+
     def commit(
         self,
         df: DataFrame,
