@@ -7,11 +7,14 @@ Deliveries can repeat exactly, be corrected later (same key, later
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from pitchlake.functions.cells import strip_space
 from pitchlake.functions.scoring import matchday_points
 
 FACT_KEY = ("source_id", "season", "matchday")
@@ -105,27 +108,25 @@ def matchday_rollup(fact: DataFrame) -> DataFrame:
 
 def rating_distribution(fact: DataFrame, min_obs: int = 10, roles=("P", "D", "C")) -> DataFrame:
     """Count, mean, sample deviation and rating histogram per player season."""
-    rated = fact.where(F.col("rating").isNotNull())
-    per_rating = rated.groupBy("source_id", "season", "rating").agg(
+    per_rating = fact.where(F.col("rating").isNotNull()).groupBy("source_id", "season", "rating").agg(
         F.count("*").alias("cnt"),
-        F.max_by(F.upper(F.trim(F.col("role"))), "matchday").alias("role_at"),
+        F.max_by(F.upper(strip_space(F.col("role"))), "matchday").alias("role_at"),
         F.max("matchday").alias("last_md"),
-        F.sum("rating").alias("s1"),
-        F.sum(F.col("rating") * F.col("rating")).alias("s2"),
     )
     agg = per_rating.groupBy("source_id", "season").agg(
         F.max_by("role_at", "last_md").alias("role"),
         F.sum("cnt").alias("n"),
-        F.sum("s1").alias("s1"),
-        F.sum("s2").alias("s2"),
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("rating", "cnt")))).alias("histogram"),
+        F.array_sort(F.collect_list(F.struct("rating", "cnt"))).alias("ratings"),
     )
-    # Deviation from the exact per-rating sums; the histogram is bounded by distinct ratings.
-    stats = rated.groupBy("source_id", "season").agg(F.avg("rating").alias("mean"), F.stddev_samp("rating").alias("stddev"))
-    return (
-        agg.where(F.col("role").isin(*roles))
-        .join(stats, ["source_id", "season"])
-        .select("source_id", "season", "role", "n", "mean", "stddev", "histogram", (F.col("n") >= min_obs).alias("enough"))
+
+    def total(value: Callable[[Column], Column]) -> Column:
+        """Sum over the histogram, which is bounded by the distinct ratings."""
+        return F.aggregate("ratings", F.lit(0.0), lambda s, r: s + r["cnt"] * value(r["rating"]))
+
+    known = agg.where(F.col("role").isin(*roles)).withColumn("mean", total(lambda r: r) / F.col("n"))
+    stddev = F.when(F.col("n") > 1, F.sqrt(total(lambda r: (r - F.col("mean")) * (r - F.col("mean"))) / (F.col("n") - 1)))
+    return known.select(
+        "source_id", "season", "role", "n", "mean", stddev.alias("stddev"), F.map_from_entries("ratings").alias("histogram"), (F.col("n") >= min_obs).alias("enough")
     )
 
 
@@ -134,7 +135,7 @@ def rating_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("rating", [0.25, 0.5, 0.75, 0.9], accuracy)
     return (
         fact.where(F.col("rating").isNotNull())
-        .withColumn("role", F.upper(F.trim(F.col("role"))))
+        .withColumn("role", F.upper(strip_space(F.col("role"))))
         .groupBy("role", "season")
         .agg(F.count("*").alias("n"), q.alias("q"))
         .select("role", "season", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q90"])])
@@ -142,7 +143,7 @@ def rating_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def team_matchday_summary(fact: DataFrame) -> DataFrame:
-    team = F.upper(F.trim(F.col("team")))
+    team = F.upper(strip_space(F.col("team")))
     return (
         fact.withColumn("team", team)
         .where(F.col("team").isNotNull() & (F.col("team") != ""))
