@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrow import texts
+from pitchlake.llm.words import hash_filter, may_occur
 from pitchlake.session import written_table
 
 ANCHOR = 16
@@ -140,10 +141,16 @@ def _parts(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[tuple
         yield ids, parts
 
 
-def frequent_anchors(rows: DataFrame, length: int, bucket_bytes: int, part_bytes: int = 2 << 20) -> np.ndarray:
-    """Hashes of the anchors whose spans would fill more than a 64th of a bucket, in order.
+def _spread(anchor: np.ndarray) -> np.ndarray:
+    """Anchors have the least hashes of their windows; this makes them differ in their first bits too."""
+    return _mix(anchor, np.uint64(3))
 
-    At most 64 for each bucket's worth of text, counted in a sample of the documents."""
+
+def frequent_anchors(rows: DataFrame, length: int, bucket_bytes: int, part_bytes: int = 1 << 20) -> np.ndarray:
+    """A filter (of 16 MB at most) of the anchors whose spans would fill more than a 64th of a bucket.
+
+    They are counted in a sample of the documents.  The filter may name others too: that only
+    cuts more spans than it needs to, and everywhere the same ones."""
     # neighbouring windows share an anchor over half the possible distance on average
     most = max(1, 2 * bucket_bytes // (length - ANCHOR + 2) // 64)
     one_in = max(1, most // 200)  # so an anchor at the limit comes about 200 times in the sample
@@ -154,20 +161,19 @@ def frequent_anchors(rows: DataFrame, length: int, bucket_bytes: int, part_bytes
             # copies of a span are settled within their part, so they count once
             different = np.unique(np.stack([anchor, span]), axis=1)[0] if anchor.size else anchor
             anchors, n = np.unique(different, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(_spread(anchors).view(np.int64)), pa.array(n)], ["anchor", "n"])
 
     sample = rows if one_in == 1 else rows.sample(1 / one_in, seed=1)
     counts = sample.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") > most // one_in).select("anchor").toArrow()
-    return np.sort(found["anchor"].to_numpy().astype(np.int64).view(np.uint64))
+    return hash_filter(written_table(counts.where(F.col("n") > most // one_in).select("anchor"), "frequent-anchors"), "anchor")
 
 
 def _single_windows(parts: list[bytes], spans: tuple[np.ndarray, ...], frequent: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The spans, those of frequent anchors cut into windows that are their own anchors."""
     anchor, span, text, at, n = spans
-    if not frequent.size:
+    hot = may_occur(frequent, _spread(anchor))
+    if not hot.any():
         return spans
-    hot = frequent[np.minimum(np.searchsorted(frequent, anchor), frequent.size - 1)] == anchor
     many = n[hot]
     own_text = np.repeat(text[hot], many)
     own_at = np.repeat(at[hot], many) + np.arange(own_text.size) - np.repeat(np.cumsum(many) - many, many)
@@ -191,9 +197,9 @@ def _joined(known: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _send_spans(rows: DataFrame, buckets: int, length: int, frequent: np.ndarray, part_bytes: int = 2 << 20) -> DataFrame:
+def _send_spans(rows: DataFrame, buckets: int, length: int, frequent: np.ndarray, part_bytes: int = 1 << 20) -> DataFrame:
     """(bucket, spans): packed spans of every part of the input, by anchor."""
-    sent = rows.sparkSession.sparkContext.broadcast(frequent)  # bounded: few for each bucket
+    sent = rows.sparkSession.sparkContext.broadcast(frequent)  # 16 MB at most
 
     def pack(ids: list[int], parts: list[bytes]) -> pa.RecordBatch:
         anchor, span, text, at, n = _single_windows(parts, text_spans(parts, length), sent.value, length)
@@ -342,7 +348,7 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, kept_sha256 string")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, bucket_bytes: int = 16 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, bucket_bytes: int = 8 << 20) -> DataFrame:
     """(id, n_bytes, removed, kept, kept_sha256): one row per row of ``docs``.
 
     ``removed`` lists the maximal runs of bytes that went, judged on the whole input;

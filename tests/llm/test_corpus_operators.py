@@ -122,9 +122,8 @@ def test_a_passage_in_very_many_documents_spreads_over_buckets(spark):
     passage = _text(30)
     rows = [(i, f"{_text(12)} {passage} {_text(12)}") for i in range(3000)]
     docs = spark.createDataFrame(rows, "id long, text string").repartition(8)
-    total = sum(len(t) for _, t in rows)
     frequent = repeated_passages.frequent_anchors(docs, 50, 1 << 16)
-    assert 1 <= frequent.size <= 64 * (total / (1 << 16) + 1)
+    assert 1 <= np.bitwise_count(frequent).sum() <= frequent.size  # some, but few of all
     sent = repeated_passages._send_spans(docs, 16, 50, frequent, part_bytes=1 << 14).collect()
     open_spans = np.concatenate([s[~s["known"]] for s in (repeated_passages._unpacked(r.spans) for r in sent)])
     _, n = np.unique(repeated_passages._number(open_spans["anchor"]), return_counts=True)
