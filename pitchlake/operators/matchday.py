@@ -106,6 +106,54 @@ def matchday_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
+def absence_spells(fact: DataFrame) -> DataFrame:
+    """Every run of matchdays without playing, from a player's first match of the season on.
+
+    A spell lies between two successive matches of a player, or between the last one and the
+    season's end; matchdays are those that anybody has, and rows of absent players count for nothing."""
+    seasons = fact.groupBy("season").agg(F.array_sort(F.collect_set("matchday")).alias("days"))  # a few dozen
+    played = fact.where(F.col("status") != "absent").join(seasons, "season").withColumn("at", F.array_position("days", F.col("matchday")))
+    following = F.lead("at").over(Window.partitionBy("source_id", "season").orderBy("at"))
+    gaps = played.withColumn("next", following).withColumn("until", F.coalesce("next", F.size("days") + 1))
+    return gaps.where(F.col("until") > F.col("at") + 1).select(
+        "source_id",
+        "season",
+        F.element_at("days", (F.col("at") + 1).cast("int")).alias("from_matchday"),
+        F.element_at("days", (F.col("until") - 1).cast("int")).alias("to_matchday"),
+        (F.col("until") - F.col("at") - 1).cast("long").alias("missed"),
+        F.col("next").isNull().alias("is_open"),
+    )
+
+
+AUDITED = ("goals", "assists", "yellow_cards", "red_cards", "own_goals")
+
+
+def history_audit(history: DataFrame, rollup: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Player seasons of the history workbooks against those of the rating feed: differences are feed minus history.
+
+    ``history`` has valid typed rows, of which the last (path, row_no) of a player season counts.
+    Mean ratings in workbooks are rounded to two decimals, hence the tolerance."""
+    values = F.struct("rated_apps", "mean_rating", *AUDITED)
+    old = history.where("source_id <> 0").groupBy("season", "source_id").agg(F.max_by(values, F.struct("path", "row_no")).alias("h"))
+    new = rollup.where("source_id <> 0").select("season", "source_id", F.struct("rated", "mean_rating", *AUDITED).alias("f"))
+    both = F.col("h").isNotNull() & F.col("f").isNotNull()
+    apps = (F.col("f.rated") - F.col("h.rated_apps")).cast("long")
+    rating = F.when((F.col("h.rated_apps") > 0) & (F.col("f.rated") > 0), F.round(F.col("f.mean_rating") - F.col("h.mean_rating"), 6))
+    counts = {c: (F.col(f"f.{c}") - F.col(f"h.{c}")).cast("long") for c in AUDITED}
+    same = both & (F.coalesce(F.abs(rating), F.lit(0.0)) < tolerance)
+    for difference in (apps, *counts.values()):
+        same = same & (difference == 0)
+    return old.join(new, ["season", "source_id"], "full").select(
+        "season",
+        "source_id",
+        F.when(both, "both").when(F.col("h").isNotNull(), "history").otherwise("feed").alias("found_in"),
+        apps.alias("apps_diff"),
+        rating.alias("rating_diff"),
+        *(d.alias(f"{c}_diff") for c, d in counts.items()),
+        F.coalesce(same, F.lit(False)).alias("agrees"),
+    )
+
+
 def rating_distribution(fact: DataFrame, min_obs: int = 10, roles=("P", "D", "C")) -> DataFrame:
     """Count, mean, sample deviation and rating histogram per player season."""
     per_rating = fact.where(F.col("rating").isNotNull()).groupBy("source_id", "season", "rating").agg(

@@ -91,6 +91,34 @@ def auction_values(players: DataFrame, managers: int = 10, credits: int = 500, l
     return valued.join(totals, "season").select("season", "source_id", "role", "points", "surplus", value.alias("value"))
 
 
+def auction_review(rosters: DataFrame, values: DataFrame) -> DataFrame:
+    """What every squad cost against what its players turned out to be worth, with best and worst buy.
+
+    ``values`` is a result of :func:`auction_values`; players without a value are worth nothing.
+    Of repeated squad rows the greatest price counts."""
+    bought = rosters.groupBy(*SQUAD, "source_id").agg(F.max(F.coalesce("price", F.lit(0))).alias("price"))
+    rows = bought.join(values.select("season", "source_id", "value"), ["season", "source_id"], "left")
+    rows = rows.withColumn("worth", F.coalesce("value", F.lit(0.0))).withColumn("gain", F.round(F.col("worth") - F.col("price"), 6))
+    squads = rows.groupBy(*SQUAD).agg(
+        F.count("*").alias("players"),
+        F.sum("price").alias("paid"),
+        F.sum("worth").alias("worth"),
+        F.min(F.struct((-F.col("gain")).alias("loss"), "source_id", "gain")).alias("best"),
+        F.min(F.struct("gain", "source_id")).alias("worst"),
+    )
+    return squads.select(
+        *SQUAD,
+        "players",
+        "paid",
+        "worth",
+        (F.col("worth") - F.col("paid")).alias("gain"),
+        F.col("best.source_id").alias("best_buy"),
+        F.col("best.gain").alias("best_gain"),
+        F.col("worst.source_id").alias("worst_buy"),
+        F.col("worst.gain").alias("worst_gain"),
+    )
+
+
 def best_possible_lineups(scores: DataFrame, rosters: DataFrame, fact: DataFrame, points: Column) -> DataFrame:
     """The best total that a legal eleven of the squad could have had, beside the fielded one.
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs that follow players and teams, used to test them."""
 
-from pitchlake.plans.matchday_sql import MATCHDAY_FACT_CTE
+from pitchlake.plans.matchday_sql import MATCHDAY_FACT_CTE, MATCHDAY_ROLLUP_SQL
 from pitchlake.plans.staging_sql import ANCHOR_CTE, APPLY_ALIAS_OVERRIDES_SQL, HISTORY_CTE, name_key_sql
 
 PLAYER_SEASON_HISTORY_SQL = f"""
@@ -36,3 +36,17 @@ t AS (SELECT team, season, count(DISTINCT matchday) FILTER (WHERE rating IS NOT
              coalesce(sum(goals), 0)::BIGINT AS goals_for FROM f GROUP BY ALL)
 SELECT t.*, goals_against, clean_sheets FROM t LEFT JOIN ks USING (team, season)
 """
+
+FEED_HISTORY_AUDIT_SQL = f"""
+WITH {ANCHOR_CTE}, {HISTORY_CTE},
+h AS (SELECT * FROM history WHERE valid AND source_id <> 0 QUALIFY row_number() OVER (PARTITION BY season, source_id ORDER BY path DESC, row_no DESC) = 1),
+f AS (SELECT * FROM ({MATCHDAY_ROLLUP_SQL}) WHERE source_id <> 0),
+d AS (SELECT season, source_id, CASE WHEN h.path IS NULL THEN 'feed' WHEN f.rated IS NULL THEN 'history' ELSE 'both' END AS found_in,
+             f.rated - h.rated_apps AS apps_diff, f.goals - h.goals AS goals_diff, f.assists - h.assists AS assists_diff,
+             f.yellow_cards - h.yellow_cards AS yellow_cards_diff, f.red_cards - h.red_cards AS red_cards_diff, f.own_goals - h.own_goals AS own_goals_diff,
+             CASE WHEN h.rated_apps > 0 AND f.rated > 0 THEN round(f.mean_rating - h.mean_rating, 6) END AS rating_diff
+      FROM h FULL JOIN f USING (season, source_id))
+SELECT *, found_in = 'both' AND apps_diff = 0 AND goals_diff = 0 AND assists_diff = 0 AND yellow_cards_diff = 0 AND red_cards_diff = 0
+          AND own_goals_diff = 0 AND coalesce(abs(rating_diff) < 0.01, true) IS TRUE AS agrees
+FROM d
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators import matchday as MD
 from pitchlake.operators import scoring as SC
+from pitchlake.plans.staging import staged_history
+from pitchlake.session import written_table
 from pitchlake.sources.tables import read_table
 
 
@@ -29,6 +31,16 @@ def matchday_rollup(spark: SparkSession, root: str) -> DataFrame:
     return MD.matchday_rollup(fact(spark, root))
 
 
+def absence_spells(spark: SparkSession, root: str) -> DataFrame:
+    """When each player was out, for how long, and who still is."""
+    return MD.absence_spells(written_table(fact(spark, root).select(*MD.FACT_KEY, "status"), "played"))
+
+
+def feed_history_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Season totals of the history workbooks compared with those of the rating feed."""
+    return MD.history_audit(staged_history(spark, root).where("valid"), matchday_rollup(spark, root))
+
+
 def rating_distribution(spark: SparkSession, root: str, min_obs: int = 10) -> DataFrame:
     """Rating count, mean, deviation and histogram per keeper, defender and midfielder season."""
     return MD.rating_distribution(fact(spark, root), min_obs)

@@ -131,3 +131,17 @@ SELECT time_bucket(INTERVAL 1 HOUR, published_at) AS window_start,
        count(*) AS deliveries, count(DISTINCT source_id) AS players, count(DISTINCT (season, matchday)) AS matchdays
 FROM match_ratings GROUP BY 1, 2
 """
+
+# A missed matchday belongs to the spell that began after as many played ones.
+ABSENCE_SPELLS_SQL = f"""
+WITH {MATCHDAY_FACT_CTE},
+played AS (SELECT source_id, season, matchday FROM fact WHERE status <> 'absent'),
+first AS (SELECT source_id, season, min(matchday) AS first FROM played GROUP BY ALL),
+days AS (SELECT DISTINCT season, matchday FROM fact),
+every AS (SELECT f.source_id, season, d.matchday, p.matchday IS NULL AS missed FROM first f JOIN days d USING (season)
+          LEFT JOIN played p ON p.source_id = f.source_id AND p.season = d.season AND p.matchday = d.matchday WHERE d.matchday >= first),
+runs AS (SELECT *, count(*) FILTER (WHERE NOT missed) OVER (PARTITION BY source_id, season ORDER BY matchday) AS run FROM every)
+SELECT source_id, season, min(matchday) AS from_matchday, max(matchday) AS to_matchday, count(*) AS missed,
+       max(matchday) = (SELECT max(matchday) FROM days d WHERE d.season = runs.season) AS is_open
+FROM runs WHERE missed GROUP BY source_id, season, run
+"""

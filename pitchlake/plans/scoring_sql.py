@@ -61,3 +61,19 @@ WITH s AS ({SCORE_WITH_RULES_SQL.replace("FROM fact, rule_sets w", "FROM fact, r
 r AS (SELECT *, row_number() OVER (PARTITION BY rule_set, season ORDER BY score DESC, player_uid) AS rank FROM s)
 SELECT rule_set, season, rank::INTEGER AS rank, player_uid, score FROM r WHERE rank <= 10
 """
+
+# History rows under the players that aliases name, before they are merged into facts.
+_LINKED, _PROJECTED = HISTORY_CTE.split("facts AS (")
+_ALIASED = f"""{_LINKED}
+wins AS (SELECT source_key, arg_max_null(player_uid, (manual, recorded_at, player_uid)) AS uid FROM alias_links WHERE source = 'stats' GROUP BY source_key),
+named AS (SELECT r.* REPLACE (coalesce(uid, r.player_uid) AS player_uid) FROM resolved r LEFT JOIN wins ON source_key = r.source_id::VARCHAR),
+facts AS ({_PROJECTED.replace("FROM resolved", "FROM named")}"""
+
+SEASON_FACTS_PUBLISH_SQL = f"""
+WITH {ANCHOR_CTE}, {_ALIASED}, {FACT_CTE},
+checks AS (SELECT (SELECT 100.0 * count(*) FILTER (WHERE valid) / count(*) >= 99 FROM history)
+                  AND coalesce((SELECT avg(abs({_score(_PLAIN)} - source_score)) <= 0.05 FROM fact, {_STANDARD} WHERE rated_apps > 0), false)
+                  AND NOT EXISTS (SELECT 1 FROM fact WHERE rated_apps IS NULL) AS published)
+SELECT fact.* REPLACE ({_score(_TIERED)} AS league_score), published
+FROM fact, (SELECT * FROM rule_sets WHERE rule_set = 'league') w, checks
+"""

@@ -84,3 +84,13 @@ e AS (SELECT a.league, a.season, a.matchday, a.manager, avg({_won('a.own', 'b.ow
 SELECT league, season, manager, count(*) AS matchdays, sum(points)::BIGINT AS points, sum(expected) AS expected_points, sum(points) - sum(expected) AS luck
 FROM days JOIN e USING (league, season, matchday, manager) GROUP BY ALL
 """
+
+AUCTION_REVIEW_SQL = f"""
+WITH bought AS (SELECT league, season, manager, source_id, max(coalesce(price, 0)) AS price FROM rosters GROUP BY ALL),
+g AS (SELECT b.*, coalesce(value, 0) AS worth, round(coalesce(value, 0) - price, 6) AS gain
+      FROM bought b LEFT JOIN ({AUCTION_VALUES_SQL}) USING (season, source_id))
+SELECT league, season, manager, count(*) AS players, sum(price)::BIGINT AS paid, sum(worth) AS worth, sum(worth) - sum(price) AS gain,
+       arg_max(source_id, (gain, -source_id)) AS best_buy, max(gain) AS best_gain,
+       arg_min(source_id, (gain, source_id)) AS worst_buy, min(gain) AS worst_gain
+FROM g GROUP BY ALL
+"""

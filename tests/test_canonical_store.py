@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.plans import builds, staging
+from pitchlake.plans import builds, publishing, staging
 from pitchlake.plans import matchday_sql as MS
 from pitchlake.plans import staging_sql as SS
 from pitchlake.session import checkpoint_root
@@ -83,6 +83,18 @@ def test_failed_gates_are_stored_and_logged(spark, caplog):
     assert not caplog.records
 
 
+def test_facts_that_fail_a_check_leave_published_ones_alone(spark, caplog):
+    store, root = _store(spark), data_dir("odd")
+    facts = publishing.season_facts_publish(spark, root, min_coverage=50.0, max_gap=1000.0, store=store)
+    published = store.latest_path("fact_season_agg")
+    assert published and facts.where("published").count() == store.read("fact_season_agg").count() == facts.count() > 0
+    for limits, name in (({"min_coverage": 100.1}, "coverage"), ({"max_gap": -1.0}, "score_gap")):
+        refused = publishing.season_facts_publish(spark, root, store=store, **{"min_coverage": 50.0, "max_gap": 1000.0, **limits})
+        assert refused.where("published").count() == 0 < refused.count() and store.latest_path("fact_season_agg") == published
+        assert {r.check for r in store.read("fact_checks").where("NOT passed").collect()} == {name}
+        assert name in caplog.records[-1].getMessage()
+
+
 def test_stored_aliases_keep_their_confidence(spark):
     made = [("stats", "7", "a" * 16, 91.5, False), ("stats", "8", "b" * 16, None, None)]
     rows = spark.createDataFrame(made, "source string, source_key string, player_uid string, confidence double, manual boolean")

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from pitchlake.operators.squads import expected_bonus
-from pitchlake.plans import careers, squads
+from pitchlake.plans import careers, matchday, publishing, squads
 from pitchlake.plans import careers_sql as CS
+from pitchlake.plans import matchday_sql as MS
+from pitchlake.plans import scoring_sql as SS
 from pitchlake.plans import squads_sql as SQ
 from tests.helpers import assert_same, data_dir, duck
 
@@ -16,6 +18,10 @@ CASES = [
     ("transfer_activity", squads.transfer_activity, SQ.TRANSFER_ACTIVITY_SQL),
     ("free_agents", squads.free_agents, SQ.FREE_AGENTS_SQL),
     ("auction_values", squads.auction_values, SQ.AUCTION_VALUES_SQL),
+    ("auction_review", squads.auction_review, SQ.AUCTION_REVIEW_SQL),
+    ("absence_spells", matchday.absence_spells, MS.ABSENCE_SPELLS_SQL),
+    ("feed_history_audit", matchday.feed_history_audit, CS.FEED_HISTORY_AUDIT_SQL),
+    ("season_facts_publish", publishing.season_facts_publish, SS.SEASON_FACTS_PUBLISH_SQL),
     ("manager_form", squads.manager_form, SQ.MANAGER_FORM_SQL),
     ("schedule_luck", squads.schedule_luck, SQ.SCHEDULE_LUCK_SQL),
     ("player_season_history", careers.player_season_history, CS.PLAYER_SEASON_HISTORY_SQL),
