@@ -108,6 +108,7 @@ def canonical_partitions(name: str) -> list[str]:
 
 @dataclass
 class AnchorLoad:
+    staged: DataFrame
     dim_player: DataFrame
     dim_player_season: DataFrame
     dim_team_season: DataFrame
@@ -160,7 +161,7 @@ def build_anchor(quote_rows: DataFrame, store: TableStore, season: str = CURRENT
     dim_team = write_canonical(store, "dim_team_season", dim_team)
     rejects = store.commit(anchor_rejects(staged, season), "quarantine_anchor")
     metrics = store.commit(anchor_metrics(staged), "metrics_anchor")
-    return AnchorLoad(dim_player, dim_ps, dim_team, rejects, metrics)
+    return AnchorLoad(staged, dim_player, dim_ps, dim_team, rejects, metrics)
 
 
 @dataclass
@@ -247,9 +248,11 @@ def export_unmatched(store: TableStore, unmatched: DataFrame) -> DataFrame:
     return path_df.select(*UNMATCHED_COLUMNS)
 
 
-def build_history(stat_rows: DataFrame, quote_rows: DataFrame, store: TableStore) -> HistoryLoad:
-    """All history seasons into the season fact, linking by source id and minting otherwise."""
-    resolved = store.commit(resolved_history(stat_rows, quote_rows), "_resolved_history")
+def build_history(stat_rows: DataFrame, anchor: DataFrame, store: TableStore) -> HistoryLoad:
+    """All history seasons into the season fact, linking by source id and minting otherwise.
+
+    ``anchor`` has the staged rows of the newest price lists, as :func:`build_anchor` leaves them."""
+    resolved = store.commit(linked_history(S.stage_history(stat_rows), anchor), "_resolved_history")
     valid = resolved.where(F.col("valid"))
     dim_player = write_canonical(
         store, "dim_player", M.merge_insert_only(read_canonical(store, "dim_player"), _minted_players(valid), HISTORY_ORDER)
@@ -292,7 +295,7 @@ def anchor_build(spark: SparkSession, root: str, season: str = CURRENT_SEASON) -
 def _both_builds(spark: SparkSession, root: str, job: str):
     store = _store(spark, job)
     anchor = build_anchor(quotes(spark, root), store)
-    history = build_history(stats(spark, root), quotes(spark, root), store)
+    history = build_history(stats(spark, root), anchor.staged, store)
     return store, anchor, history
 
 
@@ -316,8 +319,7 @@ def build_from_workbooks(spark: SparkSession, folder: str, store: TableStore | N
     needed = needed_workbooks(list_workbooks(spark, folder)).where("chosen")
     rows = store.commit(scan_workbooks(spark, folder, chosen=needed), "_sheet_rows")
     listed, history = (rows.where(F.col("path").startswith(f"{kind}/")) for kind in ("quotes", "stats"))
-    build_anchor(listed, store)
-    build_history(history, listed, store)
+    build_history(history, build_anchor(listed, store).staged, store)
     return player_seasons(store)
 
 
@@ -361,9 +363,9 @@ def canonical_verify(spark: SparkSession, root: str, season: str = CURRENT_SEASO
 
 def refresh_store(store: TableStore, quote_rows: DataFrame, stat_rows: DataFrame, season: str = CURRENT_SEASON) -> None:
     """Builds, verifies and loads history into a store, on top of what it already holds."""
-    build_anchor(quote_rows, store, season)
+    anchor = build_anchor(quote_rows, store, season)
     report_gates(store, season)
-    build_history(stat_rows, quote_rows, store)
+    build_history(stat_rows, anchor.staged, store)
 
 
 def _stored_rows(store: TableStore, run: str) -> DataFrame:

@@ -65,7 +65,7 @@ def test_history_load_reports_its_coverage(spark, caplog):
     rows = staging.stats(spark, root)
     mostly_bad = rows.where("row_no < 5").unionByName(rows.where("row_no >= 5").join(rejected, ["path", "row_no"], "left_semi"))
     with caplog.at_level(logging.WARNING):
-        load = builds.build_history(mostly_bad, staging.quotes(spark, root), store)
+        load = builds.build_history(mostly_bad, staging.staged_anchor(spark, root), store)
     report = store.read("coverage_history").first()
     assert report == load.coverage.first() and not report.passed
     assert any("covers too few rows" in r.message for r in caplog.records)
