@@ -83,8 +83,8 @@ def points_to_goals(spark: SparkSession, root: str) -> DataFrame:
 def league_standings(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative league table per league and season after each matchday.
 
-    A position is one more than the number of managers with more points: those with equal points
-    share it.  So no task has to sort a whole public league, only its few different points."""
+    Positions are counted within ranges of the sorted table and over the ranges before, so
+    that no task has to sort a whole public league."""
     r = matchday_results(spark, root)
     w = Window.partitionBy("league", "season", "manager").orderBy("matchday").rowsBetween(Window.unboundedPreceding, 0)
     cum = r.select(
@@ -98,13 +98,13 @@ def league_standings(spark: SparkSession, root: str) -> DataFrame:
         F.sum("points").over(w).alias("points"),
         F.sum("total").over(w).alias("total_points"),
     )
-    cum = written_table(cum, "standings")
     day = ["league", "season", "matchday"]
-    more = Window.partitionBy(*day).orderBy(F.desc("points")).rowsBetween(Window.unboundedPreceding, -1)
-    # one row per number of points
-    ahead = cum.groupBy(*day, "points").agg(F.count("*").alias("n")).select(*day, "points", F.coalesce(F.sum("n").over(more), F.lit(0)).alias("ahead"))
-    placed = cum.join(ahead, [*day, "points"]).withColumn("position", (F.col("ahead") + 1).cast("int"))
-    return placed.select(*cum.columns, "position")
+    order = [F.desc("points"), F.desc(F.col("goals_for") - F.col("goals_against")), F.desc("goals_for"), F.desc("total_points"), "manager"]
+    ranges = written_table(cum.repartitionByRange(*day, *order).withColumn("range", F.spark_partition_id()), "standings")
+    before = Window.partitionBy(*day).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(*day, "range").agg(F.count("*").alias("n")).select(*day, "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
+    within = F.row_number().over(Window.partitionBy(*day, "range").orderBy(*order))
+    return ranges.join(sizes, [*day, "range"]).select(*cum.columns, (F.col("ahead") + within).cast("int").alias("position"))
 
 
 def audit_rosters(spark: SparkSession, root: str) -> DataFrame:
