@@ -79,6 +79,18 @@ def flag_homonyms(anchor: DataFrame) -> DataFrame:
     )
 
 
+def feed_players(fact: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """(source_id, player_uid) of everyone in the rating feed.
+
+    Ids of the current price lists keep the uid they have there.  Any other gets one from the last
+    name that the feed has for it, or NULL if it never has one."""
+    name = strip_space(F.col("name"))
+    last = F.max_by(F.when(name != "", F.col("name")), F.when(name != "", F.struct("season", "matchday")))
+    known = fact.groupBy("source_id").agg(last.alias("name")).join(crosswalk, "source_id", "left")
+    minted = F.when(F.col("name").isNotNull(), N.player_uid(F.col("name")))
+    return known.select("source_id", F.coalesce("player_uid", minted).alias("player_uid"))
+
+
 def winning_aliases(aliases: DataFrame) -> DataFrame:
     """Per (source, source_key): manual first, then latest recorded, then greatest uid."""
     return aliases.groupBy("source", "source_key").agg(

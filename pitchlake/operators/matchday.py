@@ -106,6 +106,22 @@ def matchday_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
+MATCHDAY_VALUES = ("team", "role", "rating", "is_unrated", "score", "goals", "assists", "booked", "sent_off", "goals_conceded", "clean_sheet")
+
+
+def player_matchdays(rows: DataFrame) -> DataFrame:
+    """One row per player uid and matchday from feed rows that carry their ``player_uid``.
+
+    Namesakes can share a uid: the row published last wins, then the greatest source id (``won_by``).
+    ``source_ids`` counts those that met."""
+    played = rows.withColumn("is_unrated", F.col("status") == "unrated")
+    merged = played.groupBy("player_uid", "season", "matchday").agg(
+        F.max_by(F.struct(*MATCHDAY_VALUES, F.col("source_id").alias("won_by")), F.struct("published_at", "source_id")).alias("won"),
+        F.count("*").alias("source_ids"),
+    )
+    return merged.select("player_uid", "season", "matchday", "won.*", "source_ids")
+
+
 def absence_spells(fact: DataFrame) -> DataFrame:
     """Every run of matchdays without playing, from a player's first match of the season on.
 

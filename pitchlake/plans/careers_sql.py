@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs that follow players and teams, used to test them."""
 
 from pitchlake.plans.matchday_sql import MATCHDAY_FACT_CTE, MATCHDAY_ROLLUP_SQL
-from pitchlake.plans.staging_sql import ANCHOR_CTE, APPLY_ALIAS_OVERRIDES_SQL, HISTORY_CTE, name_key_sql
+from pitchlake.plans.staging_sql import ANCHOR_CTE, APPLY_ALIAS_OVERRIDES_SQL, HISTORY_CTE, name_key_sql, uid_sql
 
 PLAYER_SEASON_HISTORY_SQL = f"""
 WITH {ANCHOR_CTE}, {HISTORY_CTE},
@@ -50,3 +50,14 @@ SELECT *, found_in = 'both' AND apps_diff = 0 AND goals_diff = 0 AND assists_dif
           AND own_goals_diff = 0 AND coalesce(abs(rating_diff) < 0.01, true) IS TRUE AS agrees
 FROM d
 """
+
+_VALUES = ("team", "role", "rating", "score", "goals", "assists", "booked", "sent_off", "goals_conceded", "clean_sheet")
+MATCHDAY_FACT_BUILD_SQL = f"""
+WITH {ANCHOR_CTE}, {MATCHDAY_FACT_CTE},
+named AS (SELECT source_id, arg_max(name, (season, matchday)) AS name FROM fact WHERE trim(name) <> '' GROUP BY source_id),
+ids AS (SELECT DISTINCT f.source_id, coalesce(x.player_uid, CASE WHEN n.name IS NOT NULL THEN {uid_sql('n.name')} END) AS player_uid
+        FROM fact f LEFT JOIN crosswalk x USING (source_id) LEFT JOIN named n USING (source_id))
+SELECT player_uid, season, matchday, {", ".join(f"arg_max_null({c}, (published_at, source_id)) AS {c}" for c in _VALUES)},
+       arg_max(status = 'unrated', (published_at, source_id)) AS is_unrated, count(DISTINCT source_id) AS source_ids
+FROM fact JOIN ids USING (source_id) WHERE player_uid IS NOT NULL GROUP BY player_uid, season, matchday
+"""

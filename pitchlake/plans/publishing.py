@@ -1,4 +1,4 @@
-"""Publishing season facts: completed, checked, and only then visible."""
+"""Fact tables under lasting player ids: matchdays as they are, season facts only once they are checked."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.scoring import STANDARD_WEIGHTS, season_score
 from pitchlake.operators import identity as I
+from pitchlake.operators import matchday as MD
 from pitchlake.operators import merge as M
 from pitchlake.operators import quality as Q
 from pitchlake.operators import scoring as SC
@@ -59,3 +60,21 @@ def season_facts_publish(
     else:
         B.write_canonical(store, "fact_season_agg", facts)
     return facts.withColumn("published", F.lit(not failed))
+
+
+def matchday_fact_build(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Every player's rating and events per matchday, stored under the same player ids as the season facts.
+
+    Rows of players without any name go to ``quarantine_matchday``, rows that lost to a namesake to
+    ``matchday_namesakes``.  A rerun writes the same rows again."""
+    store = store or TableStore(spark, new_run_root(spark, "matchday_fact_build"))
+    fact = written_table(MD.matchday_fact(read_table(spark, root, "match_ratings")), "matchday-fact")
+    players = I.feed_players(fact, I.id_crosswalk(S.stage_anchor(quotes(spark, root), latest_only=True)))
+    rows = written_table(fact.join(players, "source_id"), "matchday-players")
+    store.commit(rows.where("player_uid IS NULL"), "quarantine_matchday")
+    merged = written_table(MD.player_matchdays(rows.where("player_uid IS NOT NULL")), "player-matchdays")
+    met = merged.where("source_ids > 1").select("player_uid", "season", "matchday", "won_by")
+    lost = rows.join(met, ["player_uid", "season", "matchday"]).where("source_id <> won_by")
+    store.commit(lost.select("player_uid", "season", "matchday", "source_id", "name", "won_by"), "matchday_namesakes")
+    columns = ["player_uid", "season", "matchday", *MD.MATCHDAY_VALUES, "source_ids"]
+    return store.commit(merged.select(*columns), "fact_player_matchday", ["season"])

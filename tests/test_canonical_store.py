@@ -95,6 +95,24 @@ def test_facts_that_fail_a_check_leave_published_ones_alone(spark, caplog):
         assert name in caplog.records[-1].getMessage()
 
 
+def test_matchday_facts_account_for_every_feed_row(spark, tmp_path):
+    """Made-up players: two namesakes, one without a name, one whose name came late."""
+    root, store = data_dir("sf0.001"), _store(spark)
+    feed = spark.read.parquet(f"{root}/match_ratings.parquet")
+    base = feed.where("matchday = 1").limit(1).drop("source_id", "name", "matchday")
+    made = spark.createDataFrame([(9001, 1, "Ada Neri"), (9002, 1, "NERI Ada"), (9003, 1, " "), (9004, 1, None), (9004, 2, "Bo Luna")], "source_id long, matchday int, name string")
+    feed.unionByName(base.crossJoin(made).select(*feed.columns)).write.parquet(f"{tmp_path}/match_ratings.parquet")
+    spark.read.parquet(f"{root}/quote_rows.parquet").write.parquet(f"{tmp_path}/quote_rows.parquet")
+    first = publishing.matchday_fact_build(spark, str(tmp_path), store)
+    quarantined = store.read("quarantine_matchday")
+    assert {r.source_id for r in quarantined.collect()} == {9003}
+    assert (9001, 9002) in {(r.source_id, r.won_by) for r in store.read("matchday_namesakes").collect()}
+    rows = spark.read.parquet(f"{tmp_path}/match_ratings.parquet").select("source_id", "season", "matchday").distinct().count()
+    assert first.agg(F.sum("source_ids")).first()[0] == rows - quarantined.count()
+    again = publishing.matchday_fact_build(spark, str(tmp_path), store)
+    assert rows_of_spark(again, again.columns) == rows_of_spark(first, again.columns)
+
+
 def test_stored_aliases_keep_their_confidence(spark):
     made = [("stats", "7", "a" * 16, 91.5, False), ("stats", "8", "b" * 16, None, None)]
     rows = spark.createDataFrame(made, "source string, source_key string, player_uid string, confidence double, manual boolean")

@@ -22,6 +22,7 @@ CASES = [
     ("absence_spells", matchday.absence_spells, MS.ABSENCE_SPELLS_SQL),
     ("feed_history_audit", matchday.feed_history_audit, CS.FEED_HISTORY_AUDIT_SQL),
     ("season_facts_publish", publishing.season_facts_publish, SS.SEASON_FACTS_PUBLISH_SQL),
+    ("matchday_fact_build", publishing.matchday_fact_build, CS.MATCHDAY_FACT_BUILD_SQL),
     ("manager_form", squads.manager_form, SQ.MANAGER_FORM_SQL),
     ("schedule_luck", squads.schedule_luck, SQ.SCHEDULE_LUCK_SQL),
     ("player_season_history", careers.player_season_history, CS.PLAYER_SEASON_HISTORY_SQL),
