@@ -91,6 +91,33 @@ def auction_values(players: DataFrame, managers: int = 10, credits: int = 500, l
     return valued.join(totals, "season").select("season", "source_id", "role", "points", "surplus", value.alias("value"))
 
 
+def auction_sheet(listed: DataFrame, names: DataFrame, facts: DataFrame, season: str, n: int = 4) -> DataFrame:
+    """Every listed player's team, role and price beside what they did in the last ``n`` seasons before this one.
+
+    Means are weighted by rated matches.  A player who never had one stays, without means."""
+    past = facts.where(F.col("season") < season)
+    latest = past.select("season").distinct().orderBy(F.desc("season")).limit(n)
+    played = past.join(latest, "season", "left_semi").where("rated_apps > 0")
+
+    def mean(value: str) -> Column:
+        return (F.sum(F.col(value) * F.col("rated_apps")) / F.sum(F.when(F.col(value).isNotNull(), F.col("rated_apps")))).alias(value)
+
+    known = played.groupBy("player_uid").agg(
+        F.count("*").alias("seasons"),
+        F.sum("rated_apps").alias("apps"),
+        mean("mean_rating"),
+        mean("league_score"),
+        F.max("season").alias("last_season"),
+        F.max_by("league_score", "season").alias("last_score"),
+    )
+    none = F.lit(0).cast("long")
+    return listed.join(names.select("player_uid", "name"), "player_uid").join(known, "player_uid", "left").select(
+        "player_uid", "name", "team", "role", "price_current", "market_value",
+        F.coalesce("seasons", none).alias("seasons"), F.coalesce("apps", none).alias("apps"),
+        "mean_rating", "league_score", "last_season", "last_score",
+    )
+
+
 def auction_review(rosters: DataFrame, values: DataFrame) -> DataFrame:
     """What every squad cost against what its players turned out to be worth, with best and worst buy.
 

@@ -2,6 +2,8 @@
 
 from pitchlake.plans import league_sql as LS
 from pitchlake.plans.matchday_sql import MATCHDAY_FACT_CTE, PLAYER_MATCHDAY_SCORES_SQL
+from pitchlake.plans.scoring_sql import SEASON_FACTS_PUBLISH_SQL
+from pitchlake.plans.staging_sql import ANCHOR_BUILD_SQL, ANCHOR_CTE
 
 TRANSFER_ACTIVITY_SQL = """
 WITH s AS (SELECT league, manager, source_id, bool_or(season = '2024-25') AS old, bool_or(season = '2025-26') AS new
@@ -94,3 +96,15 @@ SELECT league, season, manager, count(*) AS players, sum(price)::BIGINT AS paid,
        arg_min(source_id, (gain, source_id)) AS worst_buy, min(gain) AS worst_gain
 FROM g GROUP BY ALL
 """
+
+AUCTION_SHEET_SQL = f"""
+WITH facts AS MATERIALIZED ({SEASON_FACTS_PUBLISH_SQL}),
+names AS (WITH {ANCHOR_CTE} SELECT player_uid, arg_min_null(name, (path, row_no)) AS name FROM anchor WHERE valid GROUP BY player_uid),
+past AS (SELECT player_uid, count(*) AS seasons, sum(rated_apps)::BIGINT AS apps, sum(mean_rating * rated_apps) / sum(rated_apps) AS mean_rating,
+                sum(league_score * rated_apps) / sum(rated_apps) AS league_score, max(season) AS last_season, arg_max_null(league_score, season) AS last_score
+         FROM facts WHERE rated_apps > 0 AND season IN (SELECT DISTINCT season FROM facts WHERE season < '2025-26' ORDER BY season DESC LIMIT 4)
+         GROUP BY player_uid)
+SELECT d.player_uid, name, team, role, price_current, market_value, coalesce(seasons, 0) AS seasons, coalesce(apps, 0) AS apps,
+       mean_rating, league_score, last_season, last_score
+FROM ({ANCHOR_BUILD_SQL}) d JOIN names USING (player_uid) LEFT JOIN past USING (player_uid)
+"""

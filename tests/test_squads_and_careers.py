@@ -18,6 +18,7 @@ CASES = [
     ("transfer_activity", squads.transfer_activity, SQ.TRANSFER_ACTIVITY_SQL),
     ("free_agents", squads.free_agents, SQ.FREE_AGENTS_SQL),
     ("auction_values", squads.auction_values, SQ.AUCTION_VALUES_SQL),
+    ("auction_sheet", squads.auction_sheet, SQ.AUCTION_SHEET_SQL),
     ("auction_review", squads.auction_review, SQ.AUCTION_REVIEW_SQL),
     ("absence_spells", matchday.absence_spells, MS.ABSENCE_SPELLS_SQL),
     ("feed_history_audit", matchday.feed_history_audit, CS.FEED_HISTORY_AUDIT_SQL),
