@@ -146,29 +146,112 @@ def auction_review(rosters: DataFrame, values: DataFrame) -> DataFrame:
     )
 
 
+#: The most players of each role that an eleven may hold, in the order of QUOTA.
+MOST = {"P": 1, "D": 5, "C": 5, "A": 3}
+
+
+def _best_with_choices(players: str) -> Column:
+    """The best total of a legal eleven when some players can take more than one role; NULL if there is none.
+
+    ``players`` is an array of (roles, points).  Every number of players by role, up to the
+    most allowed, keeps its best total so far; a player extends each of them in each of their roles."""
+    steps, cells = {}, 1
+    for role in reversed(MOST):
+        steps[role] = cells
+        cells *= MOST[role] + 1
+
+    def taken(at: Column, role: str) -> Column:
+        return F.floor(at / steps[role]) % (MOST[role] + 1)
+
+    def add(totals: Column, player: Column) -> Column:
+        def cell(total: Column, at: Column) -> Column:
+            ways = [
+                F.when(F.array_contains(player["roles"], role) & (taken(at, role) > 0), F.get(totals, at - step) + player["points"])
+                for role, step in steps.items()
+            ]
+            return F.greatest(total, *ways)
+
+        return F.transform(totals, cell)
+
+    start = F.concat(F.array(F.lit(0.0)), F.array_repeat(F.lit(None).cast("double"), cells - 1))
+    totals = F.aggregate(players, start, add)
+    elevens = [steps["P"] + d * steps["D"] + c * steps["C"] + a * steps["A"] for d, c, a in FORMATIONS]
+    return F.array_max(F.transform(F.array(*map(F.lit, elevens)), lambda at: F.get(totals, at)))
+
+
 def best_possible_lineups(scores: DataFrame, rosters: DataFrame, fact: DataFrame, points: Column) -> DataFrame:
     """The best total that a legal eleven of the squad could have had, beside the fielded one.
 
     ``scores`` has one row per line-up with its ``player_points``.  A player listed with
-    several roles in one squad counts under the first of them by name."""
-    squads = rosters.groupBy(*SQUAD, "source_id").agg(F.min("role").alias("role"))
+    several roles in one squad can be picked once, in any of them."""
+    squads = rosters.groupBy(*SQUAD, "source_id").agg(F.sort_array(F.collect_set("role")).alias("roles"))
     day = fact.select("source_id", "season", "matchday", points.alias("points"))
     rows = scores.select(*LINEUP, "player_points").join(squads, list(SQUAD), "left").join(day, ["source_id", "season", "matchday"], "left")
+    rows = rows.withColumn("points", F.coalesce("points", F.lit(0.0)))
 
     def of(role: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("role") == role, F.coalesce("points", F.lit(0.0)))), asc=False).alias(role)
+        return F.sort_array(F.collect_list(F.when(F.col("roles")[0] == role, F.col("points"))), asc=False).alias(role)
 
-    sides = rows.groupBy(*LINEUP).agg(F.first("player_points").alias("fielded"), *map(of, QUOTA))
+    sides = rows.groupBy(*LINEUP).agg(
+        F.first("player_points").alias("fielded"),
+        F.max(F.size("roles") > 1).alias("choices"),
+        F.collect_list(F.when(F.size("roles") > 0, F.struct("roles", "points"))).alias("players"),
+        *map(of, QUOTA),
+    )
 
     def best(role: str, n: int) -> Column:
         """NULL if the squad has fewer than ``n`` players of the role."""
         return F.when(F.size(role) >= n, F.aggregate(F.slice(role, 1, n), F.lit(0.0), lambda total, p: total + p))
 
     totals = [best("P", 1) + best("D", d) + best("C", c) + best("A", a) for d, c, a in FORMATIONS]
-    out = sides.select(*LINEUP, round3(F.col("fielded")).alias("fielded_total"), round3(F.greatest(*totals)).alias("best_total"))
+    total = F.when(F.col("choices"), _best_with_choices("players")).otherwise(F.greatest(*totals))
+    out = sides.select(*LINEUP, round3(F.col("fielded")).alias("fielded_total"), round3(total).alias("best_total"))
     return out.withColumn("lost", round3(F.col("best_total") - F.col("fielded_total")))
 
 
+#: Players of each role on the bench.
+BENCH = {"P": 1, "D": 2, "C": 2, "A": 2}
+
+
+def recommended_lineups(rosters: DataFrame, fact: DataFrame, points: Column, season: str) -> DataFrame:
+    """The eleven, captain and ordered bench that each squad should field next.
+
+    A player is expected to get their mean points over all matchdays of the season so far, those
+    without points included.  The formation with the greatest expected total wins; the captain is
+    the starter with the best mean rating.  Squads without a legal eleven get no rows.  A player
+    listed with several roles counts under the first of P, D, C and A."""
+    played = fact.where(F.col("season") == season)
+    days = played.agg(F.count_distinct("matchday").alias("days"))  # one row
+    form = played.groupBy("source_id").agg(F.sum(points).alias("points"), F.round(F.avg("rating"), 6).alias("mean_rating"))
+    form = form.join(F.broadcast(days)).select("source_id", "mean_rating", F.round(F.col("points") / F.col("days"), 6).alias("expected"))
+    place = F.array_position(F.array(*map(F.lit, QUOTA)), F.col("role"))
+    own = rosters.where((F.col("season") == season) & F.col("role").isin(*QUOTA)).groupBy(*SQUAD, "source_id").agg(F.min_by("role", place).alias("role"))
+    rows = own.join(form, "source_id", "left").withColumn("expected", F.coalesce("expected", F.lit(0.0)))
+    player = F.struct((-F.col("expected")).alias("order"), "source_id", "role", "expected", "mean_rating")
+    squads = rows.groupBy(*SQUAD).agg(*(F.sort_array(F.collect_list(F.when(F.col("role") == r, player))).alias(r) for r in QUOTA))
+
+    def eleven(d: int, c: int, a: int) -> Column:
+        numbers = {"P": 1, "D": d, "C": c, "A": a}
+        full = F.lit(True)
+        for role, n in numbers.items():
+            full = full & (F.size(role) >= n)
+        starters = F.concat(*(F.slice(role, 1, n) for role, n in numbers.items()))
+        bench = F.concat(*(F.slice(role, n + 1, BENCH[role]) for role, n in numbers.items()))
+        total = F.round(F.aggregate(starters, F.lit(0.0), lambda t, p: t + p["expected"]), 6)
+        return F.when(full, F.struct(total.alias("total"), F.lit(d).alias("d"), F.lit(c).alias("c"), starters.alias("starters"), F.sort_array(bench).alias("bench")))
+
+    best = squads.select(*SQUAD, F.array_max(F.array(*(eleven(*f) for f in FORMATIONS))).alias("e")).where("e IS NOT NULL").select(*SQUAD, "e.*")
+    by_rating = F.transform("starters", lambda p: F.struct(p["mean_rating"].isNull().alias("unrated"), (-p["mean_rating"]).alias("rating"), p["source_id"].alias("source_id")))
+    captain = F.array_min(by_rating)["source_id"]
+    chosen = F.concat(
+        F.transform("starters", lambda p: F.struct(p["source_id"].alias("source_id"), p["role"].alias("role"), F.lit(None).cast("int").alias("bench_order"), p["expected"].alias("expected"))),
+        F.transform("bench", lambda p, i: F.struct(p["source_id"].alias("source_id"), p["role"].alias("role"), (i + 1).alias("bench_order"), p["expected"].alias("expected"))),
+    )
+    return best.select(*SQUAD, captain.alias("captain"), F.inline(chosen)).select(
+        *SQUAD, "source_id", "role", "bench_order", (F.col("source_id") == F.col("captain")).alias("is_captain"), "expected"
+    )
+
+
 def _defence_bonus(mean: np.ndarray) -> np.ndarray:
     return np.where(mean > 6, 0.5 * np.ceil((mean - 6) / 0.25), 0.0)
 

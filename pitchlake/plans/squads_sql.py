@@ -108,3 +108,24 @@ SELECT d.player_uid, name, team, role, price_current, market_value, coalesce(sea
        mean_rating, league_score, last_season, last_score
 FROM ({ANCHOR_BUILD_SQL}) d JOIN names USING (player_uid) LEFT JOIN past USING (player_uid)
 """
+
+# Players ranked within their role, every formation tried, and the best one's players listed.
+RECOMMENDED_LINEUPS_SQL = f"""
+WITH {MATCHDAY_FACT_CTE},
+f AS (SELECT source_id, rating, points FROM fact JOIN ({PLAYER_MATCHDAY_SCORES_SQL}) USING (source_id, season, matchday) WHERE season = '2025-26'),
+n AS (SELECT count(DISTINCT matchday) AS days FROM fact WHERE season = '2025-26'),
+form AS (SELECT source_id, round(sum(points) / any_value(days), 6) AS expected, round(avg(rating), 6) AS mean FROM f, n GROUP BY source_id),
+own AS (SELECT league, season, manager, source_id, ['P', 'D', 'C', 'A'][min(list_position(['P', 'D', 'C', 'A'], role))] AS role
+        FROM rosters WHERE season = '2025-26' AND role IN ('P', 'D', 'C', 'A') GROUP BY ALL),
+r AS (SELECT own.*, coalesce(expected, 0) AS expected, mean, row_number() OVER (PARTITION BY league, manager, role ORDER BY coalesce(expected, 0) DESC, source_id) AS k
+      FROM own LEFT JOIN form USING (source_id)),
+shapes AS (SELECT d, c, 10 - d - c AS a FROM range(3, 6) t(d), range(3, 6) u(c) WHERE 10 - d - c BETWEEN 1 AND 3),
+s AS (SELECT r.*, d, c, CASE role WHEN 'P' THEN 1 WHEN 'D' THEN d WHEN 'C' THEN c ELSE a END AS first, k <= first AS starts FROM r, shapes),
+best AS (SELECT league, manager, d, c FROM s WHERE starts GROUP BY league, manager, d, c HAVING count(*) = 11
+         QUALIFY row_number() OVER (PARTITION BY league, manager ORDER BY round(sum(expected), 6) DESC, d DESC, c DESC) = 1),
+p AS (SELECT s.* FROM s JOIN best USING (league, manager, d, c) WHERE k <= first + CASE role WHEN 'P' THEN 1 ELSE 2 END)
+SELECT league, season, manager, source_id, role,
+       CASE WHEN NOT starts THEN row_number() OVER (PARTITION BY league, manager, starts ORDER BY expected DESC, source_id) END::INTEGER AS bench_order,
+       starts AND row_number() OVER (PARTITION BY league, manager, starts ORDER BY mean DESC NULLS LAST, source_id) = 1 AS is_captain, expected
+FROM p
+"""
