@@ -89,14 +89,14 @@ def season_score(w: dict[str, float], tiered_assists: bool = False) -> Column:
     return round3(raw)
 
 
-def matchday_points(w: dict[str, float]) -> Column:
+def matchday_points(w: dict[str, float | Column]) -> Column:
     """Rating plus bonuses of one rated matchday row, rounded; NULL when unrated."""
 
     def count(col: str, weight: str) -> Column:
         return F.coalesce(F.col(col).cast("double") * F.lit(w[weight]).cast("double"), F.lit(0.0))
 
     def flag(col: str, weight: str) -> Column:
-        return F.when(F.col(col), F.lit(float(w[weight]))).otherwise(F.lit(0.0))
+        return F.when(F.col(col), F.lit(w[weight]).cast("double")).otherwise(F.lit(0.0))
 
     total = (
         F.col("rating")
@@ -112,3 +112,10 @@ def matchday_points(w: dict[str, float]) -> Column:
         + flag("clean_sheet", "clean_sheet")
     )
     return round3(total)
+
+
+def matchday_points_by_rule_set(rules: dict[str, dict[str, float]]) -> Column:
+    """A map from the name of every rule set to the row's :func:`matchday_points` under it."""
+    entries = [F.struct(F.lit(name).alias("rule_set"), *(F.lit(w[k]).alias(k) for k in WEIGHTS)) for name, w in rules.items()]
+    score = F.transform(F.array(*entries), lambda w: F.struct(w["rule_set"], matchday_points({k: w[k] for k in WEIGHTS})))
+    return F.map_from_entries(score)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pitchlake.functions.scoring import round3
+from pitchlake.session import written_table
 
 LINEUP = ("league", "season", "matchday", "manager")
 FIXTURE = ("league", "season", "matchday", "home")
@@ -149,8 +150,8 @@ def fair_play_bonus(fielded: DataFrame, fact: DataFrame, keys: DataFrame, bonus:
     return out.withColumn("bonus", F.when((F.col("played") == eleven) & (F.col("cards") == 0), F.lit(bonus)).otherwise(F.lit(0.0)))
 
 
-def distinct_fixtures(fixtures: DataFrame) -> DataFrame:
-    return fixtures.dropDuplicates(list(FIXTURE))
+def distinct_fixtures(fixtures: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return fixtures.dropDuplicates([*by, *FIXTURE])
 
 
 def midfield_modifier(fielded: DataFrame, fixtures: DataFrame, pad: float = 5.0, step: float = 2.0) -> DataFrame:
@@ -207,22 +208,30 @@ def side_goals(own: Column, below: Column, threshold: float = 66.0, step: float
     return F.when((own > low) & below, F.greatest(goals, F.lit(1))).otherwise(goals).cast("int")
 
 
-def lineup_scores(lineups: DataFrame, fact: DataFrame, points: Column, max_changes: int = 5, eleven: int = 11, fair_bonus: float = 1.0) -> DataFrame:
+def lineup_scores(lineups: DataFrame, fact: DataFrame, points: Column, max_changes: int = 5, eleven: int = 11, fair_bonus: float = 1.0, rule_sets: list[str] | None = None) -> DataFrame:
     """One row per counted line-up with everything its side's total needs.
 
     ``lineups`` are raw submissions; ``points`` is a column over ``fact`` giving
     a rated row's matchday points.  The feed is joined to the rows first, so
     picking the latest submission, the substitution windows and the per-line-up
-    aggregate all share one shuffle on the line-up key."""
+    aggregate all share one shuffle on the line-up key.
+
+    With ``rule_sets``, ``points`` is a map from their names to points, and there is one row
+    per line-up and ``rule_set``, still from that one shuffle."""
     f = fact.select("source_id", "season", "matchday", "rating", points.alias("points"), "booked", "sent_off")
     rows = lineups.join(f, ["source_id", "season", "matchday"], "left").withColumn("starter", F.col("bench_order").isNull())
     rows = substitution_flags(latest_submission(rows), max_changes)
+    by = []
+    if rule_sets is not None:
+        by = ["rule_set"]
+        names = F.array(*map(F.lit, rule_sets)).cast("array<string>")
+        rows = rows.withColumn("rule_set", F.explode(names)).withColumn("points", F.col("points")[F.col("rule_set")])
     fielded = F.col("fielded")
     played = fielded & F.col("rating").isNotNull()
     defender = played & (F.col("role") == "D")
     midfielder = played & (F.col("role") == "C")
     carded = F.coalesce(F.col("booked"), F.lit(False)) | F.coalesce(F.col("sent_off"), F.lit(False))
-    agg = rows.groupBy(*LINEUP).agg(
+    agg = rows.groupBy(*by, *LINEUP).agg(
         F.count_if(fielded).alias("_fielded"),
         F.coalesce(F.sum(F.when(fielded, F.col("points"))), F.lit(0.0)).alias("player_points"),
         F.count_if(F.col("came_in")).alias("substitutions"),
@@ -238,6 +247,7 @@ def lineup_scores(lineups: DataFrame, fact: DataFrame, points: Column, max_chang
     defence = F.when(best4.isNull() | (best4 <= 6.0), F.lit(0.0)).otherwise(F.lit(0.5) * F.ceil((best4 - 6.0) / 0.25))
     fair = F.when((F.col("played") == eleven) & (F.col("cards") == 0), F.lit(fair_bonus)).otherwise(F.lit(0.0))
     return agg.select(
+        *by,
         *LINEUP,
         (F.col("_fielded") > 0).alias("has_lineup"),
         "player_points",
@@ -250,13 +260,14 @@ def lineup_scores(lineups: DataFrame, fact: DataFrame, points: Column, max_chang
     )
 
 
-def fixture_results(scores: DataFrame, fixtures: DataFrame, home: float = 2.0, pad: float = 5.0, step: float = 2.0, threshold: float = 66.0, goal_step: float = 6.0, low: float = 60.0) -> DataFrame:
+def fixture_results(scores: DataFrame, fixtures: DataFrame, home: float = 2.0, pad: float = 5.0, step: float = 2.0, threshold: float = 66.0, goal_step: float = 6.0, low: float = 60.0, by: tuple[str, ...] = ()) -> DataFrame:
     """Both sides of every fixture from the line-up scores: modifiers, total, goals, result.
 
     Each fixture meets its two line-ups through two joins of one row per
-    line-up, then both sides are computed in one row and split in two."""
-    md = ["league", "season", "matchday"]
-    fx = distinct_fixtures(fixtures).select(*md, "home", "away", "is_neutral")
+    line-up, then both sides are computed in one row and split in two.  Columns ``by`` of both
+    inputs, such as a rule set, keep several versions of the same fixtures apart."""
+    md = [*by, "league", "season", "matchday"]
+    fx = distinct_fixtures(fixtures, by).select(*md, "home", "away", "is_neutral")
     parts = ["has_lineup", "player_points", "substitutions", "defence_mod", "captain_mod", "fair_play", "mid_n", "mid_total"]
     h = scores.select(*md, F.col("manager").alias("home"), *[F.col(c).alias(f"h_{c}") for c in parts])
     a = scores.select(*md, F.col("manager").alias("away"), *[F.col(c).alias(f"a_{c}") for c in parts])
@@ -317,6 +328,28 @@ def fixture_results(scores: DataFrame, fixtures: DataFrame, home: float = 2.0, p
     return out.withColumn("result", result).withColumn("points", points.cast("int"))
 
 
+def placed(table: DataFrame, by: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """Adds each row's place within ``by`` when sorted by ``order``; rows level on all of it share a place.
+
+    Places are counted within ranges of the sorted table and over the ranges before, so that no
+    task has to sort a whole public league."""
+    ranges = written_table(table.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()), "placed")
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(*by, "_range").agg(F.count("*").alias("_n")).select(*by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_ahead"))
+    within = F.rank().over(Window.partitionBy(*by, "_range").orderBy(*order))
+    return ranges.join(sizes, [*by, "_range"]).select(*table.columns, (F.col("_ahead") + within).alias(name))
+
+
+def rule_change_standings(results: DataFrame, current: str) -> DataFrame:
+    """Final tables under every rule set, with the places gained against the ``current`` one.
+
+    ``results`` has every fixture side under every ``rule_set``.  Managers with the same points and total share a place."""
+    table = results.groupBy("rule_set", *SQUAD).agg(F.sum("points").alias("points"), F.round(F.sum("total"), 3).alias("total"))
+    places = placed(table, ["rule_set", "league", "season"], [F.desc("points"), F.desc("total")], "place")
+    now = places.where(F.col("rule_set") == current).select(*SQUAD, F.col("place").alias("now"))
+    return places.join(now, list(SQUAD), "left").withColumn("places_gained", F.col("now") - F.col("place")).drop("now")
+
+
 def manager_form(results: DataFrame, matchdays: int = 5) -> DataFrame:
     """Points and totals over each manager's last ``matchdays`` matchdays with a fixture, this one included."""
     days = results.groupBy(*LINEUP).agg(F.sum("points").alias("points"), F.sum("total").alias("total"))

@@ -20,6 +20,11 @@ def rule_set(rule_sets: DataFrame, name: str) -> dict[str, float]:
     return {w: float(row[w]) for w in WEIGHTS}
 
 
+def all_rule_sets(rule_sets: DataFrame) -> dict[str, dict[str, float]]:
+    """The weights of every rule set, by name: a table that people write, one row per set."""
+    return {row.rule_set: {w: float(row[w]) for w in WEIGHTS} for row in rule_sets.orderBy("rule_set").collect()}
+
+
 def score_with_rules(facts: DataFrame, rule_sets: DataFrame, keys=("player_uid", "season")) -> DataFrame:
     """One row per fact and rule set: ``(keys..., rule_set, score)``.
 

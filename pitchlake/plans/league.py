@@ -9,8 +9,7 @@ from pyspark.sql import Window
 from pitchlake.operators import league as L
 from pitchlake.operators import matchday as MD
 from pitchlake.operators import scoring as SC
-from pitchlake.functions.scoring import matchday_points
-from pitchlake.session import written_table
+from pitchlake.functions.scoring import matchday_points, matchday_points_by_rule_set
 from pitchlake.sources.tables import read_table
 
 
@@ -81,10 +80,7 @@ def points_to_goals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def league_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Cumulative league table per league and season after each matchday.
-
-    Positions are counted within ranges of the sorted table and over the ranges before, so
-    that no task has to sort a whole public league."""
+    """Cumulative league table per league and season after each matchday."""
     r = matchday_results(spark, root)
     w = Window.partitionBy("league", "season", "manager").orderBy("matchday").rowsBetween(Window.unboundedPreceding, 0)
     cum = r.select(
@@ -100,11 +96,17 @@ def league_standings(spark: SparkSession, root: str) -> DataFrame:
     )
     day = ["league", "season", "matchday"]
     order = [F.desc("points"), F.desc(F.col("goals_for") - F.col("goals_against")), F.desc("goals_for"), F.desc("total_points"), "manager"]
-    ranges = written_table(cum.repartitionByRange(*day, *order).withColumn("range", F.spark_partition_id()), "standings")
-    before = Window.partitionBy(*day).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranges.groupBy(*day, "range").agg(F.count("*").alias("n")).select(*day, "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
-    within = F.row_number().over(Window.partitionBy(*day, "range").orderBy(*order))
-    return ranges.join(sizes, [*day, "range"]).select(*cum.columns, (F.col("ahead") + within).cast("int").alias("position"))
+    return L.placed(cum, day, order).withColumn("position", F.col("position").cast("int"))
+
+
+def rule_change_standings(spark: SparkSession, root: str, current: str = "league") -> DataFrame:
+    """How the final tables would change under every other rule set."""
+    rules = SC.all_rule_sets(read_table(spark, root, "rule_sets"))
+    points = F.when(F.col("status") == "rated", matchday_points_by_rule_set(rules))
+    scores = L.lineup_scores(read_table(spark, root, "lineups"), _fact(spark, root), points, rule_sets=list(rules))
+    names = F.array(*map(F.lit, rules)).cast("array<string>")
+    fixtures = read_table(spark, root, "fixtures").withColumn("rule_set", F.explode(names))
+    return L.rule_change_standings(L.fixture_results(scores, fixtures, by=("rule_set",)), current)
 
 
 def audit_rosters(spark: SparkSession, root: str) -> DataFrame:

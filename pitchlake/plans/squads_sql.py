@@ -78,6 +78,22 @@ SELECT league, season, matchday, manager, count(*) OVER w AS window_n, (sum(poin
 FROM days WINDOW w AS (PARTITION BY league, season, manager ORDER BY matchday ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
 
+
+
+def _season_table(rule_set: str) -> str:
+    days = _DAYS_CTE.replace("rule_set = 'league'", f"rule_set = '{rule_set}'")
+    return f"""(WITH {days}
+      SELECT '{rule_set}' AS rule_set, league, season, manager, sum(points)::BIGINT AS points, round(sum(total), 3) AS total FROM days GROUP BY ALL)"""
+
+
+# The final table under each shipped rule set, all others in the table left out.
+RULE_CHANGE_STANDINGS_SQL = f"""
+WITH t AS ({' UNION ALL '.join(map(_season_table, ('standard', 'league', 'no_pen_double', 'attacking')))}),
+p AS (SELECT *, rank() OVER (PARTITION BY rule_set, league, season ORDER BY points DESC, total DESC) AS place
+      FROM t WHERE rule_set IN (SELECT rule_set FROM rule_sets))
+SELECT *, max(place) FILTER (WHERE rule_set = 'league') OVER (PARTITION BY league, season, manager) - place AS places_gained FROM p
+"""
+
 # Every manager meets every other one.
 SCHEDULE_LUCK_SQL = f"""
 WITH {_DAYS_CTE},

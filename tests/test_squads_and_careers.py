@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from pitchlake.operators.squads import expected_bonus
-from pitchlake.plans import careers, matchday, publishing, squads
+from pitchlake.plans import careers, league, matchday, publishing, squads
 from pitchlake.plans import careers_sql as CS
 from pitchlake.plans import matchday_sql as MS
 from pitchlake.plans import scoring_sql as SS
@@ -19,6 +19,7 @@ CASES = [
     ("free_agents", squads.free_agents, SQ.FREE_AGENTS_SQL),
     ("auction_values", squads.auction_values, SQ.AUCTION_VALUES_SQL),
     ("recommended_lineups", squads.recommended_lineups, SQ.RECOMMENDED_LINEUPS_SQL),
+    ("rule_change_standings", league.rule_change_standings, SQ.RULE_CHANGE_STANDINGS_SQL),
     ("auction_sheet", squads.auction_sheet, SQ.AUCTION_SHEET_SQL),
     ("auction_review", squads.auction_review, SQ.AUCTION_REVIEW_SQL),
     ("absence_spells", matchday.absence_spells, MS.ABSENCE_SPELLS_SQL),
