@@ -260,6 +260,21 @@ def lineup_scores(lineups: DataFrame, fact: DataFrame, points: Column, max_chang
     )
 
 
+def live_scores(lineups: DataFrame, fact: DataFrame, points: Column) -> DataFrame:
+    """What every counted line-up has scored so far: its fielded players' points, without modifiers.
+
+    ``waiting`` counts starters that the feed has not mentioned yet; ``updated_at`` is when the
+    line-up or one of its players, bench included, was last heard of."""
+    f = fact.select("source_id", "season", "matchday", "rating", points.alias("points"), "published_at", F.lit(True).alias("delivered"))
+    rows = lineups.join(f, ["source_id", "season", "matchday"], "left").withColumn("starter", F.col("bench_order").isNull())
+    rows = substitution_flags(latest_submission(rows))
+    return rows.groupBy(*LINEUP).agg(
+        round3(F.coalesce(F.sum(F.when(F.col("fielded"), F.col("points"))), F.lit(0.0))).alias("total"),
+        F.count_distinct(F.when(F.col("starter") & F.col("delivered").isNull(), F.col("source_id"))).alias("waiting"),
+        F.greatest(F.max("submitted_at"), F.max("published_at")).alias("updated_at"),
+    )
+
+
 def fixture_results(scores: DataFrame, fixtures: DataFrame, home: float = 2.0, pad: float = 5.0, step: float = 2.0, threshold: float = 66.0, goal_step: float = 6.0, low: float = 60.0, by: tuple[str, ...] = ()) -> DataFrame:
     """Both sides of every fixture from the line-up scores: modifiers, total, goals, result.
 

@@ -145,3 +145,15 @@ SELECT league, season, manager, source_id, role,
        starts AND row_number() OVER (PARTITION BY league, manager, starts ORDER BY mean DESC NULLS LAST, source_id) = 1 AS is_captain, expected
 FROM p
 """
+
+# Every line-up's points so far, its starters without a delivery, and the latest news of it.
+LIVE_SCORE_STREAM_SQL = f"""
+WITH {MATCHDAY_FACT_CTE},
+pts AS (SELECT league, season, matchday, manager, round(sum(coalesce(points, 0)), 3) AS total
+        FROM ({LS.APPLY_SUBSTITUTIONS_SQL}) LEFT JOIN ({PLAYER_MATCHDAY_SCORES_SQL}) USING (source_id, season, matchday) GROUP BY ALL),
+news AS (SELECT league, season, matchday, manager, count(DISTINCT e.source_id) FILTER (WHERE starter AND f.source_id IS NULL) AS waiting,
+                greatest(max(submitted_at), max(published_at)) AS updated_at
+         FROM ({LS.EFFECTIVE_LINEUPS_SQL}) e LEFT JOIN fact f USING (source_id, season, matchday) GROUP BY ALL)
+SELECT league, season, matchday, manager, coalesce(total, 0) AS total, waiting, updated_at
+FROM news LEFT JOIN pts USING (league, season, matchday, manager)
+"""
