@@ -374,6 +374,12 @@ def manager_form(results: DataFrame, matchdays: int = 5) -> DataFrame:
     )
 
 
+def own_totals(results: DataFrame) -> DataFrame:
+    """League points and own total, without midfield duel and home bonus, of every manager's matchday with a fixture."""
+    own = F.when(F.col("has_lineup"), round3(F.col("player_points") + F.col("defence_mod") + F.col("captain_mod") + F.col("fair_play")))
+    return results.withColumn("own", F.coalesce(own, F.lit(0.0))).groupBy(*LINEUP).agg(F.sum("points").alias("points"), F.max("own").alias("own"))
+
+
 def schedule_luck(results: DataFrame, low: float = 60.0) -> DataFrame:
     """League points against the mean points from meeting every other manager each matchday.
 
@@ -382,8 +388,7 @@ def schedule_luck(results: DataFrame, low: float = 60.0) -> DataFrame:
     counted by these few grades and grades meet grades: the work never grows with the
     square of a league's size."""
     md = ["league", "season", "matchday"]
-    own = F.when(F.col("has_lineup"), round3(F.col("player_points") + F.col("defence_mod") + F.col("captain_mod") + F.col("fair_play")))
-    days = results.withColumn("own", F.coalesce(own, F.lit(0.0))).groupBy(*LINEUP).agg(F.sum("points").alias("points"), F.max("own").alias("own"))
+    days = own_totals(results)
     side = F.when(F.col("own") < low, -1).when(F.col("own") > low, 1).otherwise(0)
     days = days.select(*LINEUP, "points", goals_from_total(F.col("own")).alias("goals"), side.alias("side"))
     grades = days.groupBy(*md, "goals", "side").agg(F.count("*").alias("n"))
