@@ -18,7 +18,7 @@ from pyspark.sql import Window
 
 from pitchlake.functions.cells import strip_space
 from pitchlake.functions.name_ranking import NameBlock, token_set_ratio
-from pitchlake.session import checkpoint_root
+from pitchlake.session import checkpoint_root, spread
 from pitchlake.functions.similarity import (
     name_tokens,
     tagged_trigrams,
@@ -40,6 +40,7 @@ def match_candidates(dim_player: DataFrame, dim_player_season: DataFrame) -> Dat
 
 def _names(df: DataFrame, side: str) -> DataFrame:
     names = df.select(F.col("name").alias(f"{side}_name")).where(F.col(f"{side}_name").isNotNull()).distinct()
+    names = spread(names, f"{side}_name")
     tokens = name_tokens(F.col(f"{side}_name"))
     text = F.array_join(tokens, " ")
     return names.select(f"{side}_name", tokens.alias(f"{side}_tokens"), F.length(text).alias(f"{side}_len"), tagged_trigrams(text).alias(f"{side}_grams"))
@@ -64,7 +65,7 @@ def _gram_prefixes(names: DataFrame, side: str, weights: DataFrame, threshold: f
     keep = F.size(f"{side}_grams") - least_shared_trigrams(length, threshold) + 1
     grams = names.select(n, F.greatest(keep, F.lit(1)).alias("_keep"), F.explode(f"{side}_grams").alias("g"))
     w = Window.partitionBy(n).orderBy("weight", "g")
-    ranked = grams.join(weights, "g").withColumn("_rank", F.row_number().over(w))
+    ranked = spread(grams.join(weights, "g"), n).withColumn("_rank", F.row_number().over(w))
     return ranked.where(F.col("_rank") <= F.col("_keep")).select(n, "g")
 
 
@@ -90,7 +91,7 @@ def candidate_pairs(l: DataFrame, r: DataFrame, threshold: float) -> DataFrame:
     shared = F.size(F.array_intersect("left_grams", "right_grams"))
     close = (shared >= trigram_bound(la, lb, threshold)) & (F.lit(200.0) * F.least(la, lb) >= F.lit(threshold) * (la + lb))
     return (
-        by_token.unionByName(by_grams)
+        spread(by_token.unionByName(by_grams), "left_name", "right_name")
         .distinct()
         .join(l, "left_name")
         .join(r, "right_name")

@@ -57,3 +57,11 @@ def written_table(df: DataFrame, job: str) -> DataFrame:
     path = f"{new_run_root(df.sparkSession, job)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to as many tasks as the session's shuffles have.
+
+    Adaptive execution merges partitions of few bytes into one task.  That is wrong for small rows
+    that take long to work on, so this number is kept."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
