@@ -70,8 +70,7 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     Deliveries tied on time are told apart by their values (NULL lowest), so
     the pick is the same on every run and in every order of arrival."""
     values = [c for c in FEED_VALUES if c != "published_at"]
-    order = F.struct(F.col("published_at"), F.struct(*values))
-    latest = feed.groupBy(*FACT_KEY).agg(F.max_by(F.struct(*FEED_VALUES), order).alias("d"))
+    latest = feed.groupBy(*FACT_KEY).agg(F.max(F.struct("published_at", *values)).alias("d"))
     return latest.select(*FACT_KEY, *[F.col(f"d.{c}").alias(c) for c in FEED_VALUES])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Window
 
 from pitchlake.functions.cells import strip_space
 from pitchlake.functions.scoring import round3
-from pitchlake.operators.league import LINEUP, SQUAD
+from pitchlake.operators.league import LINEUP, SQUAD, player_seasons
 
 #: Players of each role in a full squad.
 QUOTA = {"P": 3, "D": 8, "C": 8, "A": 6}
@@ -183,21 +183,23 @@ def best_possible_lineups(scores: DataFrame, rosters: DataFrame, fact: DataFrame
     """The best total that a legal eleven of the squad could have had, beside the fielded one.
 
     ``scores`` has one row per line-up with its ``player_points``.  A player listed with
-    several roles in one squad can be picked once, in any of them."""
-    squads = rosters.groupBy(*SQUAD, "source_id").agg(F.sort_array(F.collect_set("role")).alias("roles"))
-    day = fact.select("source_id", "season", "matchday", points.alias("points"))
-    rows = scores.select(*LINEUP, "player_points").join(squads, list(SQUAD), "left").join(day, ["source_id", "season", "matchday"], "left")
-    rows = rows.withColumn("points", F.coalesce("points", F.lit(0.0)))
+    several roles in one squad can be picked once, in any of them.  A squad's players bring
+    their whole season to it, so every line-up meets one row and not one for each player."""
+    days = player_seasons(fact.select("source_id", "season", "matchday", points.alias("points")), "points")
+    listed = rosters.groupBy(*SQUAD, "source_id").agg(F.sort_array(F.collect_set("role")).alias("roles")).join(days, ["season", "source_id"], "left")
+    squads = listed.groupBy(*SQUAD).agg(F.collect_list(F.struct("roles", "days")).alias("squad"))
+
+    def on_day(p: Column) -> Column:
+        return F.struct(p["roles"].alias("roles"), F.coalesce(p["days"]["points"][F.col("matchday")], F.lit(0.0)).alias("points"))
+
+    rows = scores.select(*LINEUP, F.col("player_points").alias("fielded")).join(squads, list(SQUAD), "left")
+    rows = rows.select(*LINEUP, "fielded", F.filter(F.transform("squad", on_day), lambda p: F.size(p["roles"]) > 0).alias("players"))
 
     def of(role: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("roles")[0] == role, F.col("points"))), asc=False).alias(role)
+        points = F.transform(F.filter("players", lambda p: F.get(p["roles"], F.lit(0)) == role), lambda p: p["points"])
+        return F.sort_array(points, asc=False).alias(role)
 
-    sides = rows.groupBy(*LINEUP).agg(
-        F.first("player_points").alias("fielded"),
-        F.max(F.size("roles") > 1).alias("choices"),
-        F.collect_list(F.when(F.size("roles") > 0, F.struct("roles", "points"))).alias("players"),
-        *map(of, QUOTA),
-    )
+    sides = rows.select("*", F.exists("players", lambda p: F.size(p["roles"]) > 1).alias("choices"), *map(of, QUOTA))
 
     def best(role: str, n: int) -> Column:
         """NULL if the squad has fewer than ``n`` players of the role."""

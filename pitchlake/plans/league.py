@@ -22,7 +22,8 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fielded(spark: SparkSession, root: str) -> DataFrame:
-    return L.fielded_players(read_table(spark, root, "lineups"), _fact(spark, root))
+    """One row per line-up with its players after substitutions."""
+    return L.fielded_lineups(read_table(spark, root, "lineups"), _fact(spark, root))
 
 
 def effective_lineups(spark: SparkSession, root: str) -> DataFrame:
@@ -32,12 +33,12 @@ def effective_lineups(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_substitutions(spark: SparkSession, root: str) -> DataFrame:
     """Final eleven of every counted line-up."""
-    return _fielded(spark, root)
+    return L.fielded_players(read_table(spark, root, "lineups"), _fact(spark, root))
 
 
 def defence_modifier(spark: SparkSession, root: str) -> DataFrame:
     """Defence bonus per line-up."""
-    return L.defence_modifier(_fielded(spark, root), L.lineup_keys(_lineups(spark, root)))
+    return L.defence_modifier(_fielded(spark, root))
 
 
 def captain_modifier(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +48,8 @@ def captain_modifier(spark: SparkSession, root: str) -> DataFrame:
 
 def fair_play_bonus(spark: SparkSession, root: str) -> DataFrame:
     """Fair-play bonus per line-up."""
-    return L.fair_play_bonus(_fielded(spark, root), _fact(spark, root), L.lineup_keys(_lineups(spark, root)))
+    fact = _fact(spark, root).withColumn("carded", L.is_carded())
+    return L.fair_play_bonus(L.fielded_lineups(read_table(spark, root, "lineups"), fact, "carded"))
 
 
 def midfield_modifier(spark: SparkSession, root: str) -> DataFrame:

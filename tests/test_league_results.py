@@ -118,3 +118,16 @@ def test_substitutions_on_counted_lineups_match_raw_submissions(spark, folder):
     b = L.fielded_players(raw, fact)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lineup_rows_are_grouped_once_and_never_windowed(spark):
+    """Windows over line-up rows sort and spill all of them again and again."""
+    from pitchlake.plans import squads
+
+    root = data_dir("sf0.001")
+    for job in (league.apply_substitutions, league.league_matchday_results, league.bench_usage, squads.best_possible_lineups):
+        assert "Window" not in _plan(job(spark, root))
