@@ -451,17 +451,24 @@ def audit_rosters(rosters: DataFrame, quota=(("P", 3), ("D", 8), ("C", 8), ("A",
     return agg.withColumn("valid", ok)
 
 
-def audit_lineups(lineup_rows: DataFrame, rosters: DataFrame) -> DataFrame:
-    squad = rosters.select(*SQUAD, "source_id").distinct().withColumn("_owned", F.lit(True))
-    rows = lineup_rows.join(squad, [*SQUAD, "source_id"], "left")
-    bench = F.col("bench_order").isNotNull()
-    agg = rows.groupBy(*LINEUP).agg(
-        F.count_if(~bench).alias("starters"),
-        F.count_if(bench).alias("bench"),
-        F.count_if(F.col("is_captain")).alias("captains"),
-        F.count_if(F.col("_owned").isNull()).alias("outside"),
-        (F.count("*") - F.count_distinct("source_id")).alias("repeats"),
-        F.array_sort(F.collect_list("bench_order")).alias("_orders"),
+def audit_lineups(lineups: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Shape, captain and squad membership of every line-up's latest submission."""
+    known = rosters.dropna(subset=list(SQUAD)).groupBy(F.struct(*SQUAD).alias("squad")).agg(F.collect_set("source_id").alias("owned"))
+    rows = submitted_lineups(lineups).join(known, "squad", "left")
+
+    def n(which: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("players", which)).cast("bigint")
+
+    ids = F.filter(F.transform("players", lambda p: p["source_id"]), lambda i: i.isNotNull())
+    agg = rows.select(
+        "squad.*",
+        "matchday",
+        n(_starts).alias("starters"),
+        n(lambda p: ~_starts(p)).alias("bench"),
+        n(lambda p: p["is_captain"]).alias("captains"),
+        n(lambda p: ~F.coalesce(F.array_contains("owned", p["source_id"]), F.lit(False))).alias("outside"),
+        (F.size("players") - F.size(F.array_distinct(ids))).cast("bigint").alias("repeats"),
+        F.sort_array(F.transform(F.filter("players", lambda p: ~_starts(p)), lambda p: p["bench_order"])).alias("_orders"),
     )
     valid = (
         (F.col("starters") == 11)

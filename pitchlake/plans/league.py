@@ -118,7 +118,7 @@ def audit_rosters(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_lineups(spark: SparkSession, root: str) -> DataFrame:
     """Every counted line-up checked for shape, captain and squad membership."""
-    return L.audit_lineups(_lineups(spark, root), read_table(spark, root, "rosters"))
+    return L.audit_lineups(read_table(spark, root, "lineups"), read_table(spark, root, "rosters"))
 
 
 def bench_usage(spark: SparkSession, root: str) -> DataFrame:
