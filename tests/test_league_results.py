@@ -129,5 +129,5 @@ def test_lineup_rows_are_grouped_once_and_never_windowed(spark):
     from pitchlake.plans import squads
 
     root = data_dir("sf0.001")
-    for job in (league.apply_substitutions, league.audit_lineups, league.league_matchday_results, league.bench_usage, squads.best_possible_lineups):
+    for job in (league.apply_substitutions, league.audit_lineups, league.fair_play_bonus, league.league_matchday_results, league.bench_usage, squads.best_possible_lineups):
         assert "Window" not in _plan(job(spark, root))
