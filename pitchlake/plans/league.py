@@ -22,7 +22,7 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fielded(spark: SparkSession, root: str) -> DataFrame:
-    """One row per line-up with its players after substitutions."""
+    """One row per line-up with what counts of its players after substitutions."""
     return L.fielded_lineups(read_table(spark, root, "lineups"), _fact(spark, root))
 
 
@@ -48,8 +48,7 @@ def captain_modifier(spark: SparkSession, root: str) -> DataFrame:
 
 def fair_play_bonus(spark: SparkSession, root: str) -> DataFrame:
     """Fair-play bonus per line-up."""
-    fact = _fact(spark, root).withColumn("carded", L.is_carded())
-    return L.fair_play_bonus(L.fielded_lineups(read_table(spark, root, "lineups"), fact, "carded"))
+    return L.fair_play_bonus(_fielded(spark, root))
 
 
 def midfield_modifier(spark: SparkSession, root: str) -> DataFrame:

@@ -131,3 +131,12 @@ def test_lineup_rows_are_grouped_once_and_never_windowed(spark):
     root = data_dir("sf0.001")
     for job in (league.apply_substitutions, league.audit_lineups, league.fair_play_bonus, league.league_matchday_results, league.bench_usage, squads.best_possible_lineups):
         assert "Window" not in _plan(job(spark, root))
+
+
+def test_lineups_are_not_worked_out_by_functions_over_arrays(spark):
+    """Spark calls these player by player, which takes most of the time on many line-ups."""
+    from pitchlake.plans import squads
+
+    root = data_dir("sf0.001")
+    for job in (league.apply_substitutions, league.defence_modifier, league.midfield_modifier, league.fair_play_bonus, league.bench_usage, league.points_to_goals, squads.manager_form):
+        assert "lambda" not in _plan(job(spark, root))
