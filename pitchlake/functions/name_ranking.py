@@ -1,22 +1,24 @@
 """Best candidates of a name by token-set ratio, without scoring most of them.
 
-Two names cannot have a longer common subsequence than they have letters in common.
-That bounds every candidate's score by a few sums of small numbers.  Candidates are scored
-from the greatest bound down, until no bound reaches the k-th best score found.
+Letters that only one of two names has cannot be in a common subsequence.  Each name's letters
+are marked in one machine word, so that the marks in which two names differ bound their score.
+Candidates are scored from the greatest bound down, until no bound reaches the score asked for
+or the k-th best one found.
 
 The longest common subsequence is counted bit-parallel: one machine word per candidate
 holds the row of the table, and a step takes the next character of every candidate.
-Names that share a token score differently and are few, so they are scored singly."""
+Names that share a token are bounded by the same marks and by the length of what they share;
+the few that remain are scored singly."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
 WORD_BITS = 63
-#: Letters are counted in so many columns, several to a column where a block has more.
-LETTER_COLUMNS = 48
+#: Letters, a name's second "a" being another one than its first, share so many marks.
+MARKS = 64
 
 
 def _lcs(a: str, b: str) -> int:
@@ -46,28 +48,46 @@ def token_set_ratio(a: list[str], b: list[str]) -> float:
 
 
 class NameBlock:
-    """Candidate names, ready to be ranked for many records."""
+    """Candidate names, ready to be compared with many records."""
 
     def __init__(self, names: list[str], tokens: list[list[str]]):
         order = sorted(range(len(names)), key=lambda i: names[i])  # ties go to the first name
         self.names, self.tokens = [names[i] for i in order], [tokens[i] for i in order]
         self.texts = [" ".join(t) for t in self.tokens]
         self.lengths = np.array([len(t) for t in self.texts], np.int64)
-        self.number = {ch: i + 1 for i, ch in enumerate(sorted(set("".join(self.texts))))}
-        self.with_token = defaultdict(list)
-        self.letters = np.zeros((len(names), WORD_BITS), np.int32)  # 0 where a text has ended
-        self.counts = np.zeros((LETTER_COLUMNS, len(names)), np.int32)
-        for i, (own, text) in enumerate(zip(self.tokens, self.texts)):
+        self.sizes = np.array([len(t) for t in self.tokens], np.int64)
+        with_token = defaultdict(list)
+        for i, own in enumerate(self.tokens):
             for token in own:
-                self.with_token[token].append(i)
-            numbers = np.array([self.number[ch] for ch in text], np.int32)
-            self.letters[i, : numbers.size] = numbers[:WORD_BITS]
-            self.counts[:, i] = np.bincount(numbers % LETTER_COLUMNS, minlength=LETTER_COLUMNS)
+                with_token[token].append(i)
+        self.with_token = {token: np.array(rows) for token, rows in with_token.items()}
+        seen = [Counter() for _ in self.texts]
+        letters = [[(ch, self._next(count, ch)) for ch in text] for count, text in zip(seen, self.texts)]
+        common = Counter(letter for own in letters for letter in own).most_common()
+        self.mark = {letter: 1 << i % MARKS for i, (letter, _) in enumerate(common)}
+        self.marks = np.array([self._marked(own)[0] for own in letters], np.uint64)
+        self.number = {ch: i + 1 for i, ch in enumerate(sorted({ch for ch, _ in self.mark}))}
+        self.letters = np.zeros((len(names), WORD_BITS), np.int32)  # 0 where a text has ended
+        for i, text in enumerate(self.texts):
+            self.letters[i, : min(len(text), WORD_BITS)] = [self.number[ch] for ch in text[:WORD_BITS]]
         self.scored = 0
 
+    @staticmethod
+    def _next(count: Counter, ch: str) -> int:
+        count[ch] += 1
+        return count[ch]
+
+    def _marked(self, letters: list[tuple[str, int]]) -> tuple[int, int]:
+        """The marks of some letters, and how many of them no candidate has."""
+        marks = missing = 0
+        for letter in letters:
+            mark = self.mark.get(letter, 0)
+            marks |= mark
+            missing += not mark
+        return marks, missing
+
     def _common(self, text: str, rows: np.ndarray) -> np.ndarray:
         """Length of the longest common subsequence with each of the candidates ``rows``."""
-        self.scored += rows.size
         if len(text) > WORD_BITS:
             return np.array([_lcs(text, self.texts[i]) for i in rows], np.int64)
         places = np.zeros(len(self.number) + 1, np.uint64)
@@ -84,29 +104,52 @@ class NameBlock:
             out[i] = _lcs(text, self.texts[rows[i]])
         return out
 
+    def _bounds(self, tokens: list[str], text: str) -> tuple[np.ndarray, np.ndarray]:
+        """No candidate scores more than its bound; also tells which ones share a token."""
+        count = Counter()
+        marks, missing = self._marked([(ch, self._next(count, ch)) for ch in text])
+        sums = self.lengths + len(text)
+        bounds = 100.0 * (sums - missing - np.bitwise_count(self.marks ^ np.uint64(marks))) / np.maximum(1, sums)
+        shares = np.zeros(sums.size, bool)
+        known = [t for t in tokens if t in self.with_token]
+        if known:
+            rows, at = np.unique(np.concatenate([self.with_token[t] for t in known]), return_inverse=True)
+            lengths = np.repeat([len(t) + 1 for t in known], [self.with_token[t].size for t in known])
+            n, both = np.bincount(at), np.bincount(at, lengths) - 1
+            part = 200.0 * both / (both + np.minimum(len(text), self.lengths[rows]))
+            whole = (n == len(tokens)) | (n == self.sizes[rows])
+            bounds[rows] = np.maximum(bounds[rows], np.where(whole, 100.0, part))
+            shares[rows] = True
+        return bounds, shares
+
+    def _scores(self, tokens: list[str], text: str, rows: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        self.scored += rows.size
+        singly = shares[rows]
+        scores, others = np.zeros(rows.size), rows[~singly]
+        if others.size:
+            scores[~singly] = 200.0 * self._common(text, others) / np.maximum(1, len(text) + self.lengths[others])
+        scores[singly] = [token_set_ratio(tokens, self.tokens[i]) for i in rows[singly]]
+        return scores
+
+    def reaching(self, tokens: list[str], threshold: float) -> list[tuple[str, float]]:
+        """Every (name, score) with a score of ``threshold`` or more."""
+        text = " ".join(tokens)
+        bounds, shares = self._bounds(tokens, text)
+        rows = np.flatnonzero(bounds >= threshold)
+        return [(self.names[i], float(s)) for i, s in zip(rows, self._scores(tokens, text, rows, shares)) if s >= threshold]
+
     def best(self, tokens: list[str], k: int, at_once: int = 32) -> list[tuple[str, float]]:
         """The ``k`` best (name, score): greatest score first, then by name."""
         text = " ".join(tokens)
-        own = np.bincount([self.number[ch] % LETTER_COLUMNS for ch in text if ch in self.number], minlength=LETTER_COLUMNS)
-        some, sums = np.flatnonzero(own), np.maximum(1, len(text) + self.lengths)
-        bounds = 200.0 * np.minimum(self.counts[some], own[some, None]).sum(axis=0) / sums
-        scores = np.full(bounds.size, -1.0)
-        sharing = list({i for t in tokens for i in self.with_token.get(t, ())})
-        self.scored += len(sharing)
-        scores[sharing] = [token_set_ratio(tokens, self.tokens[i]) for i in sharing]
-        bounds[sharing] = -2.0
-        least = -1.0
-        while True:
-            if scores.size > k:
-                least = np.partition(scores, -k)[-k]
-            open_ = np.flatnonzero(bounds >= max(least, 0.0))
-            if not open_.size:
-                break
+        bounds, shares = self._bounds(tokens, text)
+        rows, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
+        while (open_ := np.flatnonzero(bounds >= least)).size:
             if open_.size > at_once:
                 open_ = open_[np.argpartition(-bounds[open_], at_once)[:at_once]]
-            scores[open_] = 200.0 * self._common(text, open_) / sums[open_]
-            bounds[open_] = -2.0
-            at_once *= 4
-        near = np.flatnonzero(scores >= max(least, 0.0))
-        top = near[np.argsort(-scores[near], kind="stable")][:k]
-        return [(self.names[i], float(scores[i])) for i in top]
+            rows, scores = np.append(rows, open_), np.append(scores, self._scores(tokens, text, open_, shares))
+            bounds[open_] = -1.0
+            if scores.size >= k:
+                least = np.partition(scores, -k)[-k]
+                rows, scores = rows[scores >= least], scores[scores >= least]
+            at_once *= 8
+        return [(self.names[rows[i]], float(scores[i])) for i in np.lexsort((rows, -scores))[:k]]

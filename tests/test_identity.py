@@ -137,6 +137,21 @@ def test_ranking_scores_few_pairs_and_misses_none():
     assert block.scored < len(asked) * len(names) / 4  # names of so few syllables are all alike
 
 
+def test_names_sharing_a_first_name_are_mostly_not_scored():
+    # made-up names with few first names
+    rng = random.Random(8)
+    syllables = ["ma", "ro", "lu", "ca", "ssi", "bi", "an", "chi", "de", "ver", "ti", "go", "nel", "pu", "fe", "zo"]
+    firsts = ["marco", "luca", "j.", "alessandro"]
+    names = sorted({f"{rng.choice(firsts)} {''.join(rng.choices(syllables, k=3))}" for _ in range(2000)})
+    tokens = [sorted(set(n.split())) for n in names]
+    block = NameBlock(names, tokens)
+    asked = tokens[::40] + [["alessandro", "j."]]
+    for own in asked:
+        want = sorted((-tokens_ratio(own, t), n) for n, t in zip(names, tokens))[:3]
+        assert [(n, -s) for s, n in want] == [(n, pytest.approx(s)) for n, s in block.best(own, 3)]
+    assert block.scored < len(asked) * len(names) / 8
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_review_queue_equals_all_pairs(spark, folder):
     """Every record's best candidates, below the threshold as well."""
