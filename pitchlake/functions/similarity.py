@@ -88,31 +88,6 @@ def lcs_length(x: Column, y: Column) -> Column:
     return F.when(F.length(short) <= MAX_BITS, _lcs_bits(long, short)).otherwise(_lcs_dp(long, short))
 
 
-def token_set_ratio_bounds(ta: Column, tb: Column) -> Column:
-    """struct(low, high): bounds of the token-set ratio from token lengths alone.
-
-    ``low`` is exact except for the LCS term, which it takes as 0 (only the
-    shared-token terms); ``high`` assumes the LCS of A and B is as long as the
-    shorter of them.  Both equal the ratio when no LCS is needed."""
-    inter = F.array_join(F.array_sort(F.array_intersect(ta, tb)), " ")
-    only_a = F.array_join(F.array_sort(F.array_except(ta, tb)), " ")
-    only_b = F.array_join(F.array_sort(F.array_except(tb, ta)), " ")
-    li, la, lb = F.length(inter), F.length(only_a), F.length(only_b)
-    has_i = li > 0
-    sep = F.when(has_i, F.lit(1)).otherwise(F.lit(0))
-    len_ia, len_ib = li + sep + la, li + sep + lb
-    prefix = F.when(has_i, li + 1).otherwise(F.lit(0))
-    r_a = F.lit(200.0) * li / (li + len_ia)
-    r_b = F.lit(200.0) * li / (li + len_ib)
-    r_full_low = F.lit(200.0) * prefix / (len_ia + len_ib)
-    r_full_high = F.lit(200.0) * (prefix + F.least(la, lb)) / (len_ia + len_ib)
-    empty = (F.size(ta) == 0) | (F.size(tb) == 0)
-    whole = has_i & ((la == 0) | (lb == 0))
-    low = F.when(empty, 0.0).when(whole, 100.0).when(has_i, F.greatest(r_full_low, r_a, r_b)).otherwise(r_full_low)
-    high = F.when(empty, 0.0).when(whole, 100.0).when(has_i, F.greatest(r_full_high, r_a, r_b)).otherwise(r_full_high)
-    return F.struct(low.alias("low"), high.alias("high"))
-
-
 def token_set_ratio_from_tokens(ta: Column, tb: Column) -> Column:
     inter = F.array_join(F.array_sort(F.array_intersect(ta, tb)), " ")
     only_a = F.array_join(F.array_sort(F.array_except(ta, tb)), " ")

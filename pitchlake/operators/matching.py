@@ -1,28 +1,29 @@
 """Fuzzy name matching by token-set ratio.
 
-Only distinct names are scored; rows join back afterwards.  For the join,
-candidate pairs are names sharing a token, or names whose token strings share enough padded
-trigrams (q-gram count lemma) and have close enough lengths for their ratio to
-reach the threshold; every pair at or above the threshold is therefore found.
-Cheap bounds from token lengths decide most pairs before any character LCS is
-computed.  Ranking the best candidates of a record has no threshold: records meet all
-candidates in blocks, where letters in common bound the scores and few pairs are scored.
+Only distinct names are scored; rows join back afterwards.  Names meet all candidates in
+blocks, where letters in common bound the scores and few pairs are scored; pairs that are
+not asked for never leave a task.
+
+:func:`candidate_pairs` lists pairs for other ways of scoring: names sharing a token, or names
+whose token strings share enough padded trigrams (q-gram count lemma) and have close enough
+lengths for their ratio to reach the threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pitchlake.functions.cells import strip_space
-from pitchlake.functions.name_ranking import NameBlock, token_set_ratio
-from pitchlake.session import checkpoint_root, spread
+from pitchlake.functions.name_ranking import NameBlock
+from pitchlake.session import spread
 from pitchlake.functions.similarity import (
     name_tokens,
     tagged_trigrams,
-    token_set_ratio_bounds,
     trigram_bound,
 )
 
@@ -100,65 +101,44 @@ def candidate_pairs(l: DataFrame, r: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def bounded_name_pairs(left: DataFrame, right: DataFrame, threshold: float = 85.0) -> DataFrame:
-    """Candidate pairs of distinct names with their tokens and score bounds (no LCS yet).
-
-    The two distinct-name tables feed three joins each, so they are
-    checkpointed once (reliably, below the session's checkpoint folder)."""
-    checkpoint_root(left.sparkSession)
-    l, r = _names(left, "left").checkpoint(), _names(right, "right").checkpoint()
-    return candidate_pairs(l, r, threshold).select(
-        "left_name", "right_name", "left_tokens", "right_tokens",
-        token_set_ratio_bounds(F.col("left_tokens"), F.col("right_tokens")).alias("b"),
-    )
-
-
-def _exact(pairs: DataFrame) -> DataFrame:
-    """Adds the exact score, computing the LCS only where the bounds differ."""
+def _found_in_blocks(names: DataFrame, others: DataFrame, find: Callable[[NameBlock, list[str]], list[tuple[str, float]]], block_names: int = 20_000) -> DataFrame:
+    """(name, candidate_name, score) of what ``find`` returns for each distinct name in each block of the others.
 
-    @F.pandas_udf("double")
-    def score(left: pd.Series, right: pd.Series, low: pd.Series, high: pd.Series) -> pd.Series:
-        rows = zip(left, right, low, high)
-        return pd.Series([a if a == b else token_set_ratio(list(x), list(y)) for x, y, a, b in rows], dtype="float64")
-
-    return pairs.select("left_name", "right_name", score("left_tokens", "right_tokens", "b.low", "b.high").alias("score"))
+    Every name meets every other one, but within a task's memory: only names are shuffled, once
+    for each block, and only what is found leaves a task."""
+    names, others = (df.select("name").where("name IS NOT NULL").distinct().withColumn("tokens", name_tokens(F.col("name"))) for df in (names, others))
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(1, -(-others.count() // block_names))
+    groups = -(-4 * tasks // blocks)  # several lots for each task, to even them out
 
+    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
+        lots = df.withColumn(own, F.pmod(F.xxhash64("name"), F.lit(n)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+        return spread(lots, "record_group", "block")
 
-def scored_name_pairs(left: DataFrame, right: DataFrame, threshold: float = 85.0) -> DataFrame:
-    """(left_name, right_name, score) for every candidate pair that can reach ``threshold``.
+    def compare(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asked) and len(block):
+            ready = NameBlock(block["name"].tolist(), [list(t) for t in block["tokens"]])
+            found = [(name, *hit) for name, tokens in zip(asked["name"], asked["tokens"]) for hit in find(ready, list(tokens))]
+        return pd.DataFrame(found, columns=["name", "candidate_name", "score"]).astype({"score": "float64"})
 
-    Every pair scoring ``threshold`` or more is a candidate and is scored exactly."""
-    pairs = bounded_name_pairs(left, right, threshold).where(F.col("b.high") >= threshold)
-    return _exact(pairs)
+    left = dealt(names, "record_group", groups, "block", blocks).groupBy("record_group", "block")
+    right = dealt(others, "block", blocks, "record_group", groups).groupBy("record_group", "block")
+    return left.cogroup(right).applyInPandas(compare, "name string, candidate_name string, score double")
 
 
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float = 85.0) -> DataFrame:
     """Pairs of names with token-set ratio at or above ``threshold``."""
-    return scored_name_pairs(left, right, threshold).where(F.col("score") >= threshold)
+    found = _found_in_blocks(left, right, lambda block, tokens: block.reaching(tokens, threshold))
+    return found.select(F.col("name").alias("left_name"), F.col("candidate_name").alias("right_name"), "score")
 
 
-def ranked_candidates(records: DataFrame, candidates: DataFrame, k: int = 1, block_names: int = 20_000, group_names: int = 2_000) -> DataFrame:
+def ranked_candidates(records: DataFrame, candidates: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` best candidates per distinct record name: (name, candidate_name, candidate_uid, score, rank, best_score).
 
     A best candidate may score anything, so every record name meets every candidate
     name, block by block; each block returns its best ``k`` only."""
-    names = records.select("name").where("name IS NOT NULL").distinct().withColumn("tokens", name_tokens(F.col("name")))
-    others = candidates.select("name").where("name IS NOT NULL").distinct().withColumn("tokens", name_tokens(F.col("name")))
-    groups, blocks = max(1, -(-names.count() // group_names)), max(1, -(-others.count() // block_names))
-
-    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("name"), F.lit(n)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
-
-    def rank(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asked) and len(block):
-            ready = NameBlock(block["name"].tolist(), [list(t) for t in block["tokens"]])
-            found = [(name, *hit) for name, tokens in zip(asked["name"], asked["tokens"]) for hit in ready.best(list(tokens), k)]
-        return pd.DataFrame(found, columns=["name", "candidate_name", "score"]).astype({"score": "float64"})
-
-    left = dealt(names, "record_group", groups, "block", blocks).groupBy("record_group", "block")
-    right = dealt(others, "block", blocks, "record_group", groups).groupBy("record_group", "block")
-    found = left.cogroup(right).applyInPandas(rank, "name string, candidate_name string, score double")
+    found = _found_in_blocks(records, candidates, lambda block, tokens: block.best(tokens, k))
     uids = candidates.select(F.col("name").alias("candidate_name"), F.col("player_uid").alias("candidate_uid"))
     w = Window.partitionBy("name").orderBy(F.desc("score"), "candidate_name", "candidate_uid")
     ranked = found.join(uids, "candidate_name").withColumns({"rank": F.row_number().over(w), "best_score": F.first("score").over(w)})

@@ -180,6 +180,13 @@ def test_similarity_join_at_other_thresholds(spark, threshold):
     assert {(r[0], r[1]) for r in MT.similarity_join(*made, threshold).collect()} == want
 
 
+def test_joining_names_shuffles_no_pairs(spark):
+    """Pairs grow much faster than names; those below the threshold have to stay within a task."""
+    made = [spark.createDataFrame([(n,) for n in names], "name string") for names in (["marco rossi"], ["rossi marco"])]
+    plan = MT.similarity_join(*made)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("CoGroups")[0]
+
+
 def test_identity_components_equal_union_find(spark):
     root = data_dir("odd")
     links = spark.read.parquet(f"{root}/alias_links.parquet").collect()
