@@ -61,27 +61,37 @@ class NameBlock:
             for token in own:
                 with_token[token].append(i)
         self.with_token = {token: np.array(rows) for token, rows in with_token.items()}
-        seen = [Counter() for _ in self.texts]
-        letters = [[(ch, self._next(count, ch)) for ch in text] for count, text in zip(seen, self.texts)]
-        common = Counter(letter for own in letters for letter in own).most_common()
-        self.mark = {letter: 1 << i % MARKS for i, (letter, _) in enumerate(common)}
-        self.marks = np.array([self._marked(own)[0] for own in letters], np.uint64)
-        self.number = {ch: i + 1 for i, ch in enumerate(sorted({ch for ch, _ in self.mark}))}
+        codes = np.frombuffer("".join(self.texts).encode("utf-32-le", "surrogatepass"), "<u4")
+        alphabet, numbers = np.unique(codes, return_inverse=True)
+        self.number = {chr(code): i + 1 for i, code in enumerate(alphabet)}
+        rows = np.repeat(np.arange(len(names)), self.lengths)
+        places = np.arange(codes.size) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
         self.letters = np.zeros((len(names), WORD_BITS), np.int32)  # 0 where a text has ended
-        for i, text in enumerate(self.texts):
-            self.letters[i, : min(len(text), WORD_BITS)] = [self.number[ch] for ch in text[:WORD_BITS]]
+        early = places < WORD_BITS
+        self.letters[rows[early], places[early]] = numbers[early] + 1
+        self._mark_letters(alphabet, numbers, rows)
         self.scored = 0
 
-    @staticmethod
-    def _next(count: Counter, ch: str) -> int:
-        count[ch] += 1
-        return count[ch]
-
-    def _marked(self, letters: list[tuple[str, int]]) -> tuple[int, int]:
-        """The marks of some letters, and how many of them no candidate has."""
-        marks = missing = 0
-        for letter in letters:
-            mark = self.mark.get(letter, 0)
+    def _mark_letters(self, alphabet: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+        """Gives each letter, told apart by how often the name had it before, a mark; the most common ones share none."""
+        order = np.argsort(rows * alphabet.size + numbers, kind="stable")
+        rows, numbers = rows[order], numbers[order]
+        new = np.append(True, (rows[1:] != rows[:-1]) | (numbers[1:] != numbers[:-1]))
+        starts = np.flatnonzero(new)
+        before = np.arange(rows.size) - np.repeat(starts, np.diff(np.append(starts, rows.size)))
+        kinds, which, counts = np.unique(before * alphabet.size + numbers, return_inverse=True, return_counts=True)
+        marks = np.zeros(kinds.size, np.uint64)
+        marks[np.argsort(-counts, kind="stable")] = np.uint64(1) << (np.arange(kinds.size) % MARKS).astype(np.uint64)
+        self.mark = {(chr(alphabet[kind % alphabet.size]), int(kind // alphabet.size)): int(mark) for kind, mark in zip(kinds, marks)}
+        self.marks = np.zeros(len(self.names), np.uint64)
+        np.bitwise_or.at(self.marks, rows, marks[which])
+
+    def _marked(self, text: str) -> tuple[int, int]:
+        """The marks of a text's letters, and how many of them no candidate has."""
+        before, marks, missing = Counter(), 0, 0
+        for ch in text:
+            mark = self.mark.get((ch, before[ch]), 0)
+            before[ch] += 1
             marks |= mark
             missing += not mark
         return marks, missing
@@ -106,8 +116,7 @@ class NameBlock:
 
     def _bounds(self, tokens: list[str], text: str) -> tuple[np.ndarray, np.ndarray]:
         """No candidate scores more than its bound; also tells which ones share a token."""
-        count = Counter()
-        marks, missing = self._marked([(ch, self._next(count, ch)) for ch in text])
+        marks, missing = self._marked(text)
         sums = self.lengths + len(text)
         bounds = 100.0 * (sums - missing - np.bitwise_count(self.marks ^ np.uint64(marks))) / np.maximum(1, sums)
         shares = np.zeros(sums.size, bool)
