@@ -6,9 +6,13 @@ table are then worked out row by row in plain Python and compared with the
 single-pass Spark job."""
 
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from pitchlake.functions.scoring import round3
+from pitchlake.operators import league as L
 from pitchlake.plans import league
 from pitchlake.plans import league_sql as LS
 from pitchlake.plans import matchday_sql as MS
@@ -140,3 +144,14 @@ def test_lineups_are_not_worked_out_by_functions_over_arrays(spark):
     root = data_dir("sf0.001")
     for job in (league.apply_substitutions, league.defence_modifier, league.midfield_modifier, league.fair_play_bonus, league.bench_usage, league.points_to_goals, squads.manager_form):
         assert "lambda" not in _plan(job(spark, root))
+
+
+def test_points_of_several_rule_sets_are_plain_columns(spark):
+    """One made-up line-up of one player; points of each rule set are worked out without going over an array of them."""
+    lineup = "league bigint, season string, matchday int, manager bigint, source_id bigint, role string, bench_order int, is_captain boolean, submitted_at timestamp"
+    lineups = spark.createDataFrame([(1, "2025-26", 1, 7, 5, "A", None, True, datetime(2025, 8, 30))], lineup)
+    feed = "source_id bigint, season string, matchday int, rating double, goals int, booked boolean, sent_off boolean"
+    fact = spark.createDataFrame([(5, "2025-26", 1, 6.5, 2, False, False)], feed)
+    points = {"plain": F.col("rating"), "goals": round3(F.col("rating") + 3.0 * F.col("goals"))}
+    scores = L.lineup_scores(lineups, fact, points)
+    assert {r.rule_set: r.player_points for r in scores.collect()} == {"plain": 6.5, "goals": 12.5}
