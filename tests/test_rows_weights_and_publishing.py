@@ -110,3 +110,10 @@ def test_forecast_beats_the_mean_on_the_newest_season(spark):
     earlier = market.forecast_scores(spark, data_dir("sf0.01")).where("status = 'rated' AND season < '2025-26'")
     model, plain = _errors(rows, "predicted_points", "target", earlier.agg(F.avg("points")).first()[0])
     assert model < plain
+
+
+def test_forecast_scores_are_worked_out_once(spark):
+    """Training reads them many times; none of these passes shuffles the feed again."""
+    scores = market.forecast_scores(spark, data_dir("sf0.001"))
+    assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert scores.where("source_id IS NULL OR season IS NULL OR matchday IS NULL").count() == 0
