points_to_goals: ratings of seasons without line-ups are no longer shuffled

Symptom: points_to_goals shuffled 759 MB and read 788 MB for 0.07 GB of input.
Evidence: 272 MB of it was the rating feed, sent twice with every season it has, though line-ups exist for only some of them.
Fix: The seasons that have line-ups are listed first, and the feed is filtered by that list before it is shuffled. This applies to all jobs that field line-ups, best_possible_lineups and manager_form among them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1896 -> 1367 s, shuffle 8.84 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.13 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 906 -> 805 MB; at 6 GB of input CPU 10230 -> 6710 s, shuffle 53.36 -> 36.26 GB, spill 18.96 -> 15.25 GB, read 6.46 -> 6.78 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 1342 -> 1325 MB; with hot keys, at 1 GB of input CPU 2039 -> 1401 s, shuffle 9.87 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.36 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 906 -> 688 MB.

@@ -45,6 +45,15 @@ def effective_lineups(lineups: DataFrame) -> DataFrame:
     )
 
 
+def in_lineup_seasons(fact: DataFrame, lineups: DataFrame) -> DataFrame:
+    """Rows of ``fact`` from seasons that have line-ups.
+
+    The feed can go back many seasons before them.  As a filter on one small list, this reaches the
+    deliveries before they are shuffled; a join would stay behind the choice of the latest ones."""
+    seasons = lineups.select("season").distinct().agg(F.collect_list("season")).scalar()
+    return fact.where(F.array_contains(seasons, F.col("season")))
+
+
 def _season_lists(fact: DataFrame, *values: str) -> DataFrame:
     """One row per player and season with a list of its matchdays, and one for each of ``values`` in the same order."""
     days = ("matchday", *values)
@@ -98,7 +107,7 @@ def fielded_lineups(lineups: DataFrame, fact: DataFrame, points: tuple[str, ...]
     """One row per line-up with what bonuses, modifiers and totals need of the players fielded after substitutions.
 
     ``points`` are columns of the fact to sum over them, NULL adding nothing."""
-    f = fact.select("source_id", "season", "matchday", "rating", is_carded().alias("carded"), *points)
+    f = in_lineup_seasons(fact, lineups).select("source_id", "season", "matchday", "rating", is_carded().alias("carded"), *points)
     counts = ("fielded", "came_in", "unreplaced", "played", "cards", "defenders", "midfielders")
     found = StructType.fromDDL(", ".join([*(f"{c} bigint" for c in counts), "best4 double, mid_total double, captain double", *(f"{c} double" for c in points)]))
     return _counted(lineups, f, ["rating", "carded", *points], lambda some: summaries(some, points, max_changes), found.fields)
@@ -107,7 +116,7 @@ def fielded_lineups(lineups: DataFrame, fact: DataFrame, points: tuple[str, ...]
 def fielded_players(lineups: DataFrame, fact: DataFrame, max_changes: int = 5) -> DataFrame:
     """Fielded players of every line-up, with ``came_in`` and their rating."""
     found = [lineups.schema["source_id"], lineups.schema["role"], *StructType.fromDDL("came_in boolean, rating double").fields]
-    return _counted(lineups, fact, ["rating"], lambda some: fielded_rows(some, max_changes), found)
+    return _counted(lineups, in_lineup_seasons(fact, lineups), ["rating"], lambda some: fielded_rows(some, max_changes), found)
 
 
 def apply_substitutions(lineup_rows: DataFrame, fact: DataFrame, max_changes: int = 5) -> DataFrame:

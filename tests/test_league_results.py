@@ -155,3 +155,24 @@ def test_points_of_several_rule_sets_are_plain_columns(spark):
     points = {"plain": F.col("rating"), "goals": round3(F.col("rating") + 3.0 * F.col("goals"))}
     scores = L.lineup_scores(lineups, fact, points)
     assert {r.rule_set: r.player_points for r in scores.collect()} == {"plain": 6.5, "goals": 12.5}
+
+
+def test_only_seasons_with_lineups_are_shuffled(spark):
+    """The feed is filtered where it is read, before the latest delivery of each player is chosen."""
+    from pitchlake.plans import squads
+
+    root = data_dir("sf0.001")
+    for job in (league.apply_substitutions, league.points_to_goals, squads.manager_form, squads.best_possible_lineups):
+        lines = _plan(job(spark, root)).splitlines()
+        below = [lines[i + 1 : i + 3] for i, line in enumerate(lines) if "partial_max(struct(published_at" in line]
+        assert below and all("array_contains" in "".join(some) for some in below)
+
+
+def test_lineups_without_a_season_score_nothing(spark):
+    """Made-up line-ups of one player, one of them without a season, and deliveries of other seasons and of none."""
+    lineup = "league bigint, season string, matchday int, manager bigint, source_id bigint, role string, bench_order int, is_captain boolean, submitted_at timestamp"
+    lineups = spark.createDataFrame([(1, s, 1, 7, 5, "A", None, False, datetime(2025, 8, 30)) for s in ("2025-26", None)], lineup)
+    feed = "source_id bigint, season string, matchday int, rating double, booked boolean, sent_off boolean"
+    fact = spark.createDataFrame([(5, s, 1, r, False, False) for s, r in (("2025-26", 6.5), ("2019-20", 8.0), (None, 9.0))], feed)
+    for some, want in ((lineups, {"2025-26": 6.5, None: 0.0}), (lineups.where("season IS NULL"), {None: 0.0})):
+        assert {r.season: r.player_points for r in L.lineup_scores(some, fact, F.col("rating")).collect()} == want
