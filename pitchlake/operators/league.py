best_possible_lineups: players bring shorter, sorted lists of matchdays to their squads

Symptom: best_possible_lineups shuffled 733 MB and read 798 MB for 0.08 GB of input.
Evidence: Much of it was each player's season, sent to every squad that holds them: matchdays in no order, and those without rating or points too, which count as nothing.
Fix: Lists are sorted by matchday, which compresses better, and leave out matchdays that have neither rating nor points.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3455 -> 2282 s, shuffle 10.92 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.14 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 906 -> 805 MB; at 6 GB of input CPU 17510 -> 11768 s, shuffle 65.87 -> 43.51 GB, spill 18.77 -> 14.58 GB, read 6.55 -> 6.87 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 1426 -> 1359 MB.

@@ -55,9 +55,11 @@ def in_lineup_seasons(fact: DataFrame, lineups: DataFrame) -> DataFrame:
 
 
 def _season_lists(fact: DataFrame, *values: str) -> DataFrame:
-    """One row per player and season with a list of its matchdays, and one for each of ``values`` in the same order."""
+    """One row per player and season with a list of its matchdays, and one for each of ``values`` in the same order.
+
+    Matchdays are sorted: most players then have much the same list, which takes little room in a shuffle."""
     days = ("matchday", *values)
-    rows = fact.where("matchday IS NOT NULL").groupBy("season", "source_id").agg(F.collect_list(F.struct(*days)).alias("d"))
+    rows = fact.where("matchday IS NOT NULL").groupBy("season", "source_id").agg(F.sort_array(F.collect_list(F.struct(*days))).alias("d"))
     return rows.select("season", "source_id", *(F.col(f"d.{c}").alias(c) for c in days))
 
 
@@ -108,6 +110,7 @@ def fielded_lineups(lineups: DataFrame, fact: DataFrame, points: tuple[str, ...]
 
     ``points`` are columns of the fact to sum over them, NULL adding nothing."""
     f = in_lineup_seasons(fact, lineups).select("source_id", "season", "matchday", "rating", is_carded().alias("carded"), *points)
+    f = f.where(F.coalesce("rating", *points).isNotNull())  # other matchdays count like those that the feed lacks
     counts = ("fielded", "came_in", "unreplaced", "played", "cards", "defenders", "midfielders")
     found = StructType.fromDDL(", ".join([*(f"{c} bigint" for c in counts), "best4 double, mid_total double, captain double", *(f"{c} double" for c in points)]))
     return _counted(lineups, f, ["rating", "carded", *points], lambda some: summaries(some, points, max_changes), found.fields)

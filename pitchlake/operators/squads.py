@@ -185,7 +185,8 @@ def best_possible_lineups(scores: DataFrame, rosters: DataFrame, fact: DataFrame
     ``scores`` has one row per line-up with its ``player_points``.  A player listed with
     several roles in one squad can be picked once, in any of them.  A squad's players bring
     their whole season to it, so every line-up meets one row and not one for each player."""
-    days = player_seasons(fact.select("source_id", "season", "matchday", points.alias("points")), "points")
+    scored = fact.select("source_id", "season", "matchday", points.alias("points")).where("points IS NOT NULL")
+    days = player_seasons(scored, "points")
     listed = rosters.groupBy(*SQUAD, "source_id").agg(F.sort_array(F.collect_set("role")).alias("roles")).join(days, ["season", "source_id"], "left")
     squads = listed.groupBy(*SQUAD).agg(F.collect_list(F.struct("roles", "days")).alias("squad"))
 

@@ -176,3 +176,20 @@ def test_lineups_without_a_season_score_nothing(spark):
     fact = spark.createDataFrame([(5, s, 1, r, False, False) for s, r in (("2025-26", 6.5), ("2019-20", 8.0), (None, 9.0))], feed)
     for some, want in ((lineups, {"2025-26": 6.5, None: 0.0}), (lineups.where("season IS NULL"), {None: 0.0})):
         assert {r.season: r.player_points for r in L.lineup_scores(some, fact, F.col("rating")).collect()} == want
+
+
+def test_a_players_matchdays_are_listed_in_order(spark):
+    """Made-up ratings delivered from the last matchday to the first."""
+    fact = spark.createDataFrame([(5, "2025-26", day, day / 2) for day in range(38, 0, -1)], "source_id bigint, season string, matchday int, rating double")
+    (player,) = L.player_seasons(fact, "rating").select(F.map_keys("days.rating").alias("days"), F.map_values("days.rating").alias("ratings")).collect()
+    assert player.days == [*range(1, 39)] and player.ratings == [day / 2 for day in player.days]
+
+
+def test_points_without_a_rating_still_count(spark):
+    """Made-up line-up of two starters nobody can replace: one has points but no rating, the other has neither."""
+    lineup = "league bigint, season string, matchday int, manager bigint, source_id bigint, role string, bench_order int, is_captain boolean, submitted_at timestamp"
+    lineups = spark.createDataFrame([(1, "2025-26", 1, 7, p, "A", None, False, datetime(2025, 8, 30)) for p in (5, 6)], lineup)
+    feed = "source_id bigint, season string, matchday int, rating double, bonus double, booked boolean, sent_off boolean"
+    fact = spark.createDataFrame([(5, "2025-26", 1, None, 1.5, True, False), (6, "2025-26", 1, None, None, False, False)], feed)
+    (score,) = L.lineup_scores(lineups, fact, F.col("bonus")).collect()
+    assert (score.player_points, score.has_lineup, score.captain_mod) == (1.5, True, 0.0)
