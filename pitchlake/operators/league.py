manager_form: results are shuffled once instead of twice

Symptom: manager_form shuffled 576 MB and read 605 MB for 0.07 GB of input.
Evidence: Results were shuffled by manager and matchday to add up fixtures, and then again by manager for the last five matchdays.
Fix: They are shuffled by manager first, which serves both steps. The notes list the figures of this and the two changes before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1890 -> 1288 s, shuffle 9.24 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.13 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 906 -> 805 MB; at 6 GB of input CPU 11077 -> 6941 s, shuffle 55.87 -> 37.42 GB, spill 19.17 -> 14.88 GB, read 6.46 -> 6.78 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 1292 -> 1292 MB; with hot keys, at 1 GB of input CPU 1897 -> 1384 s, shuffle 10.24 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.36 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 906 -> 688 MB.

@@ -347,7 +347,8 @@ def rule_change_standings(results: DataFrame, current: str) -> DataFrame:
 
 def manager_form(results: DataFrame, matchdays: int = 5) -> DataFrame:
     """Points and totals over each manager's last ``matchdays`` matchdays with a fixture, this one included."""
-    days = results.groupBy(*LINEUP).agg(F.sum("points").alias("points"), F.sum("total").alias("total"))
+    sides = results.select(*LINEUP, "points", "total").repartition(*SQUAD)  # one shuffle for both steps
+    days = sides.groupBy(*LINEUP).agg(F.sum("points").alias("points"), F.sum("total").alias("total"))
     w = Window.partitionBy(*SQUAD).orderBy("matchday").rowsBetween(1 - matchdays, 0)
     return days.select(
         *LINEUP, F.count("*").over(w).cast("int").alias("window_n"), F.sum("points").over(w).alias("form_points"), F.sum("total").over(w).alias("form_total")

@@ -193,3 +193,14 @@ def test_points_without_a_rating_still_count(spark):
     fact = spark.createDataFrame([(5, "2025-26", 1, None, 1.5, True, False), (6, "2025-26", 1, None, None, False, False)], feed)
     (score,) = L.lineup_scores(lineups, fact, F.col("bonus")).collect()
     assert (score.player_points, score.has_lineup, score.captain_mod) == (1.5, True, 0.0)
+
+
+def test_form_shuffles_results_once(spark):
+    """Made-up results: two fixtures on one matchday, a matchday left out, and sides without a manager."""
+    rows = [(7, 1, 3, 70.0), (7, 1, 1, 66.0), (7, 2, 0, 50.0), (7, 4, 3, 80.0), (None, 1, 1, 60.0), (None, 2, 3, 72.0)]
+    results = spark.createDataFrame([(1, "2025-26", day, m, p, t) for m, day, p, t in rows], "league bigint, season string, matchday int, manager bigint, points int, total double")
+    form = L.manager_form(results, 2)
+    assert {(r.manager, r.matchday): (r.window_n, r.form_points, r.form_total) for r in form.collect()} == {
+        (7, 1): (1, 4, 136.0), (7, 2): (2, 4, 186.0), (7, 4): (2, 3, 130.0), (None, 1): (1, 1, 60.0), (None, 2): (2, 4, 132.0)
+    }
+    assert _plan(L.manager_form(results, 2)).count("Exchange") == 1
